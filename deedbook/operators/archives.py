@@ -175,15 +175,19 @@ def _checked_blocks(entry: _Entry, archive: zipfile.ZipFile, info: zipfile.ZipIn
     with archive.open(info) as stream:
         while stream.read(size):
             pass
-    return _blocks(entry, io.BufferedReader(archive.open(info)), size)
-
-
-def _blocks(entry: _Entry, stream: io.BufferedReader, size: int) -> Iterator[_Entry]:
-    first_line = 1
-    with stream:
-        while block := stream.read(size) + stream.readline():
-            yield entry._replace(first_line=first_line, content=block)
-            first_line += len(block.decode(errors="replace").splitlines())
+    return _blocks(entry, io.TextIOWrapper(archive.open(info), "utf-8", errors="replace", newline=""), size)
+
+
+def _blocks(entry: _Entry, text: io.TextIOWrapper, size: int) -> Iterator[_Entry]:
+    """The last line read is always held back: more of it, or the LF after its CR, may follow."""
+    first_line, held = 1, ""
+    with text:
+        while more := text.read(size):
+            *whole, held = (held + more).splitlines(keepends=True)
+            if whole:
+                yield entry._replace(first_line=first_line, content="".join(whole).encode())
+                first_line += len(whole)
+    yield entry._replace(first_line=first_line, content=held.encode())
 
 
 def _kind(name: str) -> str:

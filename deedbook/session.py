@@ -6,9 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a micro-batch generates more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 # Applied only where the cluster or the caller has not chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Lets equal stages of different jobs share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Shuffled rows are narrow and compress well, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A table has about one folder per year, which is listed faster in place than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
@@ -18,13 +30,7 @@ def build_session(
     name: str = "deedbook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit is used."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every column expression costs several JVM calls each.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
