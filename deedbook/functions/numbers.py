@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 SQUARE_METRES_PER_HECTARE = 10_000
 
+# Every price fits in 18 digits, and Spark hashes and sorts such decimals as plain 64-bit numbers.
+PRICE = "cast(purchase_price AS decimal(18,2))"
+
 # Neighbouring bands of `value_band` differ by a factor of about 1 + 1 / 1024.
 _BANDS_PER_LOG_UNIT = 1024
-_NULL_BAND = 2**31 - 1
 
 
 def value_band(column: str) -> Column:
-    """A narrow band of a numeric column that never falls as the value rises; nulls get the last band.
+    """A narrow band of a numeric column that never falls as the value rises.
 
     The scale is logarithmic and fixed: it needs no look at the data, and all numbers of up to 20 digits
     fit in fewer than 100,000 bands. Adding the band to a group's key therefore splits a group of any
     size into a bounded number of ordered pieces.
     """
-    band = f"floor(signum({column}) * log1p(abs(double({column}))) * {_BANDS_PER_LOG_UNIT})"
-    return F.expr(f"coalesce({band}, {_NULL_BAND})")
+    return F.expr(f"floor(signum({column}) * log1p(abs(double({column}))) * {_BANDS_PER_LOG_UNIT})")
 
 
 def square_metres() -> Column:

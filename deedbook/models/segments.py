@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.functions.numbers import PRICE
 from deedbook.operators.percentiles import exact_percentiles
 from deedbook.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ def suburb_profiles(sales: DataFrame) -> DataFrame:
     """Each suburb with enough priced sales, and its three measures standardised over these suburbs."""
     prices = (
         sales.where("suburb IS NOT NULL AND purchase_price > 0")
-        .groupBy("suburb", F.col("purchase_price").alias("value"))
+        .groupBy("suburb", F.expr(PRICE).alias("value"))
         .agg(F.expr("count(*) AS n"), F.expr("count_if(property_type = 'Unit') AS units"))
     )
     profiles = materialize(

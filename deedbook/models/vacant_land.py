@@ -14,55 +14,70 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.calendar import FIRST_YEAR
 from deedbook.functions.numbers import square_metres
+from deedbook.operators.joins import lookup_join
 from deedbook.operators.records import RECORD_KEY
 
-_FEATURES = {
-    "has_number": "string(house_number IS NOT NULL)",
-    "has_price": "string(coalesce(purchase_price >= 1000, false))",
-    "log_price": "if(purchase_price >= 1000, ln(least(double(purchase_price), 1e8) / 3e5), 0)",
-    "decades": "if(purchase_price >= 1000, (greatest(contract_year, 1990) - 2010) / 10, 0)",
-    "size_band": "string(floor(3 * ln(sqm)))",
-    "zone": "zone_code",
-    "district": "district_code",
-    "postcode": "post_code",
-    "place": "suburb",
-    "property": "property_id",
+# Token and wild prices say nothing about what was sold. The date only serves to put the price in its time.
+_HAS_MARKET_PRICE = "purchase_price BETWEEN 5000 AND 100000000"
+_MEASURES = {
+    "log_price": f"if({_HAS_MARKET_PRICE}, ln(purchase_price), NULL)",
+    "decades": f"if({_HAS_MARKET_PRICE}, greatest(contract_year, {FIRST_YEAR}) / 10, NULL)",
+    "log_area": "ln(sqm)",
 }
-# Hashing keeps the model this size, however many places and properties there are.
-_WEIGHTS = 1 << 17
+_MAX_DEVIATION = 3
+_FEATURES = ["has_number", "zone_code", *_MEASURES]
 
 
-def house_features(sales: DataFrame) -> DataFrame:
-    """Each house sale's record, year, label (`is_vacant`, null if unknown) and features."""
+def house_measures(sales: DataFrame) -> DataFrame:
+    """Each house sale's record, label (`is_vacant`, null if unknown) and what is known about it."""
     houses = sales.where("property_type = 'House'").withColumn("sqm", square_metres())
     return houses.selectExpr(
         *RECORD_KEY,
-        "contract_year",
         "nature_of_property = 'V' AS is_vacant",
-        *(f"{expression} AS {name}" for name, expression in _FEATURES.items()),
+        "contract_year",
+        "suburb",
+        "house_number IS NOT NULL AS has_number",
+        "zone_code",
+        *(f"{expression} AS {name}" for name, expression in _MEASURES.items()),
     )
 
 
+def suburb_norms(houses: DataFrame) -> DataFrame:
+    """The mean of each measure per suburb. This needs no labels, so archived sales count too."""
+    return houses.groupBy("suburb").agg(*(F.round(F.avg(name), 4).alias(f"usual_{name}") for name in _MEASURES))
+
+
+def features_of(houses: DataFrame, norms: DataFrame) -> DataFrame:
+    """Restate the measures of stored sales as deviations from their suburb's norm; 0 where either is unknown."""
+    deviations = {
+        name: F.expr(f"least(greatest(coalesce({name} - usual_{name}, 0), -{_MAX_DEVIATION}), {_MAX_DEVIATION})")
+        for name in _MEASURES
+    }
+    return lookup_join(houses, norms, ["suburb"], "left").withColumns(deviations)
+
+
 def fit(labelled: DataFrame) -> PipelineModel:
     """A logistic regression. One featureless example of each class keeps it defined on any input."""
-    prior = labelled.sparkSession.sql("VALUES (0D), (1D) AS prior(label)")
-    examples = labelled.selectExpr("double(is_vacant) AS label", *_FEATURES).unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_WEIGHTS)
-    return Pipeline(stages=[hasher, LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5)]).fit(examples)
+    prior = labelled.sparkSession.sql("VALUES (0D), (1D) AS prior(label)").coalesce(1)
+    examples = labelled.selectExpr("double(is_vacant) AS label", *_FEATURES)
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1024)
+    regression = LogisticRegression(regParam=0.001, maxIter=50)
+    return Pipeline(stages=[hasher, regression]).fit(examples.unionByName(prior, allowMissingColumns=True))
 
 
 def score(features: DataFrame, model: PipelineModel) -> DataFrame:
     """Each sale's probability of being vacant land."""
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(features).select(*RECORD_KEY, "is_vacant", probability.alias("vacant_score"))
+    return model.transform(features).select(*RECORD_KEY, "has_number", "is_vacant", probability.alias("vacant_score"))
 
 
-def areas_under_roc(features: DataFrame, model: PipelineModel) -> tuple[float | None, float | None]:
+def areas_under_roc(scored: DataFrame) -> tuple[float | None, float | None]:
     """How well the model, and the rule "no house number", rank the labelled sales; None without both classes."""
-    labelled = features.where("is_vacant IS NOT NULL").withColumn("label", F.expr("double(is_vacant)"))
-    unnumbered = dict(labelled.groupBy("is_vacant").agg(F.expr("avg(int(has_number = 'false'))")).collect())
+    labelled = scored.where("is_vacant IS NOT NULL").withColumn("label", F.expr("double(is_vacant)"))
+    unnumbered = dict(labelled.groupBy("is_vacant").agg(F.expr("avg(int(NOT has_number))")).collect())
     if len(unnumbered) < 2:
         return None, None
     rule_area = (1 + unnumbered[True] - unnumbered[False]) / 2
-    return BinaryClassificationEvaluator().evaluate(model.transform(labelled)), rule_area
+    return BinaryClassificationEvaluator(rawPredictionCol="vacant_score").evaluate(labelled), rule_area

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.functions.numbers import PRICE
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.percentiles import exact_percentiles, tally
 from deedbook.operators.records import RECORD_KEY
@@ -56,7 +57,7 @@ def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     )
     # The median stays a decimal, so that a price exactly on the limit is judged exactly.
     medians = exact_percentiles(
-        tally(priced, STATS_KEYS, "purchase_price"), STATS_KEYS, {"middle": 0.5}, result_type="decimal(21,3)"
+        tally(priced, STATS_KEYS, PRICE), STATS_KEYS, {"middle": 0.5}, result_type="decimal(21,3)"
     )
     return (
         lookup_join(priced, materialize(medians), STATS_KEYS)

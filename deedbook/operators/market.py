@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.filters import DEFAULT_FILTERS, Filters
-from deedbook.functions.numbers import square_metres
+from deedbook.functions.numbers import PRICE, square_metres
 from deedbook.operators.dashboard import TOP_SUBURBS
 from deedbook.operators.percentiles import exact_percentiles, rank_descending, tally, with_subtotals
 from deedbook.operators.rollups import STATS_KEYS, price_measures, rollup
@@ -41,7 +41,7 @@ def year_on_year_growth(sales: DataFrame) -> DataFrame:
 def suburb_comparison(sales: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
     """Each suburb's quartiles per type and year, its median over the market's, and its rank by median."""
     quartiles = {"p25_price": 0.25, "median_price": 0.5, "p75_price": 0.75}
-    prices = tally(sales.where(_PRICED_IN_SUBURB).where(filters.matches()), _SUBURB_MARKET, "purchase_price")
+    prices = tally(sales.where(_PRICED_IN_SUBURB).where(filters.matches()), _SUBURB_MARKET, PRICE)
     prices = with_subtotals(prices, _SUBURB_MARKET, [_SUBURB_MARKET, _MARKET])
     figures = materialize(exact_percentiles(prices, _SUBURB_MARKET, quartiles, {"sales_count": "n"}))
     # One row per listed year and type.
@@ -101,7 +101,7 @@ def postcode_bands(sales: DataFrame, filters: Filters = DEFAULT_FILTERS, bands:
 
 def dashboard_bias(sales: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
     """The dashboard's average and median of medians beside the true ones, per year and (null year) overall."""
-    prices = tally(sales.where(filters.matches()), STATS_KEYS, "purchase_price")
+    prices = tally(sales.where(filters.matches()), STATS_KEYS, PRICE)
     figures = exact_percentiles(
         with_subtotals(prices, STATS_KEYS, [STATS_KEYS, _YEAR, []]),
         STATS_KEYS,
@@ -136,7 +136,7 @@ def market_cube(sales: DataFrame) -> DataFrame:
     """
     keys = ["contract_year", "district_code", "property_type"]
     levels = [level for size in range(len(keys) + 1) for level in combinations(keys, size)]
-    return price_measures(with_subtotals(tally(sales, keys, "purchase_price"), keys, levels), ["totalled_over", *keys])
+    return price_measures(with_subtotals(tally(sales, keys, PRICE), keys, levels), ["totalled_over", *keys])
 
 
 def rolling_median(sales: DataFrame, quarters: int = 4) -> DataFrame:
@@ -144,7 +144,7 @@ def rolling_median(sales: DataFrame, quarters: int = 4) -> DataFrame:
     keys = ["post_code", "property_type", "period"]
     priced = sales.where("post_code IS NOT NULL AND purchase_price > 0")
     spans = (
-        tally(priced.withColumn("period", F.expr("contract_year * 4 + contract_quarter - 1")), keys, "purchase_price")
+        tally(priced.withColumn("period", F.expr("contract_year * 4 + contract_quarter - 1")), keys, PRICE)
         .selectExpr("*", f"explode(sequence(0, {quarters - 1})) AS age")
         .withColumn("period", F.expr("period + age"))
         .groupBy(*keys, "value")

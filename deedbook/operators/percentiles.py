@@ -2,15 +2,13 @@
 
 Spark's `percentile` keeps all of a group's distinct values in one task's memory, and a ranking window
 sorts a whole group in one task. Here values are first counted, which combines on the map side. A group
-that still has many distinct values is cut into narrow bands: only the bands' counts meet in one place,
-and only values of the same band are sorted together.
+that still has many distinct values is cut into narrow bands, and only the bands' counts meet in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +17,6 @@ from deedbook.functions.numbers import value_band
 from deedbook.operators.joins import find_hot_keys, lookup_join
 from deedbook.sources.scratch import materialize
 
-_NON_NULL = "if(value IS NULL, 0, n)"
-
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count how often (`n`) each `value` of a SQL expression occurs in each group, nulls included."""
@@ -33,7 +29,7 @@ def retally(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_subtotals(tallies: DataFrame, keys: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
-    """Tallies for each of several subsets of `keys`. `totalled_over` has one bit per key left out, first key highest."""
+    """Tallies for several subsets of `keys`. `totalled_over` has one bit per key left out, first key highest."""
     grouped = tallies.groupingSets([[*level, "value"] for level in levels], *keys, "value")
     return grouped.agg(F.expr("int(grouping_id() div 2) AS totalled_over"), F.expr("sum(n) AS n"))
 
@@ -49,74 +45,75 @@ def exact_percentiles(
 
     A percentile p interpolates linearly at position p * (count - 1). Decimals are interpolated without
     loss before the cast to `result_type`, so equal percentiles compare equal. `sums` names expressions
-    over `value` and `n` to total per group in the same pass. Null keys form groups, and a group without
-    values has null percentiles.
+    over the tallies' columns to total per group in the same pass. Null keys form groups, and a group
+    without values has null percentiles.
     """
     sums = sums or {}
-    aggregates = ["max(_values) AS _values", *(f"sum({term}) AS {name}" for name, term in sums.items())]
-    results = []
+    positions, results = {}, []
     for name, fraction in fractions.items():
         top, bottom = Decimal(str(fraction)).as_integer_ratio()
         below, above = f"_below_{name}", f"_above_{name}"
-        for neighbour, rounding in ((below, 0), (above, bottom - 1)):
-            position = f"({top} * (_values - 1) + {rounding}) div {bottom}"
-            aggregates.append(
-                f"max(value) FILTER (WHERE _lower <= {position} AND {position} < _lower + n) AS {neighbour}"
-            )
+        positions[below] = f"({top} * (_values - 1)) div {bottom}"
+        positions[above] = f"({top} * (_values - 1) + {bottom - 1}) div {bottom}"
         weight = f"{fraction}BD * (_values - 1) % 1"
         results.append(f"cast({below} + ({above} - {below}) * ({weight}) AS {result_type}) AS {name}")
 
-    parts = (part.groupBy(*keys).agg(*map(F.expr, aggregates)) for part in _positioned(tallies, keys))
-    return reduce(DataFrame.unionByName, parts).selectExpr(*keys, *sums, *results)
+    def summarise(part: DataFrame, terms: Mapping[str, str]) -> DataFrame:
+        neighbours = (f"max(value) FILTER (WHERE {_holds(at)}) AS {name}" for name, at in positions.items())
+        totals = (f"sum({term}) AS {name}" for name, term in terms.items())
+        groups = _positioned(part, keys).groupBy("_group", *keys, "_values")
+        return groups.agg(*map(F.expr, [*neighbours, *totals])).selectExpr(*keys, *sums, *results)
+
+    tallies = materialize(tallies)
+    is_hot = find_hot_keys(tallies, keys)
+    if is_hot is None:
+        return summarise(tallies, sums)
+    thinned = _thinned(tallies.where(is_hot), keys, positions.values(), sums)
+    return summarise(tallies.where(~is_hot), sums).unionByName(summarise(thinned, {name: name for name in sums}))
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `name` to a stored table without nulls: 1 plus the number of rows in the group with a higher `value`."""
+    """Add `name` to a stored table without nulls: 1 plus the number of the group's rows with a higher `value`."""
+    band_keys = [*keys, "_band"]
+    counts = materialize(tally(rows, keys, value).withColumn("_band", value_band("value")))
+    higher = "_values - _lower - n"
+    bands = _positioned(retally(counts.withColumn("value", F.col("_band")), keys), keys)
     ranks = (
-        part.selectExpr(*keys, f"value AS {value}", f"int(1 + _values - _lower - n) AS {name}")
-        for part in _positioned(tally(rows, keys, value), keys)
+        _positioned(counts, band_keys)
+        .join(bands.selectExpr(*keys, "value AS _band", f"{higher} AS _in_higher_bands"), band_keys)
+        .selectExpr(*keys, f"value AS {value}", f"int(1 + _in_higher_bands + {higher}) AS {name}")
     )
-    return lookup_join(rows, reduce(DataFrame.unionByName, ranks), [*keys, value])
+    return lookup_join(rows, ranks, [*keys, value])
 
 
-def _positioned(tallies: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """The tallies with `_lower`, how many of the group's values are smaller, and `_values`, how many it has.
+def _thinned(tallies: DataFrame, keys: Sequence[str], positions: Iterable[str], sums: Mapping[str, str]) -> DataFrame:
+    """Collapse into one row each band that holds none of the wanted positions. No wanted value moves.
 
-    Ordinary groups and hot ones come as separate parts, so that the former keep their partitioning.
+    The broadcast has a row per position and hot group. A band that merely shares a wanted one's hash keeps
+    more detail than it needs.
     """
-    tallies = materialize(tallies)
-    is_hot = find_hot_keys(tallies, keys)
-    group = ", ".join(keys)
-    ordinary = (tallies if is_hot is None else tallies.where(~is_hot)).selectExpr(
-        "*", f"{_sum_before('n', group, 'value')} AS _lower", f"{_sum_all(_NON_NULL, group, 'value')} AS _values"
+    bands = _positioned(retally(tallies.withColumn("value", value_band("value")), keys), keys)
+    wanted = bands.where(" OR ".join(map(_holds, positions))).select(F.xxhash64(*keys, "value").alias("_wanted"))
+    return (
+        tallies.withColumn("_band", value_band("value"))
+        .join(F.broadcast(wanted.distinct()), F.xxhash64(*keys, "_band") == F.col("_wanted"), "left")
+        .groupBy(*keys, "_band", F.expr("if(_wanted IS NULL, NULL, value) AS _detail"))
+        .agg(F.expr("min(value) AS value"), *(F.expr(f"sum({term}) AS {name}") for name, term in {"n": "n", **sums}.items()))
     )
-    if is_hot is None:
-        return [ordinary]
-
-    # Structs with null members compare equal, so null keys survive the join.
-    banded = tallies.where(is_hot).select("*", F.struct(*keys).alias("_group"), value_band("value").alias("_band"))
-    bands = (
-        banded.groupBy("_group", "_band")
-        .agg(F.expr(f"sum({_NON_NULL}) AS in_band"))
-        .selectExpr(
-            "_group",
-            "_band",
-            f"{_sum_before('in_band', '_group', '_band')} AS _in_lower_bands",
-            f"{_sum_all('in_band', '_group', '_band')} AS _values",
-        )
-    )
-    hot = banded.join(bands, ["_group", "_band"]).selectExpr(
-        *tallies.columns, f"_in_lower_bands + {_sum_before('n', '_group, _band', 'value')} AS _lower", "_values"
-    )
-    return [ordinary, hot]
 
 
-def _sum_before(term: str, partition: str, order: str) -> str:
-    window = f"PARTITION BY {partition} ORDER BY {order} NULLS LAST"
-    return f"(sum({term}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {term})"
+def _positioned(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_lower`, how many of the group's values are smaller, and `_values`, how many are not null.
+
+    The keys' hash leads the sort, which settles most comparisons on one number. Both sums share that sort.
+    """
+    window = f"PARTITION BY _group, {', '.join(keys)} ORDER BY value NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return tallies.withColumn("_group", F.xxhash64(*keys)).selectExpr(
+        "*",
+        f"sum(n) OVER ({window} CURRENT ROW) - n AS _lower",
+        f"sum(if(value IS NULL, 0, n)) OVER ({window} UNBOUNDED FOLLOWING) AS _values",
+    )
 
 
-def _sum_all(term: str, partition: str, order: str) -> str:
-    """Ordered like `_sum_before`, so that both share one pass."""
-    window = f"PARTITION BY {partition} ORDER BY {order} NULLS LAST"
-    return f"sum({term}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+def _holds(position: str) -> str:
+    return f"(_lower <= {position} AND {position} < _lower + n)"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.labels import plain_number
+from deedbook.functions.numbers import PRICE
 from deedbook.operators.percentiles import exact_percentiles, tally
 from deedbook.operators.records import RECORD_KEY
 
@@ -22,7 +23,7 @@ RECENT_SALES_SHOWN = 50
 
 def rollup(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: the number of sales, priced or not, and the sum and exact median of the known prices."""
-    return price_measures(tally(sales, keys, "purchase_price"), keys)
+    return price_measures(tally(sales, keys, PRICE), keys)
 
 
 def price_measures(price_tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,15 +33,17 @@ def value_newest_sales(warehouse: Warehouse, sales: DataFrame, last_training_yea
 
 def classify_vacant_land(warehouse: Warehouse, sales: DataFrame, last_training_year: int) -> DataFrame:
     """Learn from the labelled house sales up to `last_training_year` and score all other house sales."""
-    features = materialize(vacant_land.house_features(sales))
-    is_training = f"is_vacant IS NOT NULL AND contract_year <= {last_training_year}"
-    others = features.where(f"NOT ({is_training})")
+    houses = materialize(vacant_land.house_measures(sales))
+    in_training_years = f"contract_year <= {last_training_year}"
+    is_training = f"is_vacant IS NOT NULL AND {in_training_years}"
     with warehouse.publishing() as draft:
+        draft.replace(tables.SUBURB_NORMS, vacant_land.suburb_norms(houses.where(in_training_years)))
+        features = vacant_land.features_of(houses, draft.read(tables.SUBURB_NORMS))
         path = draft.fresh_path(VACANT_LAND_MODEL)
         vacant_land.fit(features.where(is_training)).save(path)
-        model = PipelineModel.load(path)
-        _report(draft, VACANT_LAND_MODEL, "area_under_roc", *vacant_land.areas_under_roc(others, model))
-    return vacant_land.score(others, model)
+        scored = materialize(vacant_land.score(features.where(f"NOT ({is_training})"), PipelineModel.load(path)))
+        _report(draft, VACANT_LAND_MODEL, "area_under_roc", *vacant_land.areas_under_roc(scored))
+    return scored.drop("has_number")
 
 
 def segment_suburbs(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

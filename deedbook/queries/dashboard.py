@@ -1,6 +1,6 @@
 """The dashboard's pages, for one choice of filters or for a whole table of them.
 
-Each query stores the table that its page reads and answers from that. To serve pages from tables that
+Each query builds the table that its page reads and answers from that. To serve pages from tables that
 are already stored, pass them to `deedbook.operators.dashboard` directly.
 """
 
@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.filters import Filters
-from deedbook.operators import dashboard, selections, sketches
+from deedbook.operators import dashboard, rollups, selections, sketches
 from deedbook.plans.steps import publish
 from deedbook.queries import snapshot
 from deedbook.queries.inputs import RUN_DATE, WITH_SALES, open_warehouse, read_sales, read_selections
 from deedbook.sources import tables
+from deedbook.sources.scratch import materialize
 
 
 def headline_stats(
@@ -29,7 +30,8 @@ def headline_stats(
 ) -> DataFrame:
     """Total sales, average and median price, with their display labels."""
     filters = Filters(years, post_codes, property_types)
-    return dashboard.headline_stats(snapshot.rollup_stats(spark, data_dir, run_date), filters)
+    sales = read_sales(spark, data_dir, run_date).where(filters.matches())
+    return dashboard.headline_stats(rollups.rollup(sales, rollups.STATS_KEYS), filters)
 
 
 _CELL = "count(*) AS n, sum(purchase_price) AS total, median(price) AS middle"
@@ -56,7 +58,8 @@ def top_suburbs(
 ) -> DataFrame:
     """The ten busiest suburbs, with volume and median price per property type."""
     filters = Filters(years, post_codes, property_types)
-    return dashboard.top_suburbs(snapshot.rollup_suburb(spark, data_dir, run_date), filters)
+    sales = read_sales(spark, data_dir, run_date).where(filters.matches())
+    return dashboard.top_suburbs(materialize(rollups.rollup(sales, rollups.SUBURB_KEYS)), filters)
 
 
 # Defines `busiest` from `matched`, which holds sales with a selection_id.
@@ -90,7 +93,8 @@ def price_trends(
 ) -> DataFrame:
     """Quarterly volume and median price per property type."""
     filters = Filters(years, post_codes, property_types)
-    return dashboard.price_trends(snapshot.rollup_quarterly(spark, data_dir, run_date), filters)
+    sales = read_sales(spark, data_dir, run_date).where(filters.matches())
+    return dashboard.price_trends(rollups.rollup(sales, rollups.QUARTERLY_KEYS), filters)
 
 
 PRICE_TRENDS_SQL = f"""{WITH_SALES}, cells AS (

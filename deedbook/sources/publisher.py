@@ -39,7 +39,7 @@ class Publisher:
     def fetch_all(self, tasks: DataFrame) -> DataFrame:
         """Fetch each distinct `archive_key` once. Its status is `ok`, `not_found` or, after retries, `error`."""
         connections = self.connections or tasks.sparkSession.sparkContext.defaultParallelism
-        keys = tasks.select("archive_key").distinct().repartition(connections, "archive_key")
+        keys = tasks.select("archive_key").distinct().repartition(connections)
         return keys.mapInArrow(self._fetch_batches, from_arrow_schema(_RESULT_SCHEMA))
 
     def fetch(self, archive_key: str) -> dict[str, object]:

@@ -202,7 +202,7 @@ LATEST_SETTLEMENTS = Table(
 )
 QUARTERLY_PRICES = Table(
     "quarterly_prices",
-    (*_FILTER_KEYS, "contract_quarter int", "value decimal(20,2)", "n bigint"),
+    (*_FILTER_KEYS, "contract_quarter int", "value decimal(18,2)", "n bigint"),
     sort_by=("contract_year", "contract_quarter"),
 )
 PROPERTY_SKETCHES = Table(
@@ -282,6 +282,9 @@ QUEUE_LATENCY = Table(
 # Models
 
 PRICE_MODEL = Table("price_model", ("term string", "level string", "effect bigint"))
+SUBURB_NORMS = Table(
+    "suburb_norms", ("suburb string", "usual_log_price double", "usual_decades double", "usual_log_area double")
+)
 SEGMENT_CENTRES = Table(
     "segment_centres",
     ("segment int", "suburbs bigint", "price_score double", "unit_score double", "activity_score double"),

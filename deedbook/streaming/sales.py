@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.numbers import PRICE
 from deedbook.operators import records, rollups
 from deedbook.operators.joins import prefilter
 from deedbook.operators.percentiles import retally, tally
@@ -65,7 +66,7 @@ def maintain_quarterly_rollup(warehouse: Warehouse, raw: DataFrame, run_date: da
     """
 
     def update(draft: Draft, new_sales: DataFrame) -> None:
-        gained = draft.append(tables.QUARTERLY_PRICES, tally(new_sales, QUARTERLY_KEYS, "purchase_price"))
+        gained = draft.append(tables.QUARTERLY_PRICES, tally(new_sales, QUARTERLY_KEYS, PRICE))
         prices = retally(prefilter(draft.read(tables.QUARTERLY_PRICES), gained, QUARTERLY_KEYS), QUARTERLY_KEYS)
         upsert(draft, tables.ROLLUP_QUARTERLY, rollups.price_measures(prices, QUARTERLY_KEYS), QUARTERLY_KEYS)
 

@@ -54,6 +54,7 @@ def test_ranks_count_the_higher_rows(spark, either_size):
 
 def test_bands_follow_the_order_of_values(spark):
     values = [-1e19, -5.0, -0.001, 0.0, 0.001, 0.5, 600.0, 601.0, 1e19, None]
-    bands = [band for (band,) in rows_of(spark.createDataFrame(pa.table({"x": values})), value_band("x"))]
+    *bands, of_null = (band for (band,) in rows_of(spark.createDataFrame(pa.table({"x": values})), value_band("x")))
+    assert of_null is None
     assert bands == sorted(set(bands))
-    assert bands[-2] - bands[0] < 100_000
+    assert bands[-1] - bands[0] < 100_000
