@@ -96,6 +96,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(spark.sql(options.statement))
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of replaced tables. Nothing is deleted."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.editions_kept):
+        print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = all_queries()[options.name](spark, options.data_dir)
@@ -144,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, stored, filtered)
     command("export", _export, stored, filtered)
     command("sql", _sql, stored).add_argument("statement")
+    command("unused", _unused, stored).add_argument("--editions-kept", type=int, default=2)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with raw_records.parquet and the other input tables")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def has_ending(column: str, ending: str) -> Column:
     return F.col(column).rlike(rf"(?i)\Q{ending}\E\z")
 
 
+def is_one_of(column: str, texts: Sequence[str]) -> Column:
+    """`isin` for thousands of texts, built in one JVM call. As hexadecimal literals, they need no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({literals})") if texts else F.lit(False)
+
+
 def source_file(path: str) -> Column:
     """The origin recorded with each line: the file's path inside the bucket `bucket_name`."""
     return F.concat(F.lit(STORAGE_SCHEME), "bucket_name", F.lit("/"), path).alias("source_file")

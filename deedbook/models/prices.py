@@ -50,7 +50,10 @@ def price_features(sales: DataFrame) -> DataFrame:
 def fit(features: DataFrame) -> DataFrame:
     """The model as rows of (term, level, effect), learnt from the sales with a positive price."""
     priced = features.where("purchase_price > 0").selectExpr(
-        "contract_year", *TRAITS, f"bigint(ln(double(purchase_price) / share) * {_SCALE}) AS residual"
+        f"hash({', '.join(RECORD_KEY)}) AS sale",
+        "contract_year",
+        *TRAITS,
+        f"bigint(ln(double(purchase_price) / share) * {_SCALE}) AS residual",
     )
     trend = _fit_trend(priced)
     parts = [priced.sparkSession.sql("VALUES ('trend', 'start', :start), ('trend', 'slope', :slope)", trend)]

@@ -63,7 +63,7 @@ def fit(labelled: DataFrame) -> PipelineModel:
     prior = labelled.sparkSession.sql("VALUES (0D), (1D) AS prior(label)").coalesce(1)
     examples = labelled.selectExpr("double(is_vacant) AS label", *_FEATURES)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1024)
-    regression = LogisticRegression(regParam=0.001, maxIter=50)
+    regression = LogisticRegression(regParam=0.005, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(examples.unionByName(prior, allowMissingColumns=True))
 
 

@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedbook.functions.text import ARCHIVE_ENDING, DATA_ENDING, has_ending, is_sale_line, lines_of, source_file
 
-BLOCK_BYTES = 1 << 20
+# Small, because Spark reads stored rows some thousands at a time whatever their size.
+BLOCK_BYTES = 64 << 10
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 

@@ -47,6 +47,7 @@ def appraise(sales: DataFrame) -> DataFrame:
         f"{_AREA_UNITS} AS units",
         "bigint(purchase_price * 100) AS cents",
         "area",
+        f"hash({', '.join(RECORD_KEY)}) AS sale",
     )
     limit = hot_key_rows(sales)
     total, largest = placed.groupBy("cell").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
@@ -98,14 +99,14 @@ def _split_crowded_cells(placed: DataFrame, limit: int) -> DataFrame:
     tagged = materialize(lookup_join(stepped, bands, ["cell", "step"], "left"))
     crowded = tagged.where("band IS NOT NULL")
 
-    own = materialize(_shortlist(crowded.drop("record", "shares"), "cell, day, units", "cents"))
+    own = materialize(_shortlist(crowded.drop("record", "sale", "area", "step", "shares"), "cell, day, units", "cents"))
     offers = (
         own.unionByName(_offers_to_other_bands(own))
         .join(bands.select("cell", "band", "shares").distinct(), ["cell", "band"])
         .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     )
     asking = crowded.where("record IS NOT NULL").withColumns(
-        {"share": F.expr("pmod(hash(record), shares)"), "offers": F.lit(False)}
+        {"share": F.expr("pmod(sale, shares)"), "offers": F.lit(False)}
     )
     pieces = asking.unionByName(offers, allowMissingColumns=True).withColumn(
         "cell", F.concat_ws(";", "cell", "band", "share")

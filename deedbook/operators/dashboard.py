@@ -68,7 +68,8 @@ def busiest_suburbs(by_suburb: DataFrame, per: Sequence[str] = (), count: int =
         .withColumn("suburb_rank", place)
     )
     keys = [*per, "suburb", "property_type"]
-    figures = _combined(by_suburb.join(leaders, [*per, "suburb"]), [*keys, "suburb_total", "suburb_rank"])
+    leading = by_suburb.join(leaders if per else F.broadcast(leaders), [*per, "suburb"])
+    figures = _combined(leading, [*keys, "suburb_total", "suburb_rank"])
     return figures.select(*keys, "sales_count", "median_price", "suburb_total", "suburb_rank")
 
 

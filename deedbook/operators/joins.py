@@ -37,7 +37,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join a stored table to one with a single row per key; `how` is inner, left, semi or anti.
 
     The rows of a hot key are salted over all shuffle partitions, and its one lookup row is repeated for
-    each salt. The salt comes from the row's content, so a retried task sends each row to the same place.
+    each salt. The salt comes from the row's content, so that a retried task sends each row to the same
+    place; rows should therefore differ in some column.
     """
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:

@@ -57,7 +57,7 @@ def check_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 def collect_dead_letters(warehouse: Warehouse, messages: DataFrame, landed: DataFrame, now: datetime) -> DataFrame:
     """Return every message that cannot be served, and keep those not yet `expired` in `dead_letters`."""
-    requests = materialize(queue.read_requests(messages.distinct()))
+    requests = materialize(queue.read_requests(messages))
     entries = materialize(queue.unpack_requested(requests, landed).withColumn("content", F.expr("binary(NULL)")))
     failed = materialize(queue.failed_requests(requests, entries))
     failed = failed.withColumn("expired", F.col("expires_at") <= timestamp(now))

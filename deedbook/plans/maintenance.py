@@ -1,4 +1,4 @@
-"""Housekeeping on the raw table."""
+"""Housekeeping on stored tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from deedbook.operators import records, retention
 from deedbook.plans.steps import publish
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize
+from deedbook.sources.tables import Table
 from deedbook.sources.warehouse import Warehouse
 
 _WEEKLY_PARTITION = ["weekly"]
@@ -18,6 +19,13 @@ def compact(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return publish(warehouse, tables.COMPACT_RECORDS, records.compact(raw))
 
 
+def consolidate(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Rewrite a table that many small appends have scattered into evenly sized files. No row changes."""
+    with warehouse.publishing() as draft:
+        draft.replace(table, draft.read(table).hint("rebalance"))
+    return draft.read(table)
+
+
 def retire_weekly_rows(warehouse: Warehouse) -> DataFrame:
     """Delete the weekly rows of each feed and year whose yearly archive is loaded, and report per feed and year.
 

@@ -50,7 +50,8 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):
             self._files.delete(pending, False)
-            raise FileExistsError(f"{self.uri}/{name}")
+            failure = FileExistsError if self._files.exists(target) else OSError
+            raise failure(f"Cannot create {self.uri}/{name}")
 
     def _glob(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._to_path(self._path, pattern)) or []

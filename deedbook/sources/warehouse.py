@@ -7,21 +7,29 @@ folders of every table. Readers follow the newest edition. Nothing is modified o
     <location>/_editions/0000000007.json
     <location>/sales_snapshot/write=<id>/contract_year=2023/part-....parquet
 
-A warehouse takes one writing job at a time. Of two that overlap, the second to publish fails.
+Jobs may overlap, say a loading stream and a refresh. If two change the same table, the slower one fails.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.sources.folders import Folder
 from deedbook.sources.tables import Table
 
+# Not every file system can rename without replacing, so the jobs of one application take turns.
+_publication_lock = threading.Lock()
+
+
+class ConflictError(RuntimeError):
+    """Another job changed the same table first. Nothing was published, and the job can be run again."""
+
 
 class Warehouse:
     """The tables stored under `location`."""
@@ -34,8 +42,7 @@ class Warehouse:
     def current(self) -> Edition:
         """The newest edition. Tables read from it are consistent with each other, whatever is published later."""
         name = self._editions.last_name("*.json")
-        listing = json.loads(self._editions.read_text(name)) if name else {"number": 0, "folders": {}, "marks": {}}
-        return Edition(self.spark, self.location, **listing)
+        return self._edition(name) if name else Edition(self.spark, self.location, 0, {}, {})
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
@@ -44,10 +51,35 @@ class Warehouse:
     def publishing(self) -> Iterator[Draft]:
         """Yield a draft of the next edition, and publish it if the block ends without an error."""
         base = self.current()
-        draft = Draft(self.spark, self.location, base.number + 1, base.folders, base.marks)
+        draft = Draft(self.spark, self.location, base.number + 1, dict(base.folders), dict(base.marks))
         yield draft
-        listing = {"number": draft.number, "folders": draft.folders, "marks": draft.marks}
-        self._editions.create_text(f"{draft.number:010d}.json", json.dumps(listing, indent=1))
+        while True:
+            with _publication_lock, suppress(FileExistsError):
+                latest = self.current()
+                listing = {
+                    "number": latest.number + 1,
+                    "folders": _with_changes(latest.folders, base.folders, draft.folders),
+                    "marks": _with_changes(latest.marks, base.marks, draft.marks),
+                }
+                self._editions.create_text(f"{listing['number']:010d}.json", json.dumps(listing, indent=1))
+                return
+
+    def unused_folders(self, editions_kept: int = 2) -> list[str]:
+        """The folders that none of the newest editions needs, for a retention job to delete.
+
+        A running job's unpublished folders are among them, so delete only while no job is writing.
+        """
+        kept = [self._edition(name) for name in self._editions.names("*.json")[-editions_kept:]]
+        tables = {name for edition in kept for name in edition.folders}
+        unused = []
+        for table in sorted(tables):
+            used = {folder.split("/")[0] for edition in kept for folder in edition.folders.get(table, [])}
+            home = Folder(self.spark, f"{self.location}/{table}")
+            unused += [f"{home.uri}/{name}" for name in home.names("write=*") if name not in used]
+        return unused
+
+    def _edition(self, name: str) -> Edition:
+        return Edition(self.spark, self.location, **json.loads(self._editions.read_text(name)))
 
 
 class Edition:
@@ -108,11 +140,11 @@ class Draft(Edition):
 
     def fresh_path(self, name: str) -> str:
         """A path for files that are not a Parquet table. They replace the earlier ones of that name."""
-        self.folders[name] = [uuid.uuid4().hex]
+        self.folders[name] = [_new_folder()]
         return self.paths(name)[0]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"write={uuid.uuid4().hex}"
+        folder = _new_folder()
         path = f"{self.location}/{table.name}/{folder}"
         partition = [table.partition_by] if table.partition_by else []
         derived = [f"{table.partition_rule} AS {table.partition_by}"] if table.partition_rule else []
@@ -127,5 +159,19 @@ class Draft(Edition):
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
 
 
+def _new_folder() -> str:
+    """Named like a partition, so that Spark reads the folders of several writes as one partitioned table."""
+    return f"write={uuid.uuid4()}"
+
+
+def _with_changes(latest: dict, base: dict, draft: dict) -> dict:
+    """Apply to `latest` what a draft changed since `base`."""
+    changed = {name for name in base.keys() | draft.keys() if base.get(name) != draft.get(name)}
+    if clashes := sorted(name for name in changed if latest.get(name) != base.get(name)):
+        raise ConflictError(f"Changed by another job meanwhile: {', '.join(clashes)}")
+    others = {name: value for name, value in latest.items() if name not in changed}
+    return others | {name: value for name, value in draft.items() if name in changed}
+
+
 def _in_partitions(folder: str, table: Table, partitions: Sequence[object]) -> bool:
     return folder.endswith(tuple(f"/{table.partition_by}={value}" for value in partitions))

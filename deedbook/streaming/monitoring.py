@@ -12,7 +12,7 @@ from deedbook.plans.steps import partitions_of, upsert
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Draft, Warehouse
-from deedbook.streaming.runner import run
+from deedbook.streaming.runner import first_arrivals, run
 
 
 def maintain_stage_hours(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> None:
@@ -21,8 +21,8 @@ def maintain_stage_hours(warehouse: Warehouse, log: DataFrame, every: str | None
     def update(draft: Draft, changed: DataFrame) -> None:
         upsert(draft, tables.STAGE_HOURS, changed, ["stage", "hour_start"])
 
-    hours = monitoring.hourly_figures(log.drop("error_text").dropDuplicates(["log_id"]))
-    run(warehouse, "stage_hours", hours, update, every, output_mode="update")
+    events = first_arrivals(log.select("log_id", "logged_at", "stage", "outcome", "duration_ms"), ["log_id"])
+    run(warehouse, "stage_hours", monitoring.hourly_figures(events), update, every, output_mode="update")
 
 
 def maintain_sessions(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> None:
@@ -37,8 +37,11 @@ def maintain_sessions(warehouse: Warehouse, log: DataFrame, every: str | None =
             F.expr(f"min(logged_at) - INTERVAL {SESSION_GAP} AS earliest"),
             F.expr(f"max(logged_at) + INTERVAL {SESSION_GAP} AS latest"),
         )
+        # As a constant, the overall limit lets the scan skip the files of older sessions.
+        limit = reach.selectExpr("string(min(earliest))").first()[0]
         nearby = (
             draft.read(tables.LOAD_SESSIONS)
+            .where(F.col("last_event_at") >= F.lit(limit).cast("timestamp_ntz"))
             .join(reach, "feed")
             .where("last_event_at >= earliest AND started_at <= latest")
             .select(*pieces.columns)
@@ -47,7 +50,7 @@ def maintain_sessions(warehouse: Warehouse, log: DataFrame, every: str | None =
         upsert(draft, tables.LOAD_SESSIONS, merged, ["feed", "started_at"], retired=nearby)
 
     events = log.where("feed IS NOT NULL").select("log_id", "logged_at", "feed", "stage", "outcome")
-    run(warehouse, "load_sessions", events.dropDuplicates(["log_id"]), update, every)
+    run(warehouse, "load_sessions", first_arrivals(events, ["log_id"]), update, every)
 
 
 def maintain_queue_latency(warehouse: Warehouse, messages: DataFrame, log: DataFrame, every: str | None = None) -> None:
@@ -76,4 +79,4 @@ def maintain_queue_latency(warehouse: Warehouse, messages: DataFrame, log: DataF
 
     sent = messages.select("message_id", "sent_at")
     both = monitoring.ingest_attempts(log).unionByName(sent, allowMissingColumns=True)
-    run(warehouse, "queue_latency", both.dropDuplicates(["message_id", "log_id"]), update, every)
+    run(warehouse, "queue_latency", first_arrivals(both, ["message_id", "log_id"]), update, every)

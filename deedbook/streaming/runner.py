@@ -6,9 +6,11 @@ dropped. State therefore holds only short keys and counters, and lives on disk i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.sources.folders import Folder
@@ -59,6 +61,22 @@ def read_backlog(warehouse: Warehouse, path: str, table: Table, batches: int) ->
     return read_stream(spark, path, table, files_per_batch=max(1, -(-len(rows.inputFiles()) // batches)))
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, however late its copies come.
+
+    Spark sends all copies of a key to one task and, in a stream, does not combine them first. So each
+    batch of rows drops its own copies before the shuffle.
+    """
+
+    def drop_local_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates(keys)
+
+
 def run(
     warehouse: Warehouse,
     name: str,
@@ -98,10 +116,14 @@ def run(
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so ours need to be in place only until then."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    """Fill in the state settings that the session leaves open, just until the starting stream has copied them.
+
+    State partitions are never merged and each is a database, so the default is one per core and not 200.
+    """
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

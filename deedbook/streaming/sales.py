@@ -16,14 +16,15 @@ from deedbook.operators.rollups import QUARTERLY_KEYS
 from deedbook.plans.steps import side_by_side, upsert
 from deedbook.sources import tables
 from deedbook.sources.warehouse import Draft, Edition, Warehouse
-from deedbook.streaming.runner import run
+from deedbook.streaming.runner import first_arrivals, run
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """A stream of raw rows without replays, however late they come. The state is 32 bytes per record."""
     identity = F.concat_ws(":", "line_number", F.length("source_file"), "source_file", "raw_line")
-    unseen = raw.withColumn("digest", F.unhex(F.sha2(identity, 256))).dropDuplicates(["digest"])
-    return unseen.select(*records.RECORD_KEY, F.col("ingested_at").alias("first_loaded_at"))
+    digest = F.unhex(F.sha2(identity, 256)).alias("digest")
+    deliveries = raw.select(*records.RECORD_KEY, F.col("ingested_at").alias("first_loaded_at"), digest)
+    return first_arrivals(deliveries, ["digest"]).drop("digest")
 
 
 def route_records(warehouse: Warehouse, raw: DataFrame, run_date: date, every: str | None = None) -> None:

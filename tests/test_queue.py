@@ -4,11 +4,14 @@ import json
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
+from deedbook.operators import queue
 from deedbook.plans import acquire
 from deedbook.queries import loading, streams
 from deedbook.sources import tables
 from tests import brute_force
-from tests.support import assert_same_rows, frame, input_rows, landed_frame, rows_of, zip_of
+from tests.support import LOADED_AT, assert_same_rows, frame, input_rows, landed_frame, rows_of, zip_of
 
 GOOD = '{"bucket": "b", "key": "y.zip/W.ZIP/é.dat"}'
 REASONS = {
@@ -51,6 +54,17 @@ def test_each_failure_gets_its_reason_and_expiry(spark, warehouse):
     assert_same_rows(rows_of(warehouse.read(tables.DEAD_LETTERS), "message_body"), kept)
 
 
+@pytest.mark.parametrize("listed_archives", [0, 10])
+def test_a_flood_of_receipts_is_served_by_all_tasks_from_one_archive(spark, tiny_tasks, monkeypatch, listed_archives):
+    monkeypatch.setattr(queue, "_MAX_LISTED_ARCHIVES", listed_archives)
+    landed = landed_frame(spark, {name: zip_of({"W.ZIP": zip_of({"é.dat": "B;1"})}) for name in ("y.zip", "other.zip")})
+    requests = queue.read_requests(frame(spark, tables.QUEUE_MESSAGES, [(1, LOADED_AT, GOOD)] * 1003))
+    unpacked = queue.unpack_requested(requests, landed)
+    assert rows_of(unpacked.select("archive_key").distinct()) == [("y.zip",)]
+    per_task = Counter(rows_of(queue.requested_lines(requests, unpacked).selectExpr("spark_partition_id()")))
+    assert (len(per_task), per_task.total()) == (4, 1003)
+
+
 def test_a_scan_requests_every_data_file(spark, medium_dir, warehouse):
     found = brute_force.entries(input_rows(medium_dir, tables.LANDED_ARCHIVES))
     requests = rows_of(loading.scan_archives(spark, medium_dir, warehouse.location))

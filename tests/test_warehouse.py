@@ -4,9 +4,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from deedbook.plans.maintenance import consolidate
 from deedbook.plans.steps import publish, side_by_side, upsert
 from deedbook.sources import scratch
+from deedbook.sources.folders import Folder
 from deedbook.sources.tables import Table
+from deedbook.sources.warehouse import ConflictError
 
 NUMBERS = Table("numbers", ("id bigint",))
 LETTERS = Table("letters", ("id string",))
@@ -41,13 +44,39 @@ def test_a_failed_job_publishes_nothing(spark, warehouse):
     assert ids(warehouse.read(NUMBERS)) == [0]
 
 
-def test_the_slower_of_two_writers_fails_and_loses_no_update(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.publishing() as draft:
+def test_the_slower_of_two_writers_of_a_table_fails_and_loses_no_update(spark, warehouse):
+    with pytest.raises(ConflictError, match="numbers"), warehouse.publishing() as draft:
         draft.replace(NUMBERS, spark.range(3))
         publish(warehouse, NUMBERS, spark.range(1))
     assert ids(warehouse.read(NUMBERS)) == [0]
 
 
+def test_writers_of_different_tables_can_overlap(spark, warehouse):
+    with warehouse.publishing() as draft:
+        draft.replace(NUMBERS, spark.range(2))
+        publish(warehouse, LETTERS, spark.range(1))
+    assert (ids(warehouse.read(NUMBERS)), ids(warehouse.read(LETTERS))) == ([0, 1], ["0"])
+
+
+def test_an_edition_is_never_replaced(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    folder.create_text("1.json", "first é")
+    with pytest.raises(FileExistsError):
+        folder.create_text("1.json", "second")
+    assert (folder.names("*"), folder.read_text("1.json")) == (["1.json"], "first é")
+
+
+def test_folders_become_unused_once_no_kept_edition_lists_them(spark, warehouse):
+    for number in range(2):
+        with warehouse.publishing() as draft:
+            draft.append(NUMBERS, spark.range(number, number + 1))
+    scattered = warehouse.current().paths(NUMBERS.name)
+    assert ids(consolidate(warehouse, NUMBERS)) == [0, 1]
+    assert len(warehouse.read(NUMBERS).inputFiles()) == 1
+    assert warehouse.unused_folders(editions_kept=2) == []
+    assert warehouse.unused_folders(editions_kept=1) == sorted(scattered)
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_concerns(spark, warehouse):
     january, november, december = (datetime(2024, month, 1) for month in (1, 11, 12))
     publish(warehouse, EVENTS, spark.createDataFrame([(None, january, 1), ("a", january, 2), ("b", november, 3)], EVENTS.schema))
