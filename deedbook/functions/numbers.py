@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SQUARE_METRES_PER_HECTARE = 10_000
 
+# Anything cheaper is a token transfer, as within a family.
+MIN_MARKET_PRICE = 1_000
+
 # Every price fits in 18 digits, and Spark hashes and sorts such decimals as plain 64-bit numbers.
 PRICE = "cast(purchase_price AS decimal(18,2))"
 

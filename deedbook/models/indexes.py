@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.calendar import FIRST_YEAR
+from deedbook.functions.numbers import MIN_MARKET_PRICE
 from deedbook.sources.scratch import materialize
 
 MAX_RESALE_RATIO = 20
-MIN_MARKET_PRICE = 1_000
 
 
 def repeat_sales_index(pairs: DataFrame) -> DataFrame:

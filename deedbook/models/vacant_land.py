@@ -60,11 +60,13 @@ def features_of(houses: DataFrame, norms: DataFrame) -> DataFrame:
 
 def fit(labelled: DataFrame) -> PipelineModel:
     """A logistic regression. One featureless example of each class keeps it defined on any input."""
-    prior = labelled.sparkSession.sql("VALUES (0D), (1D) AS prior(label)").coalesce(1)
+    prior = labelled.sparkSession.sql("VALUES (0D), (1D) AS prior(label)")
     examples = labelled.selectExpr("double(is_vacant) AS label", *_FEATURES)
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=1024)
     regression = LogisticRegression(regParam=0.005, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(examples.unionByName(prior, allowMissingColumns=True))
+    # Every iteration visits every partition, so the narrow examples are first packed into full ones.
+    packed = examples.unionByName(prior, allowMissingColumns=True).hint("rebalance")
+    return Pipeline(stages=[hasher, regression]).fit(packed)
 
 
 def score(features: DataFrame, model: PipelineModel) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.functions.numbers import PRICE
+from deedbook.functions.numbers import MIN_MARKET_PRICE, PRICE
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.percentiles import exact_percentiles, tally
 from deedbook.operators.records import RECORD_KEY
@@ -50,6 +50,25 @@ def multi_property_dealings(sales: DataFrame) -> DataFrame:
     )
 
 
+def market_transfers(sales: DataFrame) -> DataFrame:
+    """Each transfer of a whole dwelling at a price of its own, once.
+
+    Token prices, part interests and dealings over several properties are left out, and a dwelling's
+    remaining sales on one date merge at their highest price.
+    """
+    transfer = ["property_id", "unit_number", "contract_date", "contract_year", "contract_quarter", "property_type"]
+    is_whole = "coalesce(percent_interest_of_sale NOT BETWEEN 1 AND 99, true) AS is_whole"
+    reports = materialize(
+        sales.where("property_id IS NOT NULL").selectExpr(*transfer, "dealing_number", "purchase_price", is_whole).distinct()
+    )
+    return (
+        lookup_join(reports, multi_property_dealings(reports), ["dealing_number"], "left_anti")
+        .where(f"is_whole AND purchase_price >= {MIN_MARKET_PRICE}")
+        .groupBy(*transfer)
+        .agg(F.max("purchase_price").alias("purchase_price"))
+    )
+
+
 def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Sales priced over `factor` times above or below the median of their postcode, type and year."""
     priced = materialize(

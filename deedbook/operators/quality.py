@@ -42,6 +42,27 @@ def field_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def republished_lines(records: DataFrame) -> DataFrame:
+    """Positions in a file that were loaded with several texts. Each text counts as a record of its own."""
+    return (
+        records.groupBy("source_file", "line_number")
+        .agg(
+            F.expr("count(*) AS editions"),
+            F.expr("min(struct(first_loaded_at, raw_line)) AS original"),
+            F.expr("max(struct(first_loaded_at, raw_line)) AS latest"),
+        )
+        .where("editions > 1")
+        .selectExpr(
+            "source_file",
+            "line_number",
+            "editions",
+            "original.raw_line AS original_line",
+            "latest.raw_line AS latest_line",
+            "latest.first_loaded_at AS changed_at",
+        )
+    )
+
+
 def default_filter_gap(sales: DataFrame) -> DataFrame:
     """Sales by whether, and if so why, the dashboard hides them when no filter is chosen."""
     verdict = (

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.calendar import FULL, LAST_WEEK
-from deedbook.operators import archives, lines, monitoring, quality, schedule
+from deedbook.operators import archives, lines, monitoring, quality, queue, schedule
 from deedbook.operators.records import RECORD_KEY
 from deedbook.plans import acquire, export, load, maintenance
 from deedbook.queries.inputs import RUN_DATE, end_of, open_warehouse, read_landed, read_raw
@@ -74,6 +74,23 @@ FROM keyed LEFT JOIN landed_archives USING (archive_key)
 """
 
 
+def weekly_load_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The weeks of this year that a feed has no lines for, and how far each one's archive got."""
+    runs = read_input(spark, data_dir, tables.SELECTOR_RUNS)
+    return schedule.weekly_gaps(runs, read_landed(spark, data_dir), read_raw(spark, data_dir), run_date)
+
+
+WEEKLY_LOAD_GAPS_SQL = f"""
+SELECT archive_key, feed,
+       CASE WHEN status = 'ok' THEN 'landed'
+            WHEN archive_key IN (SELECT archive_key FROM ({PLAN_DOWNLOADS_SQL})) THEN 'planned'
+            ELSE 'nothing' END AS reached
+FROM ({ARCHIVE_AVAILABILITY_SQL})
+WHERE kind = 'weekly'
+  AND archive_key NOT IN (SELECT array_to_string(string_split(source_file, '/')[4:7], '/') FROM raw_records)
+"""
+
+
 def archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of all entries of all archives, at any depth."""
     return archives.catalogue(archives.unpack(read_landed(spark, data_dir), read_data=False))
@@ -94,6 +111,12 @@ def scan_archives(spark: SparkSession, data_dir: str, location: str | None = Non
     return acquire.scan(open_warehouse(spark, location), read_landed(spark, data_dir))
 
 
+def unrequested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ready load request for each landed data file that no queue message has asked for."""
+    requests = queue.read_requests(read_input(spark, data_dir, tables.QUEUE_MESSAGES))
+    return queue.unrequested(archives.unpack(read_landed(spark, data_dir), read_data=False), requests)
+
+
 def queue_dead_letters(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.operators import market, sketches, timing
+from deedbook.operators import cleaning, market, rollups, sketches, timing
 from deedbook.plans import export
 from deedbook.queries.inputs import PRICE_MEASURES, RUN_DATE, WITH_SALES, open_warehouse, read_sales
 from deedbook.sources.csv_reports import read_reports
@@ -91,6 +91,24 @@ FROM marked GROUP BY ROLLUP (contract_year) HAVING count(*) > 0
 """
 
 
+def cleaned_price_trends(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Quarterly volume, value and true median without copies, part interests, shared and token prices."""
+    transfers = cleaning.market_transfers(read_sales(spark, data_dir, run_date))
+    return rollups.rollup(transfers, ["contract_year", "contract_quarter", "property_type"])
+
+
+CLEANED_PRICE_TRENDS_SQL = f"""{WITH_SALES}, alone AS (
+    FROM sales WHERE property_id IS NOT NULL
+    QUALIFY dealing_number IS NULL OR count(DISTINCT property_id) OVER (PARTITION BY dealing_number) = 1
+), transfers AS (
+    FROM alone WHERE price >= 1000 AND ifnull(percent_interest_of_sale, 100) NOT BETWEEN 1 AND 99
+    QUALIFY row_number() OVER (
+        PARTITION BY property_id, unit_number, contract_date, property_type ORDER BY purchase_price DESC) = 1
+)
+SELECT contract_year, contract_quarter, property_type, {PRICE_MEASURES} FROM transfers GROUP BY ALL
+"""
+
+
 def market_cube(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Volume, value and true median price for every subtotal of year, district and property type."""
     return market.market_cube(read_sales(spark, data_dir, run_date))

@@ -68,6 +68,19 @@ GROUP BY ALL
 """
 
 
+def republished_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a corrected file changed, so that their old and new text both count."""
+    return quality.republished_lines(records.distinct_records(read_raw(spark, data_dir)))
+
+
+REPUBLISHED_LINES_SQL = f"""{WITH_SALES}
+SELECT source_file, line_number, count(*) AS editions,
+       first(raw_line ORDER BY first_loaded_at, raw_line) AS original_line,
+       last(raw_line ORDER BY first_loaded_at, raw_line) AS latest_line, max(first_loaded_at) AS changed_at
+FROM delivered GROUP BY source_file, line_number HAVING editions > 1
+"""
+
+
 def default_filter_gap(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The sales that the dashboard hides even when no filter is chosen, by reason."""
     return quality.default_filter_gap(read_sales(spark, data_dir, run_date))

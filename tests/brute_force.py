@@ -73,7 +73,7 @@ def serve(message_rows, landed_rows) -> tuple[list[tuple], list[tuple]]:
     archives = tuple(f"{entry.source_file}/" for entry in entries(landed_rows) if entry.depth == 0)
     loaded, dead = [], set()
     for message_id, sent_at, body in message_rows:
-        wanted = _requested_file(body)
+        wanted = requested_file(body)
         if wanted in files:
             loaded += files[wanted]
             continue
@@ -82,7 +82,7 @@ def serve(message_rows, landed_rows) -> tuple[list[tuple], list[tuple]]:
     return loaded, list(dead)
 
 
-def _requested_file(body: str) -> str | None:
+def requested_file(body: str) -> str | None:
     try:
         request = json.loads(body)
     except ValueError:

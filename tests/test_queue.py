@@ -75,6 +75,14 @@ def test_a_scan_requests_every_data_file(spark, medium_dir, warehouse):
     assert_same_rows(rows_of(warehouse.read(tables.QUARANTINE), "damaged_path"), unopened)
 
 
+def test_unrequested_files_are_those_that_no_message_names(spark, medium_dir):
+    asked = {brute_force.requested_file(body) for *_, body in input_rows(medium_dir, tables.QUEUE_MESSAGES)}
+    found = brute_force.entries(input_rows(medium_dir, tables.LANDED_ARCHIVES))
+    expected = [(entry.path,) for entry in found if entry.is_data and entry.source_file not in asked]
+    assert expected
+    assert_same_rows(rows_of(loading.unrequested_files(spark, medium_dir), "member_path"), expected)
+
+
 def test_the_sample_queue_equals_serving_it_one_by_one(spark, medium_dir, warehouse):
     messages, landed = (input_rows(medium_dir, table) for table in (tables.QUEUE_MESSAGES, tables.LANDED_ARCHIVES))
     loaded, dead = brute_force.serve(messages, landed)
