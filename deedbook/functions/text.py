@@ -1,4 +1,4 @@
-"""File names, decoding and line splitting."""
+"""File names, decoding, line splitting and digests."""
 
 from __future__ import annotations
 
@@ -27,6 +27,12 @@ def is_one_of(column: str, texts: Sequence[str]) -> Column:
     return F.expr(f"{column} IN ({literals})") if texts else F.lit(False)
 
 
+def digest(*texts: str | Column) -> Column:
+    """32 bytes that identify a sequence of non-null texts: the SHA-256 of each one's length and content."""
+    framed = (part for text in texts for part in (F.octet_length(text), text))
+    return F.unhex(F.sha2(F.concat_ws(":", *framed), 256))
+
+
 def source_file(path: str) -> Column:
     """The origin recorded with each line: the file's path inside the bucket `bucket_name`."""
     return F.concat(F.lit(STORAGE_SCHEME), "bucket_name", F.lit("/"), path).alias("source_file")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.numbers import MIN_MARKET_PRICE, PRICE
+from deedbook.functions.text import digest
 from deedbook.operators.joins import lookup_join
 from deedbook.operators.percentiles import exact_percentiles, tally
 from deedbook.operators.records import RECORD_KEY
@@ -58,9 +59,8 @@ def market_transfers(sales: DataFrame) -> DataFrame:
     """
     transfer = ["property_id", "unit_number", "contract_date", "contract_year", "contract_quarter", "property_type"]
     is_whole = "coalesce(percent_interest_of_sale NOT BETWEEN 1 AND 99, true) AS is_whole"
-    reports = materialize(
-        sales.where("property_id IS NOT NULL").selectExpr(*transfer, "dealing_number", "purchase_price", is_whole).distinct()
-    )
+    identified = sales.where("property_id IS NOT NULL")
+    reports = materialize(identified.selectExpr(*transfer, "dealing_number", "purchase_price", is_whole).distinct())
     return (
         lookup_join(reports, multi_property_dealings(reports), ["dealing_number"], "left_anti")
         .where(f"is_whole AND purchase_price >= {MIN_MARKET_PRICE}")
@@ -103,26 +103,25 @@ def spelling_fixes(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sales_count"))
         .selectExpr("*", "regexp_replace(trim(upper(suburb)), ' +', ' ') AS name")
     )
-    # A digest stands for the text around the gap, so a very long name does not shuffle its length squared.
-    patterns = (
+    names = (
         spellings.groupBy("post_code", "name")
-        .agg(F.expr("-sum(sales_count) AS rarity"))
-        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS slot")
-        .selectExpr(
-            "post_code",
-            "name",
-            "struct(rarity, name) AS candidate",
-            "slot div 2 AS gap",
-            "unhex(sha2(left(name, slot div 2) || substr(name, (slot + 1) div 2 + 1), 256)) AS rest",
-        )
+        .agg(F.expr("struct(-sum(sales_count) AS rarity, name) AS best"))
+        .withColumn("name_id", digest("post_code", "name"))
+    )
+    # Digests stand in for the texts, so that a very long name does not shuffle its length squared.
+    before_gap, after_gap = F.expr("left(name, slot div 2)"), F.expr("substr(name, (slot + 1) div 2 + 1)")
+    patterns = names.withColumn("slot", F.expr("explode(sequence(0, 2 * length(name)))")).select(
+        "name_id", digest("post_code", before_gap, after_gap).alias("pattern")
     )
     # Names that share a pattern differ in one character, so the alphabet bounds this window.
-    best = (
-        patterns.withColumn("best", F.min("candidate").over(Window.partitionBy("post_code", "gap", "rest")))
-        .where("gap = 0 OR best != candidate")
-        .groupBy("post_code", "name")
-        .agg(F.min("best").alias("best"))
+    alike = Window.partitionBy("pattern")
+    neighbours = (
+        patterns.withColumn("names", F.count("*").over(alike))
+        .where("names > 1")
+        .join(names, "name_id")
+        .select("post_code", "name", F.min("best").over(alike).alias("best"))
     )
+    best = neighbours.unionByName(names.drop("name_id")).groupBy("post_code", "name").agg(F.min("best").alias("best"))
     return (
         lookup_join(spellings, best, ["post_code", "name"])
         .where("suburb != best.name")

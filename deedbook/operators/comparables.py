@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,7 +149,7 @@ def _offers_to_other_bands(offers: DataFrame) -> DataFrame:
 
 def _search(cells: pa.Table) -> pa.Table:
     """Answer all asking sales in a group of cells. `middle_cents` is the sum of the two middle prices."""
-    cell, owner = (cells[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("cell", "property_id"))
+    cell, owner = (pc.index_in(cells[name], cells[name].unique()).to_numpy() for name in ("cell", "property_id"))
     day, units, cents = (cells[name].to_numpy() for name in ("day", "units", "cents"))
     asking = np.flatnonzero(cells["record"].is_valid().to_numpy())
     offered = np.flatnonzero(cells["offers"].to_numpy())
@@ -162,7 +163,9 @@ def _search(cells: pa.Table) -> pa.Table:
     picks = np.hstack(sides)
 
     found = (picks >= 0) & (cell[picks] == cell[asking, None])
-    gap = (np.maximum(units[picks], units[asking, None]) - np.minimum(units[picks], units[asking, None])).view(np.uint64)
+    theirs, own = units[picks], units[asking, None]
+    # The widest possible gap overflows a signed number, but is right when read as unsigned.
+    gap = (np.maximum(theirs, own) - np.minimum(theirs, own)).view(np.uint64)
     picks = np.take_along_axis(picks, np.lexsort((cents[picks], -day[picks], gap, ~found)), axis=1)
     count = np.minimum(found.sum(axis=1), COMPARABLES)
     rows = np.arange(len(asking))

@@ -111,7 +111,10 @@ def top_suburbs(by_suburb: DataFrame, filters: Filters = DEFAULT_FILTERS) -> Dat
 
 def price_trends(quarterly: DataFrame, filters: Filters = DEFAULT_FILTERS) -> DataFrame:
     """The trend charts in order of time, with labels. Only eight rows per listed year are left to number."""
-    axis = {"quarter_label": quarter_label(*_QUARTER), "period_position": F.dense_rank().over(Window.orderBy(*_QUARTER))}
+    axis = {
+        "quarter_label": quarter_label(*_QUARTER),
+        "period_position": F.dense_rank().over(Window.orderBy(*_QUARTER)),
+    }
     return trend(quarterly.where(filters.matches())).withColumns(axis).orderBy("period_position", "property_type")
 
 

@@ -79,7 +79,6 @@ def identity_clusters(sales: DataFrame) -> DataFrame:
         sightings.select("property_id")
         .distinct()
         .join(clustered, "property_id", "left")
-        .selectExpr(
-            "property_id", "coalesce(cluster_id, property_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
-        )
+        .withColumn("cluster_id", F.coalesce("cluster_id", "property_id"))
+        .fillna({"cluster_size": 1})
     )

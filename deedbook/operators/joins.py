@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.deedbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key outside the hottest thousand holds less than a thousandth of the table.
-_MAX_HOT_KEYS = 1_000
+# Any key outside this many hottest ones holds less than a ten-thousandth of the table.
+_MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 65_536
+_BYTES_PER_LINE = 200
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -21,29 +25,36 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the hot keys of a stored table, or None if it has none. Scans the key columns once.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are so small that one task could take them all. Runs no job.
 
-    Keys are recognised by their hash. A key that shares one with a hot key is handled like it, which
-    changes no result.
+    That is usual for a weekly load or a micro-batch, where looking for hot keys costs more than any skew.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(f"count > {hot_key_rows(rows)}")
-    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    return size <= hot_key_rows(rows) * _BYTES_PER_LINE
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the hot keys of a stored table, or None if it has none. Scans the key columns once."""
+    counts = _hot_key_counts(rows, keys)
+    return F.expr(_is_among(keys, counts)) if counts else None
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table to one with a single row per key; `how` is inner, left, semi or anti.
 
-    The rows of a hot key are salted over all shuffle partitions, and its one lookup row is repeated for
-    each salt. The salt comes from the row's content, so that a retried task sends each row to the same
-    place; rows should therefore differ in some column.
+    A hot key gets salts in proportion to its rows, and its one lookup row is repeated for each. The salt
+    comes from the row's content, so that a retried task sends each row to the same place; rows should
+    therefore differ in some column.
     """
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    limit, keys_by_salts = hot_key_rows(rows), defaultdict(list)
+    for key_hash, count in _hot_key_counts(rows, keys).items():
+        keys_by_salts[4 ** math.ceil(math.log(count / limit, 4) + 1)].append(key_hash)
+    if not keys_by_salts:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(is_hot, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    tiers = " ".join(f"WHEN {_is_among(keys, hashes)} THEN {salts}" for salts, hashes in keys_by_salts.items())
+    salts = F.expr(f"least(CASE {tiers} ELSE 1 END, {_MAX_SALTS})")
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -70,3 +81,15 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     """The rows whose key does not occur in `others`. Null keys match."""
     unwanted = others.select(F.struct(*keys).alias("_other_key"))
     return rows.join(unwanted, F.struct(*keys) == F.col("_other_key"), "left_anti")
+
+
+def _hot_key_counts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Rows per hot key, by the key's hash. A key that shares a hot one's hash is handled like it, which is harmless."""
+    if is_small(rows):
+        return {}
+    counts = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {hot_key_rows(rows)}")
+    return dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})"

@@ -119,7 +119,8 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
 
 def ingest_attempts(log: DataFrame) -> DataFrame:
     """The log rows that tried to serve a queue message."""
-    return log.where("stage = 'ingest' AND message_id IS NOT NULL").select("log_id", "message_id", "logged_at", "outcome")
+    attempts = log.where("stage = 'ingest' AND message_id IS NOT NULL")
+    return attempts.select("log_id", "message_id", "logged_at", "outcome")
 
 
 def queue_latency(messages: DataFrame, attempts: DataFrame) -> DataFrame:

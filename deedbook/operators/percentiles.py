@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.numbers import value_band
-from deedbook.operators.joins import find_hot_keys, lookup_join
+from deedbook.operators.joins import find_hot_keys, is_small, lookup_join
 from deedbook.sources.scratch import materialize
 
 
@@ -55,7 +55,7 @@ def exact_percentiles(
         below, above = f"_below_{name}", f"_above_{name}"
         positions[below] = f"({top} * (_values - 1)) div {bottom}"
         positions[above] = f"({top} * (_values - 1) + {bottom - 1}) div {bottom}"
-        weight = f"{fraction}BD * (_values - 1) % 1"
+        weight = f"int({top} * (_values - 1) % {bottom}) * {1 / Decimal(bottom)}BD"
         results.append(f"cast({below} + ({above} - {below}) * ({weight}) AS {result_type}) AS {name}")
 
     def summarise(part: DataFrame, terms: Mapping[str, str]) -> DataFrame:
@@ -64,7 +64,7 @@ def exact_percentiles(
         groups = _positioned(part, keys).groupBy("_group", *keys, "_values")
         return groups.agg(*map(F.expr, [*neighbours, *totals])).selectExpr(*keys, *sums, *results)
 
-    tallies = materialize(tallies)
+    tallies = tallies if is_small(tallies) else materialize(tallies)
     is_hot = find_hot_keys(tallies, keys)
     if is_hot is None:
         return summarise(tallies, sums)
@@ -94,11 +94,12 @@ def _thinned(tallies: DataFrame, keys: Sequence[str], positions: Iterable[str],
     """
     bands = _positioned(retally(tallies.withColumn("value", value_band("value")), keys), keys)
     wanted = bands.where(" OR ".join(map(_holds, positions))).select(F.xxhash64(*keys, "value").alias("_wanted"))
+    totals = (F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
     return (
         tallies.withColumn("_band", value_band("value"))
         .join(F.broadcast(wanted.distinct()), F.xxhash64(*keys, "_band") == F.col("_wanted"), "left")
         .groupBy(*keys, "_band", F.expr("if(_wanted IS NULL, NULL, value) AS _detail"))
-        .agg(F.expr("min(value) AS value"), *(F.expr(f"sum({term}) AS {name}") for name, term in {"n": "n", **sums}.items()))
+        .agg(F.expr("min(value) AS value"), F.expr("sum(n) AS n"), *totals)
     )
 
 

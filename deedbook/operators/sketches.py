@@ -21,7 +21,8 @@ PRICE_QUANTILES = {"p10_price": 0.1, "p50_price": 0.5, "p90_price": 0.9, "p99_pr
 def price_quantiles(sales: DataFrame) -> DataFrame:
     """The distribution of positive prices per year and property type."""
     keys = ["contract_year", "property_type"]
-    estimates = F.percentile_approx(F.expr("double(purchase_price)"), list(PRICE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    fractions = list(PRICE_QUANTILES.values())
+    estimates = F.percentile_approx(F.expr("double(purchase_price)"), fractions, _QUANTILE_ACCURACY)
     return (
         sales.where("purchase_price > 0")
         .groupBy(*keys)

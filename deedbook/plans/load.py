@@ -53,7 +53,8 @@ def load_members(warehouse: Warehouse, members: DataFrame) -> DataFrame:
 def resume_loads(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Append, and return, only those lines of all landed archives that the raw table lacks."""
     with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
-        return append_lines(draft, quality.missing_lines(readable_blocks(draft, landed), draft.read(tables.RAW_RECORDS)))
+        missing = quality.missing_lines(readable_blocks(draft, landed), draft.read(tables.RAW_RECORDS))
+        return append_lines(draft, missing)
 
 
 def growth_per_file(before: DataFrame, appended: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -86,17 +86,17 @@ def load_and_refresh(warehouse: Warehouse, landed: DataFrame, run_date: date, mo
 
 def control_totals(edition: Edition) -> DataFrame:
     """Rows, sales and total price of each stored table. The snapshot and the rollups must agree."""
-    totals = None
-    for table in (tables.SALES, *DERIVED_TABLES):
+
+    def totals(table: Table) -> DataFrame:
         sales, price = ("sales_count", "price_sum") if table in ROLLUP_KEYS else ("1", "purchase_price")
-        row = edition.read(table).selectExpr(
+        return edition.read(table).selectExpr(
             f"'{table.name}' AS table_name",
             "count(*) AS row_count",
             f"coalesce(sum({sales}), 0) AS sales_count",
             f"cast(sum({price}) AS decimal(30,2)) AS price_sum",
         )
-        totals = row if totals is None else totals.union(row)
-    return totals
+
+    return reduce(DataFrame.union, map(totals, (tables.SALES, *DERIVED_TABLES)))
 
 
 def growth_between(before: Edition, after: Edition) -> DataFrame:
@@ -133,5 +133,7 @@ def _refuse_if_any(rejects: DataFrame) -> None:
 
 
 def _derive(draft: Draft, table: Table, sales: DataFrame, run_date: date) -> None:
-    is_rollup = table in ROLLUP_KEYS
-    draft.replace(table, rollups.rollup(sales, ROLLUP_KEYS[table]) if is_rollup else rollups.recent_sales(sales, run_date))
+    if table == tables.RECENT_SALES:
+        draft.replace(table, rollups.recent_sales(sales, run_date))
+    else:
+        draft.replace(table, rollups.rollup(sales, ROLLUP_KEYS[table]))

@@ -24,8 +24,11 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def sql_definitions() -> dict[str, str]:
     """The SQL beside each query that has some. It holds for the query's default parameters."""
-    found = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in all_queries().items()}
-    return {name: sql for name, sql in found.items() if sql}
+    return {
+        name: sql
+        for name, query in all_queries().items()
+        if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    }
 
 
 def _needs_only_inputs(function: Callable) -> bool:

@@ -35,7 +35,9 @@ def headline_stats(
 
 
 _CELL = "count(*) AS n, sum(purchase_price) AS total, median(price) AS middle"
-_HEADLINE = "sum(n)::BIGINT AS total_sales, sum(total)::DOUBLE / sum(n) AS average_price, median(middle) AS median_price"
+_HEADLINE = (
+    "sum(n)::BIGINT AS total_sales, sum(total)::DOUBLE / sum(n) AS average_price, median(middle) AS median_price"
+)
 _COMBINED = "sum(n)::BIGINT AS sales_count, median(middle) AS median_price"
 
 HEADLINE_STATS_SQL = f"""{WITH_SALES}, headline AS (
@@ -165,7 +167,8 @@ SUBURB_CHART_MATRIX_SQL = f"""{WITH_MATCHED}, {_BUSIEST}
 SELECT selection_id, suburb, suburb_rank,
        coalesce(h.sales_count, 0) AS house_sales, coalesce(u.sales_count, 0) AS unit_sales,
        if(house_sales = 0, 0, h.median_price) AS house_median, if(unit_sales = 0, 0, u.median_price) AS unit_median,
-       if(house_median > 3e6, 3e6, house_median) AS house_capped, if(unit_median > 3e6, 3e6, unit_median) AS unit_capped,
+       if(house_median > 3e6, 3e6, house_median) AS house_capped,
+       if(unit_median > 3e6, 3e6, unit_median) AS unit_capped,
        house_median > 3e6 AS house_over_cap, unit_median > 3e6 AS unit_over_cap
 FROM (FROM busiest WHERE property_type = 'House') h
 FULL JOIN (FROM busiest WHERE property_type = 'Unit') u USING (selection_id, suburb, suburb_rank)

@@ -13,6 +13,7 @@ from deedbook.operators.records import RECORD_KEY
 from deedbook.plans import acquire, export, load, maintenance
 from deedbook.queries.inputs import RUN_DATE, end_of, open_warehouse, read_landed, read_raw
 from deedbook.sources import database, tables
+from deedbook.sources.landing import read_landing_folder
 from deedbook.sources.publisher import Publisher
 from deedbook.sources.scratch import materialize
 from deedbook.sources.tables import read_input
@@ -126,11 +127,19 @@ def queue_dead_letters(
 
 
 def backfill_load(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, mode: str = FULL, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    mode: str = FULL,
+    location: str | None = None,
+    bucket_name: str | None = None,
 ) -> DataFrame:
-    """Load the whole history of every feed, and return the lines as stored."""
-    loaded = load.load_archives(open_warehouse(spark, location), read_landed(spark, data_dir), run_date, mode)
-    return loaded.select(*RECORD_KEY)
+    """Load the whole history of every feed, and return the lines as stored.
+
+    With `bucket_name`, `data_dir` is that bucket's landing folder of ZIP files instead of a folder of tables.
+    """
+    landed = read_landing_folder(spark, data_dir, bucket_name) if bucket_name else read_landed(spark, data_dir)
+    return load.load_archives(open_warehouse(spark, location), landed, run_date, mode).select(*RECORD_KEY)
 
 
 def weekly_load(

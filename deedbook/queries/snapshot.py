@@ -108,7 +108,8 @@ def recent_sales(
 
 WITH_LATEST = f"""{WITH_SALES}, latest AS (
     SELECT *, (row_number() OVER (
-        ORDER BY settlement_date DESC, contract_date DESC, source_file, line_number, raw_line))::INTEGER AS list_position
+        ORDER BY settlement_date DESC, contract_date DESC, source_file, line_number, raw_line
+    ))::INTEGER AS list_position
     FROM sales WHERE settlement_date <= DATE '2024-06-30' QUALIFY list_position <= 50
 )"""
 RECENT_SALES_SQL = f"""{WITH_LATEST}

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file that is a week older than the newest, as a copied backlog would be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
@@ -20,6 +23,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._path).depth()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.sources.folders import Folder
+from deedbook.sources.folders import ANY_FILE_AGE, Folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[zZ][iI][pP]"}
@@ -30,9 +30,8 @@ def read_landing_folder(spark: SparkSession, folder: str, bucket_name: str) -> D
 
 def stream_landing_folder(spark: SparkSession, folder: str, bucket_name: str, files_per_batch: int) -> DataFrame:
     """The ZIP files under `folder` as they arrive. A file rewritten at a known path is not read again."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_OPTIONS)
-    # By default Spark ignores a file that is a week older than the newest, as a copied backlog would be.
-    files = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").load(folder)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.options(**_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch).load(folder)
     return _as_archives(files, folder, bucket_name)
 
 

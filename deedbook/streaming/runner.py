@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.sources.folders import Folder
+from deedbook.sources.folders import ANY_FILE_AGE, Folder
 from deedbook.sources.scratch import materialize, scratch_scope
 from deedbook.sources.tables import Table
 from deedbook.sources.warehouse import Draft, Warehouse
@@ -29,36 +29,36 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a growing folder of Parquet files, or a single file, in batches bounded by bytes or by files."""
-    # By default Spark ignores a file that is a week older than the newest, as a copied backlog would be.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    if Folder(spark, path).is_file():
+def read_stream(spark: SparkSession, path: str, table: Table, batches: int = 1) -> DataFrame:
+    """Stream a growing folder of Parquet files, or a single file, in batches of bounded size.
+
+    With `batches`, a batch is also no larger than that fraction of what is there at the start.
+    """
+    source = Folder(spark, path)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if batches > 1:
+        batch_bytes = min(batch_bytes, source.size() // batches or batch_bytes)
+    if source.is_file():
         # A stream refuses the path of a file, but accepts a pattern that matches just that file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return spark.readStream.schema(table.schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE).parquet(path)
 
 
 def read_backlog(warehouse: Warehouse, path: str, table: Table, batches: int) -> DataFrame:
-    """Stream what is at `path` in about that many batches, so that progress is published along the way.
+    """Stream a table in at least about that many batches, so that progress is published along the way.
 
     A stream cannot take less than a file. A table held in a single file is therefore split once, inside
     the warehouse, where a restarted job finds the same pieces.
     """
-    spark = warehouse.spark
-    rows = spark.read.schema(table.schema).parquet(path)
+    spark, pieces = warehouse.spark, f"{table.name}_backlog"
     if Folder(spark, path).is_file():
-        name = f"{table.name}_backlog"
-        if not warehouse.current().paths(name):
+        if not warehouse.current().paths(pieces):
             with warehouse.publishing() as draft:
-                rows.repartition(batches).write.parquet(draft.fresh_path(name))
-        return read_stream(spark, warehouse.current().paths(name)[0], table, files_per_batch=1)
-    return read_stream(spark, path, table, files_per_batch=max(1, -(-len(rows.inputFiles()) // batches)))
+                rows = spark.read.schema(table.schema).parquet(path)
+                rows.repartition(batches).write.parquet(draft.fresh_path(pieces))
+        [path] = warehouse.current().paths(pieces)
+    return read_stream(spark, path, table, batches)
 
 
 def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:

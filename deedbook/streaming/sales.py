@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.numbers import PRICE
+from deedbook.functions.text import digest
 from deedbook.operators import records, rollups
 from deedbook.operators.joins import prefilter
 from deedbook.operators.percentiles import retally, tally
@@ -21,10 +22,9 @@ from deedbook.streaming.runner import first_arrivals, run
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """A stream of raw rows without replays, however late they come. The state is 32 bytes per record."""
-    identity = F.concat_ws(":", "line_number", F.length("source_file"), "source_file", "raw_line")
-    digest = F.unhex(F.sha2(identity, 256)).alias("digest")
-    deliveries = raw.select(*records.RECORD_KEY, F.col("ingested_at").alias("first_loaded_at"), digest)
-    return first_arrivals(deliveries, ["digest"]).drop("digest")
+    identity = digest("source_file", F.col("line_number").cast("string"), "raw_line").alias("identity")
+    deliveries = raw.select(*records.RECORD_KEY, F.col("ingested_at").alias("first_loaded_at"), identity)
+    return first_arrivals(deliveries, ["identity"]).drop("identity")
 
 
 def route_records(warehouse: Warehouse, raw: DataFrame, run_date: date, every: str | None = None) -> None:

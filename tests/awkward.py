@@ -28,6 +28,7 @@ def raw_records(count: int = 1500, seed: int = 1) -> list[tuple]:
     rng = random.Random(seed)
     records = [(rng.randint(1, 400), _sale_line(rng), _skewed(rng, *_FILES)) for _ in range(count)]
     records += [(1, text, _FILES[0]) for text in ("B", "B;", "BEGIN", "B;1;;;7;;1;FIR ST;EASTVALE;2000;05/05/1996")]
+    records += [(number, line(postcode="", id=number), _FILES[1]) for number in range(1, count // 40)]
     deliveries = records + rng.choices(records, k=count // 4)
     return [(10**9 + 3 * at, *record, rng.choice(_LOAD_TIMES)) for at, record in enumerate(deliveries)]
 

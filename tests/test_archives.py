@@ -89,7 +89,8 @@ def test_a_large_file_is_spread_over_tasks_in_small_blocks(spark, tiny_tasks, li
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_the_copy_stored_last_counts(spark):
     week = zip_of({"a.dat": "B;nested", "b.dat": "B;nested"})
-    names = [("x.dat", "B;old"), ("w.zip/a.dat", "B;flat"), ("w.zip", week), ("w.zip/b.dat", "B;flat"), ("x.dat", "B;new")]
+    names = [("x.dat", "B;old"), ("w.zip/a.dat", "B;flat"), ("w.zip", week)]
+    names += [("w.zip/b.dat", "B;flat"), ("x.dat", "B;new")]
     assert loaded_lines(unpacked(spark, {"y.zip": zip_of(names)})) == [
         ("s3://b/y.zip/w.zip/a.dat", 1, "B;nested"),
         ("s3://b/y.zip/w.zip/b.dat", 1, "B;flat"),
@@ -110,7 +111,7 @@ def test_lines_are_numbered_before_they_are_filtered(spark):
 )
 def test_any_bytes_in_any_block_size_split_like_whole_text(spark, files, block_bytes):
     named = {f"{at}.dat": content for at, content in enumerate(files)}
-    expected = [row for name, content in named.items() for row in brute_force.sale_lines(f"s3://b/a.zip/{name}", content)]
+    expected = [row for name in named for row in brute_force.sale_lines(f"s3://b/a.zip/{name}", named[name])]
     entries = unpacked(spark, {"a.zip": zip_of(named, zipfile.ZIP_DEFLATED)}, block_bytes=block_bytes)
     assert loaded_lines(entries) == sorted(expected)
 

@@ -5,9 +5,10 @@ from tests.support import archived_line, line, zip_of
 
 
 def test_from_publisher_to_dashboard(spark, warehouse, tmp_path, capsys):
+    week = [line(price=900_000, settled="20240301"), line(price="POA")]
     archives = {
         "yearly/1995.zip": zip_of({"w.zip": zip_of({"a.dat": archived_line(price=100_000)})}),
-        "weekly/20240624.zip": zip_of({"a.dat": "\n".join([line(price=900_000, settled="20240301"), line(price="POA")])}),
+        "weekly/20240624.zip": zip_of({"a.dat": "\n".join(week)}),
     }
     for name, content in archives.items():
         (tmp_path / name).parent.mkdir()

@@ -56,7 +56,8 @@ def test_search_equals_comparing_all_pairs(spark, request, crowded):
     if crowded:
         request.getfixturevalue("tiny_tasks")
     houses = markets()
-    assert_same_rows(rows_of(appraise(sales_frame(spark, house_lines(houses))), *ANSWER), list(compare_all_pairs(houses)))
+    answers = appraise(sales_frame(spark, house_lines(houses)))
+    assert_same_rows(rows_of(answers, *ANSWER), list(compare_all_pairs(houses)))
 
 
 def test_comparables_are_1_to_180_days_older(spark):

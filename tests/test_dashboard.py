@@ -11,7 +11,13 @@ from tests.support import RUN_DATE, archived_line, assert_same_rows, line, rows_
 
 @pytest.fixture(scope="module")
 def stats(spark):
-    groups = {("2000", ""): [100, 200, 700], ("2001", ""): [1000, ""], ("2001", "1"): [""], ("3644", ""): [5000], ("", ""): [9000]}
+    groups = {
+        ("2000", ""): [100, 200, 700],
+        ("2001", ""): [1000, ""],
+        ("2001", "1"): [""],
+        ("3644", ""): [5000],
+        ("", ""): [9000],
+    }
     lines = [line(postcode=code, unit=unit, price=price) for (code, unit), prices in groups.items() for price in prices]
     return materialize(rollups.rollup(sales_frame(spark, lines), rollups.STATS_KEYS))
 
@@ -43,7 +49,8 @@ def test_the_headline_divides_by_all_sales_and_takes_the_median_of_medians(stats
 
 def test_dollar_labels_round_half_to_even(spark):
     prices = spark.sql("SELECT explode(array(2.5D, 3.5D, 1249999.5D, 0D, -5000D)) AS price")
-    assert [label for (label,) in rows_of(prices, dollar_label("price"))] == ["$2", "$4", "$1,250,000", "N/A", "$-5,000"]
+    labels = [label for (label,) in rows_of(prices, dollar_label("price"))]
+    assert labels == ["$2", "$4", "$1,250,000", "N/A", "$-5,000"]
 
 
 def test_sales_without_a_suburb_take_a_place_and_then_vanish(spark):

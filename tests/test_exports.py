@@ -16,8 +16,8 @@ from deedbook.sources.database import RawDatabaseTable, embedded_database
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, line, raw_frame, rows_of, sales_frame
 
-ODD_TEXTS = ['"', '""', 'a "b", c', "\\", '\\"', "ends\\", " padded ", " ", "\t", "null", "\\N", "#x", "é😀", "x" * 70_000]
-ODD_TEXTS += ["two\nlines", "two\r\nlines", "lone\rreturn", "\ufeffmark", "nul\x00byte", "it's"]
+ODD_TEXTS = ['"', '""', 'a "b", c', "\\", '\\"', "ends\\", " padded ", " ", "\t", "null", "\\N", "#x", "é😀"]
+ODD_TEXTS += ["two\nlines", "two\r\nlines", "lone\rreturn", "\ufeffmark", "nul\x00byte", "it's", "x" * 70_000]
 
 
 def test_csv_reports_read_back_unchanged(spark, warehouse):

@@ -30,6 +30,12 @@ def test_a_table_without_hot_keys_is_left_alone(lookup, tiny_tasks):
     assert joins.find_hot_keys(lookup, ["key"]) is None
 
 
+def test_only_inputs_of_known_small_size_skip_the_search_for_hot_keys(spark, skewed):
+    assert joins.is_small(skewed)
+    assert not joins.is_small(skewed.join(spark.range(10**13), "id"))
+    assert not joins.is_small(spark.createDataFrame([(1,)], "id int"))
+
+
 def test_a_broadcast_needs_a_small_count(skewed, lookup, monkeypatch):
     assert "BroadcastHashJoin" in physical_plan(skewed.join(joins.broadcast_if_small(lookup), "key"))
     monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 10)

@@ -18,7 +18,6 @@ from tests.support import (
     frame,
     input_rows,
     landed_frame,
-    physical_plan,
     rows_of,
     sql_rows,
     zip_of,
@@ -31,7 +30,8 @@ WHOLE_HISTORY += [f"weekly/{date(2024, 1, 1) + timedelta(weeks=week):%Y%m%d}" fo
 
 def due_lines(data_dir, names):
     key = re.compile(rf"[^/]+/Download/({'|'.join(names)})\.zip")
-    return brute_force.archive_lines([row for row in input_rows(data_dir, tables.LANDED_ARCHIVES) if key.fullmatch(row[0])])
+    landed = input_rows(data_dir, tables.LANDED_ARCHIVES)
+    return brute_force.archive_lines([row for row in landed if key.fullmatch(row[0])])
 
 
 def as_raw_rows(lines):
@@ -116,13 +116,14 @@ def test_a_landing_folder_loads_like_the_table(spark, warehouse, tmp_path):
     for key, content in objects.items():
         (folder / key).parent.mkdir(parents=True, exist_ok=True)
         (folder / key).write_bytes(content)
-    landed = read_landing_folder(spark, str(folder), "b")
-    loaded = load.load_archives(warehouse, landed, RUN_DATE)
+    loaded = loading.backfill_load(spark, str(folder), mode="last_week", location=warehouse.location, bucket_name="b")
     assert rows_of(loaded, *RECORD_KEY) == [("s3://b/région a+b/Download/weekly/20240624.zip/a.dat", 2, "B;1")]
     assert rows_of(warehouse.read(tables.QUARANTINE), "damaged_path") == [("f/Download/weekly/20240624.zip",)]
 
+    # A listed file that has vanished would fail the scan if it were opened.
+    landed = read_landing_folder(spark, str(folder), "b")
     (folder / "f/Download/weekly/20240617.zip").unlink()
-    assert physical_plan(schedule.select_due(landed, RUN_DATE)), "a file that is not due must not be opened"
+    assert len(rows_of(schedule.select_due(landed, RUN_DATE))) == 2
 
 
 def test_extracted_files_load_once_per_delivery(spark, medium_dir, warehouse):

@@ -59,8 +59,10 @@ def test_the_mix_adjusted_index_is_the_least_squares_fit(spark, small_dir):
 
 
 def test_periods_that_nothing_links_to_the_first_have_no_index(spark):
-    history = [("A", 2000, 1000), ("A", 2001, 20000), ("B", 2001, 4000), ("B", 2005, 2000), ("C", 2002, 5000), ("C", 2003, 7000)]
-    sales = sales_frame(spark, [line(id=name, suburb=name, signed=f"{year}0101", price=price) for name, year, price in history])
+    history = [("A", 2000, 1000), ("A", 2001, 20000), ("B", 2001, 4000), ("B", 2005, 2000)]
+    history += [("C", 2002, 5000), ("C", 2003, 7000)]
+    lines = [line(id=name, suburb=name, signed=f"{year}0101", price=price) for name, year, price in history]
+    sales = sales_frame(spark, lines)
     expected = [(2000, 100.0), (2001, 2000.0), (2002, None), (2003, None), (2005, 1000.0)]
     for index in (indexes.repeat_sales_index(repeat_sale_pairs(sales)), indexes.mix_adjusted_index(sales)):
         assert_same_rows(rows_of(index, "contract_year", "price_index"), expected)
@@ -88,7 +90,8 @@ def test_valuations_beat_the_baseline_repeatably_and_without_peeking(spark, medi
 
 
 def test_vacant_land_is_ranked_better_than_by_house_number(spark, medium_dir, warehouse):
-    scored = {row[:4]: row[4] for row in rows_of(models.vacant_land_classifier(spark, medium_dir, location=warehouse.location))}
+    result = models.vacant_land_classifier(spark, medium_dir, location=warehouse.location)
+    scored = {row[:4]: row[4] for row in rows_of(result)}
     houses = sql_rows(
         medium_dir,
         f"""{WITH_SALES} SELECT source_file, line_number, raw_line, nature_of_property = 'V', house_number IS NULL

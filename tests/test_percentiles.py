@@ -45,7 +45,8 @@ def test_decimals_are_interpolated_without_loss(spark):
 
 def test_ranks_count_the_higher_rows(spark, either_size):
     rng = random.Random(6)
-    rows = [(at, rng.choice("aab"), float(rng.choice([7, rng.randint(-30, 30)]))) for at in range(300)] + [(0, "c", 1.0)]
+    rows = [(at, rng.choice("aab"), float(rng.choice([7, rng.randint(-30, 30)]))) for at in range(300)]
+    rows.append((0, "c", 1.0))
     expected = [(*row, 1 + sum(other[1] == row[1] and other[2] > row[2] for other in rows)) for row in rows]
     table = spark.createDataFrame(pa.table(list(zip(*rows)), ["id", "key", "amount"]))
     ranked = rank_descending(table, ["key"], "amount", "place")

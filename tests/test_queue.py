@@ -46,7 +46,8 @@ def test_each_failure_gets_its_reason_and_expiry(spark, warehouse):
     now = datetime(2024, 7, 1)
     sent = [now - timedelta(days=14, microseconds=-(at % 2)) for at in range(len(REASONS))]
     messages = frame(spark, tables.QUEUE_MESSAGES, [(at, sent[at], body) for at, body in enumerate(REASONS)] * 2)
-    failed = acquire.collect_dead_letters(warehouse, messages, landed_frame(spark, {"y.zip": year, "broken.zip": b""}), now)
+    landed = landed_frame(spark, {"y.zip": year, "broken.zip": b""})
+    failed = acquire.collect_dead_letters(warehouse, messages, landed, now)
 
     expected = [(body, reason, at % 2 == 0) for at, (body, reason) in enumerate(REASONS.items()) if reason]
     assert_same_rows(rows_of(failed, "message_body", "reason", "expired"), expected)

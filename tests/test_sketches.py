@@ -26,7 +26,8 @@ def exact_by_selection(data_dir, measures):
 def test_quantiles_are_within_half_a_percent_of_rank(spark, medium_dir):
     exact = f"{WITH_SALES} SELECT contract_year, property_type, list(price ORDER BY price) FROM sales WHERE price > 0"
     groups = sorted(sql_rows(medium_dir, f"{exact} GROUP BY ALL"))
-    for row, (*key, prices) in zip(sorted(rows_of(market.approx_price_quantiles(spark, medium_dir))), groups, strict=True):
+    estimates = sorted(rows_of(market.approx_price_quantiles(spark, medium_dir)))
+    for row, (*key, prices) in zip(estimates, groups, strict=True):
         assert row[:3] == (*key, len(prices))
         assert list(row[3:]) == sorted(row[3:])
         assert all(within_rank_error(value, prices, p, 0.005) for value, p in zip(row[3:], (0.1, 0.5, 0.9, 0.99)))
@@ -34,7 +35,8 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, medium_dir):
 
 def test_distinct_properties_are_within_five_percent(spark, medium_dir):
     estimates = sorted(rows_of(dashboard.approx_distinct_properties(spark, medium_dir)))
-    for got, exact in zip(estimates, exact_by_selection(medium_dir, "count(post_code), count(DISTINCT property_id)"), strict=True):
+    counts = exact_by_selection(medium_dir, "count(post_code), count(DISTINCT property_id)")
+    for got, exact in zip(estimates, counts, strict=True):
         assert got[:2] == exact[:2]
         assert abs(got[2] - exact[2]) <= (max(3, 0.05 * exact[2]) if exact[2] else 0)
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from deedbook.operators import joins
 from deedbook.queries.catalogue import all_queries, sql_definitions
 from deedbook.sources import tables
 from tests import awkward
@@ -53,5 +54,8 @@ def test_query_equals_its_definition(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
-def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, tiny_tasks, name):
+def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, tiny_tasks, monkeypatch, name):
+    found, search = [], joins._hot_key_counts
+    monkeypatch.setattr(joins, "_hot_key_counts", lambda *arguments: found.append(search(*arguments)) or found[-1])
     assert_equals_definition(spark, awkward_dir, name)
+    assert any(found)

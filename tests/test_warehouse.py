@@ -79,7 +79,8 @@ def test_folders_become_unused_once_no_kept_edition_lists_them(spark, warehouse)
 
 def test_an_upsert_rewrites_only_the_partitions_it_concerns(spark, warehouse):
     january, november, december = (datetime(2024, month, 1) for month in (1, 11, 12))
-    publish(warehouse, EVENTS, spark.createDataFrame([(None, january, 1), ("a", january, 2), ("b", november, 3)], EVENTS.schema))
+    stored = [(None, january, 1), ("a", january, 2), ("b", november, 3)]
+    publish(warehouse, EVENTS, spark.createDataFrame(stored, EVENTS.schema))
     before = set(warehouse.current().paths(EVENTS.name))
     with warehouse.publishing() as draft:
         upsert(draft, EVENTS, spark.createDataFrame([(None, january, 10), ("c", december, 4)], EVENTS.schema), ["name"])
