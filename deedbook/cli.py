@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.calendar import LAST_WEEK, MODES
 from deedbook.functions.filters import Filters
 from deedbook.operators import dashboard, schedule
-from deedbook.plans import acquire, export, load, refresh
+from deedbook.plans import acquire, export, load, refresh, weekly
 from deedbook.queries.catalogue import all_queries
 from deedbook.session import build_session
 from deedbook.sources import landing, tables
@@ -55,15 +55,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the snapshot and the dashboard's tables from the raw table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    edition = refresh.refresh(warehouse, warehouse.read(tables.RAW_RECORDS), options.run_date, strict=options.strict)
+    edition = refresh.refresh(Warehouse(spark, options.warehouse), options.run_date, strict=options.strict)
     _show(refresh.control_totals(edition))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load and then refresh: the job to schedule every Monday."""
     warehouse = Warehouse(spark, options.warehouse)
-    edition = refresh.load_and_refresh(warehouse, _landed(warehouse, options), options.run_date, options.mode)
+    landed = _landed(warehouse, options)
+    edition = weekly.load_and_refresh(warehouse, landed, options.run_date, options.mode, options.incremental)
     _show(refresh.control_totals(edition))
 
 
@@ -142,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, stored, dated).add_argument(
         "--strict", action="store_true", help="publish nothing if a record is malformed"
     )
-    command("update", _update, stored, dated, selecting, named, landed)
+    command("update", _update, stored, dated, selecting, named, landed).add_argument(
+        "--incremental", action="store_true", help="merge the new rows instead of rebuilding everything"
+    )
     watch = command("watch", _watch, stored, named)
     watch.add_argument("--landing", required=True, help="folder of ZIP files")
     watch.add_argument("--every", help="keep running, for example every '5 minutes'; default: stop when caught up")

@@ -21,12 +21,12 @@ from deedbook.functions import layouts
 RECORD_KEY = ("source_file", "line_number", "raw_line")
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per record, with the time of its first delivery as `first_loaded_at`.
+def distinct_records(raw: DataFrame, *derived: str) -> DataFrame:
+    """One row per record, with `first_loaded_at` and any columns `derived` from its text.
 
     The key includes the line, so the rows of a very large file spread over all partitions.
     """
-    return raw.groupBy(*RECORD_KEY).agg(F.min("ingested_at").alias("first_loaded_at"))
+    return raw.groupBy(*RECORD_KEY, *derived).agg(F.min("ingested_at").alias("first_loaded_at"))
 
 
 def compact(raw: DataFrame) -> DataFrame:
@@ -95,6 +95,7 @@ def withheld(parsed: DataFrame, run_date: date) -> DataFrame:
         "status AS reason",
         "contract_date",
         f"datediff(contract_date, DATE '{run_date}') AS days_until_due",
+        "first_loaded_at",
     )
 
 
@@ -108,8 +109,8 @@ def set_aside(raw: DataFrame, run_date: date) -> DataFrame:
 
     They are rare, so replays are removed after parsing and only these few rows are shuffled.
     """
-    others = parse(raw.select(*RECORD_KEY), run_date).where("status != 'accepted'")
-    return others.select(*RECORD_KEY, "status", "fault", "contract_date").distinct()
+    others = parse(raw, run_date).where("status != 'accepted'")
+    return distinct_records(others, "status", "fault", "contract_date")
 
 
 def _computed_once(rows: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.calendar import LAST_WEEK, utc_now
 from deedbook.operators import archives, lines, quality, schedule
+from deedbook.plans import marks
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize, scratch_scope
 from deedbook.sources.warehouse import Draft, Warehouse
 
-_LAST_RAW_ID = "last_raw_id"
-
 
 def import_raw(warehouse: Warehouse, raw: DataFrame) -> None:
     """Start the raw table from an existing one, with its ids and load times. Does nothing once it has rows."""
@@ -27,17 +26,11 @@ def import_raw(warehouse: Warehouse, raw: DataFrame) -> None:
             _append_raw(draft, raw)
 
 
-def load_archives(
-    warehouse: Warehouse, landed: DataFrame, run_date: date, mode: str = LAST_WEEK, mark: str | None = None
-) -> DataFrame:
-    """Load the archives that are due in `mode` on `run_date`, and return the appended rows.
-
-    A `mark` is published with the rows, so that a longer job can tell after a stop that this step is done.
-    """
+def load_archives(warehouse: Warehouse, landed: DataFrame, run_date: date, mode: str = LAST_WEEK) -> DataFrame:
+    """Load the archives that are due in `mode` on `run_date`, and return the appended rows."""
     due = schedule.select_due(landed, run_date, mode)
     with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
-        if mark:
-            draft.marks[mark] = draft.number
+        draft.marks[marks.load_date(mode)] = run_date.toordinal()
         return append_lines(draft, lines.sale_lines(readable_blocks(draft, due)))
 
 
@@ -74,7 +67,7 @@ def readable_blocks(draft: Draft, landed: DataFrame) -> DataFrame:
 
 def append_lines(draft: Draft, sale_lines: DataFrame) -> DataFrame:
     """Append lines with new ids, which have gaps, and the UTC load time."""
-    new_id = F.monotonically_increasing_id() + (draft.marks.get(_LAST_RAW_ID, 0) + 1)
+    new_id = F.monotonically_increasing_id() + (draft.marks.get(marks.LAST_RAW_ID, 0) + 1)
     return _append_raw(draft, sale_lines.withColumns({"raw_id": new_id, "ingested_at": utc_now()}))
 
 
@@ -85,5 +78,6 @@ def quarantine(draft: Draft, damaged: DataFrame) -> DataFrame:
 
 def _append_raw(draft: Draft, rows: DataFrame) -> DataFrame:
     stored = draft.append(tables.RAW_RECORDS, rows)
-    draft.marks[_LAST_RAW_ID] = max(stored.agg(F.max("raw_id")).first()[0] or 0, draft.marks.get(_LAST_RAW_ID, 0))
+    if (last_id := stored.agg(F.max("raw_id")).first()[0]) is not None:
+        draft.marks[marks.LAST_RAW_ID] = last_id
     return stored

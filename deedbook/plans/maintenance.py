@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from deedbook.operators import records, retention
+from deedbook.plans import marks
 from deedbook.plans.steps import publish
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize
@@ -29,13 +30,15 @@ def consolidate(warehouse: Warehouse, table: Table) -> DataFrame:
 def retire_weekly_rows(warehouse: Warehouse) -> DataFrame:
     """Delete the weekly rows of each feed and year whose yearly archive is loaded, and report per feed and year.
 
-    Only the raw table's weekly partition is rewritten, and only if there is something to delete.
+    Only the raw table's weekly partition is rewritten, and only if there is something to delete. A merge
+    cannot take sales away, so the next scheduled update then rebuilds the snapshot.
     """
     with warehouse.publishing() as draft:
         overlap = materialize(retention.weekly_overlap(draft.read(tables.RAW_RECORDS)))
         if not overlap.where("yearly_rows > 0").isEmpty():
             kept = retention.without_superseded(draft.read(tables.RAW_RECORDS, _WEEKLY_PARTITION), overlap)
             draft.replace(tables.RAW_RECORDS, kept, _WEEKLY_PARTITION)
+            draft.marks.pop(marks.SNAPSHOT_RAW_ID, None)
     left = retention.weekly_row_counts(draft.read(tables.RAW_RECORDS, _WEEKLY_PARTITION))
     return overlap.join(left, retention.FEED_YEAR, "left").selectExpr(
         *retention.FEED_YEAR, "weekly_rows", "yearly_rows", "coalesce(count, 0) AS weekly_rows_left", "lost_lines"

@@ -15,30 +15,37 @@ from pyspark.sql import functions as F
 from deedbook.operators import deals, records, rollups
 from deedbook.operators.joins import prefilter, without
 from deedbook.operators.records import RECORD_KEY
-from deedbook.plans.refresh import ROLLUP_KEYS, RUN_DATE_MARK
+from deedbook.plans import marks
+from deedbook.plans.refresh import ROLLUP_KEYS
 from deedbook.plans.steps import partitions_of, side_by_side, upsert
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize, scratch_scope
 from deedbook.sources.tables import Table
 from deedbook.sources.warehouse import Draft, Edition, Warehouse
 
+_FUTURE = ["future"]
 
-def merge_records(warehouse: Warehouse, raw: DataFrame) -> Edition:
-    """Add the unknown records in `raw` to a refreshed warehouse, as of that refresh's run date.
 
-    Medians cannot be merged, so each stored rollup recomputes the groups that gained a sale.
+def merge_records(warehouse: Warehouse, run_date: date, raw: DataFrame | None = None) -> Edition:
+    """Bring a refreshed warehouse up to `run_date` with the records in `raw` that it does not know yet.
+
+    `raw` defaults to the rows of the warehouse's own raw table loaded since the last refresh or merge.
+    Future-dated records are judged again. Medians cannot be merged, so each stored rollup recomputes the
+    groups that gained a sale.
     """
     spark = warehouse.spark
     with scratch_scope(spark), warehouse.publishing() as draft:
-        if RUN_DATE_MARK not in draft.marks:
-            raise ValueError(f"No snapshot to merge into at {warehouse.location}; refresh first")
-        run_date = date.fromordinal(draft.marks[RUN_DATE_MARK])
-        parsed = materialize(records.parse(records.distinct_records(raw), run_date))
+        if not 0 < draft.marks.get(marks.SNAPSHOT_DATE, 0) <= run_date.toordinal():
+            raise ValueError(f"No snapshot as of {run_date} or earlier at {warehouse.location}; refresh first")
+        draft.marks[marks.SNAPSHOT_DATE] = run_date.toordinal()
+        waiting = draft.read(tables.WITHHELD, _FUTURE).selectExpr(*RECORD_KEY, "first_loaded_at AS ingested_at")
+        candidates = waiting.union((_take_new_rows(draft) if raw is None else raw).select(*waiting.columns))
+        parsed = materialize(records.parse(records.distinct_records(candidates), run_date))
         added, _, _ = side_by_side(
             spark,
             partial(_append_unknown, draft, tables.SALES, records.accepted(parsed)),
             partial(_append_unknown, draft, tables.REJECTS, records.rejected(parsed)),
-            partial(_append_unknown, draft, tables.WITHHELD, records.withheld(parsed, run_date)),
+            partial(_update_withheld, draft, records.withheld(parsed, run_date)),
         )
         same_years = draft.read(tables.SALES, partitions_of(tables.SALES, added))
         stored_rollups = [table for table in ROLLUP_KEYS if draft.has(table)]
@@ -85,6 +92,18 @@ def upsert_deals(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return draft.read(tables.CURRENT_DEALS)
 
 
+def _take_new_rows(draft: Draft) -> DataFrame:
+    """Ids rise with every load, so Parquet statistics skip the files of earlier ones."""
+    raw, covered = draft.read(tables.RAW_RECORDS), draft.marks.get(marks.SNAPSHOT_RAW_ID)
+    draft.marks[marks.SNAPSHOT_RAW_ID] = draft.marks.get(marks.LAST_RAW_ID, 0)
+    return raw if covered is None else raw.where(F.col("raw_id") > covered)
+
+
+def _update_withheld(draft: Draft, withheld: DataFrame) -> None:
+    draft.replace(tables.WITHHELD, withheld.where("reason = 'future'").hint("rebalance"), _FUTURE)
+    _append_unknown(draft, tables.WITHHELD, withheld.where("reason = 'undated'"))
+
+
 def _append_unknown(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     known = prefilter(draft.read(table, partitions_of(table, rows)), rows, ["source_file"])
     return draft.append(table, without(rows, known, RECORD_KEY))

@@ -9,9 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedbook.functions.calendar import LAST_WEEK
 from deedbook.operators import records, rollups
-from deedbook.plans.load import load_archives
+from deedbook.plans import marks
 from deedbook.plans.steps import side_by_side
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize, scratch_scope
@@ -25,9 +24,6 @@ ROLLUP_KEYS = {
 }
 DERIVED_TABLES = (*ROLLUP_KEYS, tables.RECENT_SALES)
 
-RUN_DATE_MARK = "snapshot_run_date"
-_LOADED_MARK = "loaded_but_not_refreshed"
-
 
 class MalformedRecordsError(ValueError):
     """A strict refresh met records that it cannot read, and published nothing."""
@@ -43,19 +39,25 @@ class MalformedRecordsError(ValueError):
 
 def refresh(
     warehouse: Warehouse,
-    raw: DataFrame,
     run_date: date,
+    raw: DataFrame | None = None,
     derived: Sequence[Table] = DERIVED_TABLES,
     strict: bool = False,
 ) -> Edition:
     """Replace the snapshot, the rejected and withheld records and the `derived` tables, all at once.
 
-    Each line is deduplicated and parsed for the snapshot only; the other tables read a few of its columns.
-    Tables left out of `derived` are withdrawn rather than left stale. A `strict` refresh raises
-    `MalformedRecordsError` before the costly part. The new tables become queryable by name in SQL.
+    `raw` defaults to the warehouse's own raw table. It is shuffled once, for the snapshot; the derived
+    tables read a few columns of that. Those left out of `derived` are withdrawn rather than left stale.
+    A `strict` refresh raises `MalformedRecordsError` before the costly part. The new tables become
+    queryable by name in SQL.
     """
     spark = warehouse.spark
     with scratch_scope(spark), warehouse.publishing() as draft:
+        draft.marks[marks.SNAPSHOT_DATE] = run_date.toordinal()
+        draft.marks.pop(marks.SNAPSHOT_RAW_ID, None)
+        if raw is None:
+            raw = draft.read(tables.RAW_RECORDS)
+            draft.marks[marks.SNAPSHOT_RAW_ID] = draft.marks.get(marks.LAST_RAW_ID, 0)
         set_aside = partial(_set_aside, draft, raw, run_date)
         snapshot = partial(draft.replace, tables.SALES, records.to_sales(raw, run_date))
         if strict:
@@ -67,23 +69,10 @@ def refresh(
         sales = draft.read(tables.SALES)
         draft.withdraw(*DERIVED_TABLES)
         side_by_side(spark, *(partial(_derive, draft, table, sales, run_date) for table in derived))
-        draft.marks = {name: value for name, value in draft.marks.items() if not name.startswith(_LOADED_MARK)}
-        draft.marks[RUN_DATE_MARK] = run_date.toordinal()
     draft.register(tables.SALES, tables.REJECTS, tables.WITHHELD, *derived)
     return draft
 
 
-def load_and_refresh(warehouse: Warehouse, landed: DataFrame, run_date: date, mode: str = LAST_WEEK) -> Edition:
-    """The scheduled job: load the archives that are due, then refresh everything from the whole raw table.
-
-    If an earlier run stopped between the two steps, its load is not repeated.
-    """
-    loaded = f"{_LOADED_MARK} {mode} {run_date}"
-    if loaded not in warehouse.current().marks:
-        load_archives(warehouse, landed, run_date, mode, mark=loaded)
-    return refresh(warehouse, warehouse.read(tables.RAW_RECORDS), run_date)
-
-
 def control_totals(edition: Edition) -> DataFrame:
     """Rows, sales and total price of each stored table. The snapshot and the rollups must agree."""
 
@@ -105,7 +94,7 @@ def growth_between(before: Edition, after: Edition) -> DataFrame:
     They either *matured*, having been withheld as future-dated, or were loaded in between.
     """
     quarter = ["contract_year", "contract_quarter"]
-    run_date = date.fromordinal(after.marks[RUN_DATE_MARK])
+    run_date = date.fromordinal(after.marks[marks.SNAPSHOT_DATE])
     matured = before.read(tables.WITHHELD).where(F.col("contract_date") <= run_date)
     counts = (
         before.read(tables.ROLLUP_QUARTERLY)

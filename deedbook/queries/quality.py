@@ -26,7 +26,8 @@ FROM records WHERE fault IS NOT NULL
 
 def withheld_records(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The well-formed records that are no sales, because they are undated or not yet due."""
-    return records.withheld(records.set_aside(read_raw(spark, data_dir), run_date), run_date)
+    others = records.set_aside(read_raw(spark, data_dir), run_date)
+    return records.withheld(others, run_date).drop("first_loaded_at")
 
 
 WITHHELD_RECORDS_SQL = f"""{WITH_SALES}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.calendar import FULL
 from deedbook.functions.filters import DEFAULT_FILTERS
 from deedbook.operators import dashboard, records, rollups
-from deedbook.plans import load, merge, refresh
+from deedbook.plans import load, merge, refresh, weekly
 from deedbook.plans.steps import publish
 from deedbook.queries.inputs import (
     PRICE_MEASURES,
@@ -33,7 +33,7 @@ def sales_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Turn the raw lines of both layouts into one stored, typed table, and return it."""
-    edition = refresh.refresh(open_warehouse(spark, location), read_raw(spark, data_dir), run_date, derived=())
+    edition = refresh.refresh(open_warehouse(spark, location), run_date, read_raw(spark, data_dir), derived=())
     return edition.read(tables.SALES).select(*_SALE_COLUMNS)
 
 
@@ -49,7 +49,7 @@ def postcode_drilldown(
     location: str | None = None,
 ) -> DataFrame:
     """Store the snapshot, then look up one postcode and year in it, latest settlement first."""
-    edition = refresh.refresh(open_warehouse(spark, location), read_raw(spark, data_dir), run_date, derived=())
+    edition = refresh.refresh(open_warehouse(spark, location), run_date, read_raw(spark, data_dir), derived=())
     return dashboard.drilldown(edition.read(tables.SALES), post_code, year)
 
 
@@ -124,7 +124,7 @@ def rebuild_derived_tables(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Rebuild the snapshot, the three rollups and the recent sales, and return their control totals."""
-    return refresh.control_totals(refresh.refresh(open_warehouse(spark, location), read_raw(spark, data_dir), run_date))
+    return refresh.control_totals(refresh.refresh(open_warehouse(spark, location), run_date, read_raw(spark, data_dir)))
 
 
 REBUILD_DERIVED_TABLES_SQL = f"""{WITH_LATEST}, totals(table_name, row_count, sales_count, price_sum) AS (
@@ -148,8 +148,8 @@ def weekly_refresh(
 ) -> DataFrame:
     """Refresh as of two dates, and show per quarter how many sales matured or were loaded in between."""
     warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
-    before = refresh.refresh(warehouse, raw.where(loaded_by(earlier_date)), earlier_date)
-    return refresh.growth_between(before, refresh.refresh(warehouse, raw, run_date))
+    before = refresh.refresh(warehouse, earlier_date, raw.where(loaded_by(earlier_date)))
+    return refresh.growth_between(before, refresh.refresh(warehouse, run_date, raw))
 
 
 WEEKLY_REFRESH_SQL = f"""{WITH_SALES}
@@ -161,6 +161,22 @@ FROM sales GROUP BY ALL
 """
 
 
+def incremental_weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_date: date = date(2024, 3, 31),
+    run_date: date = RUN_DATE,
+    location: str | None = None,
+) -> DataFrame:
+    """`weekly_refresh` without the second rebuild: only the new and the future-dated rows are merged in."""
+    warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
+    before = refresh.refresh(warehouse, earlier_date, raw.where(loaded_by(earlier_date)))
+    return refresh.growth_between(before, merge.merge_records(warehouse, run_date, raw.where(~loaded_by(earlier_date))))
+
+
+INCREMENTAL_WEEKLY_REFRESH_SQL = WEEKLY_REFRESH_SQL
+
+
 def strict_refresh_gate(
     spark: SparkSession,
     data_dir: str,
@@ -174,7 +190,7 @@ def strict_refresh_gate(
     def attempt(number: int, rows: DataFrame, as_of: date) -> DataFrame:
         status, malformed = "published", 0
         try:
-            refresh.refresh(warehouse, rows, as_of, derived=(), strict=True)
+            refresh.refresh(warehouse, as_of, rows, derived=(), strict=True)
         except refresh.MalformedRecordsError as refusal:
             _log.warning("Refresh as of %s refused: %s", as_of, refusal)
             status, malformed = "refused", refusal.count
@@ -208,8 +224,8 @@ def incremental_rollup_merge(
 ) -> DataFrame:
     """Store the rows loaded by `stored_until`, merge in the later ones, and return the groups that gained sales."""
     warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
-    before = refresh.refresh(warehouse, raw.where(loaded_by(stored_until)), run_date, derived=[tables.ROLLUP_STATS])
-    return merge.rollup_changes(before, merge.merge_records(warehouse, raw.where(~loaded_by(stored_until))))
+    before = refresh.refresh(warehouse, run_date, raw.where(loaded_by(stored_until)), derived=[tables.ROLLUP_STATS])
+    return merge.rollup_changes(before, merge.merge_records(warehouse, run_date, raw.where(~loaded_by(stored_until))))
 
 
 INCREMENTAL_ROLLUP_MERGE_SQL = f"""{WITH_SALES}
@@ -226,12 +242,12 @@ def monday_update(
     """The scheduled week on a stored copy of the raw table: load, refresh, and return the headline rollup."""
     warehouse = open_warehouse(spark, location)
     load.import_raw(warehouse, read_raw(spark, data_dir))
-    return refresh.load_and_refresh(warehouse, read_landed(spark, data_dir), run_date).read(tables.ROLLUP_STATS)
+    return weekly.load_and_refresh(warehouse, read_landed(spark, data_dir), run_date).read(tables.ROLLUP_STATS)
 
 
 def archives_to_dashboard(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Build every table from the landed archives alone, and return the dashboard's quarterly trend."""
-    edition = refresh.load_and_refresh(open_warehouse(spark, location), read_landed(spark, data_dir), run_date, FULL)
+    edition = weekly.load_and_refresh(open_warehouse(spark, location), read_landed(spark, data_dir), run_date, FULL)
     return dashboard.trend(edition.read(tables.ROLLUP_QUARTERLY).where(DEFAULT_FILTERS.matches()))

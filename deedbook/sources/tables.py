@@ -162,7 +162,11 @@ SALES = Table(
     sort_by=("post_code", "settlement_date"),
 )
 REJECTS = Table("rejected_records", (*_RECORD, "bad_field string", "bad_value string"))
-WITHHELD = Table("withheld_records", (*_RECORD, "reason string", "contract_date date", "days_until_due int"))
+WITHHELD = Table(
+    "withheld_records",
+    (*_RECORD, "reason string", "contract_date date", "days_until_due int", "first_loaded_at timestamp_ntz"),
+    partition_by="reason",
+)
 DELIVERY_COUNTS = Table("delivery_counts", ("source_file string", "deliveries bigint"))
 
 ROLLUP_STATS = Table("rollup_stats", (*_FILTER_KEYS, *_MEASURES), sort_by=_FILTER_ORDER)

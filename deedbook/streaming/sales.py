@@ -1,4 +1,8 @@
-"""Keeping sales, the quarterly rollup and the latest settlements current as raw lines arrive."""
+"""Keeping sales, the quarterly rollup and the latest settlements current as raw lines arrive.
+
+These jobs are an alternative to refreshing, and need a warehouse that is not refreshed as well. Each
+record is judged once, by the run date in force when it first arrives.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ from deedbook.operators import records, rollups
 from deedbook.operators.joins import prefilter
 from deedbook.operators.percentiles import retally, tally
 from deedbook.operators.rollups import QUARTERLY_KEYS
+from deedbook.plans import marks
 from deedbook.plans.steps import side_by_side, upsert
 from deedbook.sources import tables
 from deedbook.sources.warehouse import Draft, Edition, Warehouse
@@ -34,6 +39,7 @@ def route_records(warehouse: Warehouse, raw: DataFrame, run_date: date, every: s
     stream = parsed.unionByName(raw.select("source_file"), allowMissingColumns=True)
 
     def route(draft: Draft, batch: DataFrame) -> None:
+        _refuse_if_refreshed(draft)
         routes = {
             tables.SALES: records.accepted(batch),
             tables.REJECTS: records.rejected(batch).hint("rebalance"),
@@ -67,6 +73,7 @@ def maintain_quarterly_rollup(warehouse: Warehouse, raw: DataFrame, run_date: da
     """
 
     def update(draft: Draft, new_sales: DataFrame) -> None:
+        _refuse_if_refreshed(draft)
         gained = draft.append(tables.QUARTERLY_PRICES, tally(new_sales, QUARTERLY_KEYS, PRICE))
         prices = retally(prefilter(draft.read(tables.QUARTERLY_PRICES), gained, QUARTERLY_KEYS), QUARTERLY_KEYS)
         upsert(draft, tables.ROLLUP_QUARTERLY, rollups.price_measures(prices, QUARTERLY_KEYS), QUARTERLY_KEYS)
@@ -89,3 +96,8 @@ def maintain_latest_settlements(warehouse: Warehouse, raw: DataFrame, run_date:
         draft.replace(table, rollups.latest_settlements(candidates, run_date))
 
     run(warehouse, "latest_settlements", raw, update, every, stateful=False)
+
+
+def _refuse_if_refreshed(draft: Draft) -> None:
+    if marks.SNAPSHOT_DATE in draft.marks:
+        raise ValueError(f"{draft.location} is kept current by refreshes, whose sales a stream would miscount")

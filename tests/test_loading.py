@@ -137,12 +137,11 @@ def test_extracted_files_load_once_per_delivery(spark, medium_dir, warehouse):
 
 def test_reconciliation_equals_comparing_sets(spark, medium_dir):
     stored = {(row[3], row[1], row[2]) for row in input_rows(medium_dir, tables.RAW_RECORDS)}
-    expected = []
+    held, expected = Counter(record[0] for record in stored), []
     for name, lines in brute_force.lines_by_file(input_rows(medium_dir, tables.LANDED_ARCHIVES)).items():
-        held = {record for record in stored if record[0] == name}
-        loaded = len(held & set(lines))
+        loaded = len(stored.intersection(lines))
         status = "complete" if loaded == len(lines) else "incomplete" if loaded else "missing"
-        expected.append((name, len(lines), loaded, len(held) - loaded, status))
+        expected.append((name, len(lines), loaded, held[name] - loaded, status))
     assert {row[4] for row in expected} == {"complete", "incomplete", "missing"}
     assert_same_rows(loading.load_reconciliation(spark, medium_dir), expected)
 

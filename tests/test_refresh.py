@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from deedbook.operators import deals, records
-from deedbook.plans import maintenance, merge, refresh
+from deedbook.plans import maintenance, merge, refresh, weekly
 from deedbook.sources import tables
 from deedbook.sources.warehouse import Warehouse
 from tests import awkward
@@ -18,46 +18,47 @@ def stop(*arguments):
 
 def test_a_second_refresh_replaces_the_first_and_can_be_queried_by_name(spark, warehouse):
     raw = raw_frame(spark, [line(price=5, settled="20240201"), line(price=7, signed="20240701")])
-    first = rows_of(refresh.control_totals(refresh.refresh(warehouse, raw, RUN_DATE)))
+    first = rows_of(refresh.control_totals(refresh.refresh(warehouse, RUN_DATE, raw)))
     assert {row[1:] for row in first} == {(1, 1, 5)}
-    assert_same_rows(refresh.control_totals(refresh.refresh(warehouse, raw, RUN_DATE)), first)
+    assert_same_rows(refresh.control_totals(refresh.refresh(warehouse, RUN_DATE, raw)), first)
 
-    later = refresh.refresh(warehouse, raw, date(2024, 7, 1), derived=[tables.ROLLUP_STATS])
+    later = refresh.refresh(warehouse, date(2024, 7, 1), raw, derived=[tables.ROLLUP_STATS])
     assert rows_of(spark.sql("SELECT sales_count, (SELECT count(*) FROM sales_snapshot) FROM rollup_stats")) == [(2, 2)]
     assert not later.has(tables.ROLLUP_SUBURB)
 
 
 def test_a_strict_refresh_names_a_culprit_and_keeps_the_snapshot(spark, warehouse):
-    refresh.refresh(warehouse, raw_frame(spark, [line(), line(signed="")]), RUN_DATE, derived=(), strict=True)
+    refresh.refresh(warehouse, RUN_DATE, raw_frame(spark, [line(), line(signed="")]), derived=(), strict=True)
     spoilt = raw_frame(spark, [line(), line(), line(price="POA")], source_file="s3://b/spoilt.dat")
     with pytest.raises(refresh.MalformedRecordsError, match="1 malformed .* line 3 of s3://b/spoilt.dat.*'POA'"):
-        refresh.refresh(warehouse, spoilt.union(spoilt), RUN_DATE, strict=True)
+        refresh.refresh(warehouse, RUN_DATE, spoilt.union(spoilt), strict=True)
     assert warehouse.read(tables.SALES).count() == 1
 
 
-def test_a_stopped_week_leaves_the_old_tables_and_resumes_without_loading_again(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_stopped_week_keeps_the_old_tables_and_does_not_load_again(spark, warehouse, monkeypatch, incremental):
     landed = landed_frame(spark, {f"f/Download/weekly/202406{day}.zip": zip_of({"a.dat": line()}) for day in (17, 24)})
 
     def raw_rows_and_sales():
         return warehouse.read(tables.RAW_RECORDS).count(), warehouse.read(tables.ROLLUP_STATS).first().sales_count
 
-    refresh.load_and_refresh(warehouse, landed, date(2024, 6, 17))
+    weekly.load_and_refresh(warehouse, landed, date(2024, 6, 17), incremental=incremental)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh.rollups, "recent_sales", stop)
-        refresh.load_and_refresh(warehouse, landed, RUN_DATE)
+        weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
     assert raw_rows_and_sales() == (2, 1)
-    refresh.load_and_refresh(warehouse, landed, RUN_DATE)
+    weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
     assert raw_rows_and_sales() == (2, 2)
-    refresh.load_and_refresh(warehouse, landed, RUN_DATE)
+    weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
     assert raw_rows_and_sales() == (3, 2)
 
 
 def test_merging_equals_a_full_refresh_however_often_it_runs(spark, warehouse, tmp_path):
     rows = sorted(awkward.raw_records(500), key=lambda row: row[4])
     whole, earlier, later = (frame(spark, tables.RAW_RECORDS, part) for part in (rows, rows[:560], rows[560:]))
-    expected = refresh.refresh(Warehouse(spark, tmp_path / "whole"), whole, RUN_DATE)
-    refresh.refresh(warehouse, earlier, RUN_DATE)
-    once, twice = merge.merge_records(warehouse, later), merge.merge_records(warehouse, later)
+    expected = refresh.refresh(Warehouse(spark, tmp_path / "whole"), RUN_DATE, whole)
+    refresh.refresh(warehouse, date(2024, 3, 31), earlier)
+    once, twice = (merge.merge_records(warehouse, RUN_DATE, later) for _ in range(2))
     for table in REFRESHED:
         assert_same_rows(twice.read(table), expected.read(table))
     assert merge.rollup_changes(once, twice).isEmpty()
@@ -65,7 +66,7 @@ def test_merging_equals_a_full_refresh_however_often_it_runs(spark, warehouse, t
 
 def test_merging_needs_a_snapshot(spark, warehouse):
     with pytest.raises(ValueError, match="refresh first"):
-        merge.merge_records(warehouse, raw_frame(spark, [line()]))
+        merge.merge_records(warehouse, RUN_DATE, raw_frame(spark, [line()]))
 
 
 def test_deals_do_not_depend_on_how_rows_are_split_into_loads(spark, warehouse):

@@ -1,12 +1,14 @@
 """Each query against its SQL definition, on the sample tables with awkward rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deedbook.operators import joins
 from deedbook.queries.catalogue import all_queries, sql_definitions
 from deedbook.sources import tables
 from tests import awkward
-from tests.support import assert_same_rows, deliver, input_rows, sql_result
+from tests.support import assert_same_rows, deliver, input_rows, rows_of, sql_result
 
 # Between them, these take every path that exists only for hot keys.
 SPLIT_WHEN_HOT = [
@@ -40,22 +42,35 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-def assert_equals_definition(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def answers(spark, awkward_dir, request):
+    """The selected queries, run a few at a time: on small tables, one alone keeps only one core busy."""
+    compared = (item for item in request.session.items if item.function is test_query_equals_its_definition)
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in compared]
+        return {name: pool.submit(answer, spark, awkward_dir, name) for name in names}
+
+
+def answer(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
-    columns, expected = sql_result(data_dir, sql_definitions()[name])
-    assert expected
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+    return result.columns, rows_of(result)
+
+
+def assert_equals_definition(data_dir, name, columns, rows):
+    expected_columns, expected_rows = sql_result(data_dir, sql_definitions()[name])
+    assert expected_rows
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", sql_definitions())
-def test_query_equals_its_definition(spark, awkward_dir, name):
-    assert_equals_definition(spark, awkward_dir, name)
+def test_query_equals_its_definition(awkward_dir, answers, name):
+    assert_equals_definition(awkward_dir, name, *answers[name].result())
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
 def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, tiny_tasks, monkeypatch, name):
     found, search = [], joins._hot_key_counts
     monkeypatch.setattr(joins, "_hot_key_counts", lambda *arguments: found.append(search(*arguments)) or found[-1])
-    assert_equals_definition(spark, awkward_dir, name)
+    assert_equals_definition(awkward_dir, name, *answer(spark, awkward_dir, name))
     assert any(found)
