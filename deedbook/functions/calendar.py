@@ -30,7 +30,7 @@ def due_archives(today: Column, mode: Column) -> Column:
         lambda monday: F.year(monday) == F.year(today),
     )
     history = F.concat(F.transform(years, _yearly), F.transform(mondays, _weekly))
-    return F.when(mode == LAST_WEEK, F.array(_weekly(latest_monday))).when(mode == FULL, history)
+    return F.when(mode.isin(LAST_WEEK), F.array(_weekly(latest_monday))).when(mode.isin(FULL), history)
 
 
 def timestamp(moment: datetime) -> Column:

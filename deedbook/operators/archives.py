@@ -3,7 +3,7 @@
 A ZIP cannot be split, and one yearly archive may hold most of a load. So the work has two steps with a
 shuffle between them: the first opens only the outer archives, and the second opens the ZIPs found
 inside, spread over the whole cluster. Large data files leave the Python worker in blocks of whole
-lines; decoding and line splitting happen in the JVM.
+lines, which the JVM splits into rows.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedbook.functions.text import ARCHIVE_ENDING, DATA_ENDING, has_ending, is_sale_line, lines_of, source_file
+from deedbook.operators.lines import BLOCK_BYTES, cut_at_lines
 
-# Small, because Spark reads stored rows some thousands at a time whatever their size.
-BLOCK_BYTES = 64 << 10
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
@@ -176,19 +175,7 @@ def _checked_blocks(entry: _Entry, archive: zipfile.ZipFile, info: zipfile.ZipIn
     with archive.open(info) as stream:
         while stream.read(size):
             pass
-    return _blocks(entry, io.TextIOWrapper(archive.open(info), "utf-8", errors="replace", newline=""), size)
-
-
-def _blocks(entry: _Entry, text: io.TextIOWrapper, size: int) -> Iterator[_Entry]:
-    """The last line read is always held back: more of it, or the LF after its CR, may follow."""
-    first_line, held = 1, ""
-    with text:
-        while more := text.read(size):
-            *whole, held = (held + more).splitlines(keepends=True)
-            if whole:
-                yield entry._replace(first_line=first_line, content="".join(whole).encode())
-                first_line += len(whole)
-    yield entry._replace(first_line=first_line, content=held.encode())
+    return (entry._replace(first_line=first, content=block) for first, block in cut_at_lines(archive.open(info), size))
 
 
 def _kind(name: str) -> str:

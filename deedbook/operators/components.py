@@ -9,7 +9,7 @@ serves as a map-side combiner for nodes with very many links.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +24,34 @@ from deedbook.sources.scratch import materialize
 def smallest_connected(links: DataFrame) -> DataFrame:
     """From links (node, parent), pair each node with the smallest node connected to it, as its `parent`.
 
-    The smallest node of a component has no row of its own.
+    The smallest node of a component has no row of its own. A component leaves the loop as soon as it is
+    one star, so a few long chains do not keep all the other links in play.
     """
-    links = _small_stars(links.select("node", "parent"))
-    while not _all_stars(links):
-        links = _small_stars(_large_stars(links))
-    return links
+    links, finished = _small_stars(links.select("node", "parent")), []
+    while not (unfinished := _unfinished_parents(links)).isEmpty():
+        finished.append(lookup_join(links, unfinished, ["parent"], "left_anti"))
+        links = _small_stars(_large_stars(links, unfinished))
+    return materialize(reduce(DataFrame.unionByName, finished, links)) if finished else links
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
-    """Move each link from its parent on to that parent's smallest neighbour."""
-    onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return lookup_join(links, onward, ["parent"], "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+def _unfinished_parents(links: DataFrame) -> DataFrame:
+    """The parents whose component is not one star yet, each with its own smallest parent, if it has any.
+
+    They are found around the *joints*: nodes that have a parent and some further link.
+    """
+    joints = (
+        links.selectExpr("stack(2, node, parent, parent, NULL) AS (node, above)")
+        .groupBy("node")
+        .agg(F.min("above").alias("grandparent"), F.count("*").alias("links"))
+        .where("grandparent IS NOT NULL AND links > 1")
+    )
+    around = links.join(joints, "node").selectExpr("stack(2, node, grandparent, parent, NULL) AS (parent, grandparent)")
+    return materialize(around.groupBy("parent").agg(F.min("grandparent").alias("grandparent")))
+
+
+def _large_stars(links: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """Move each unfinished link from its parent on to that parent's smallest neighbour."""
+    return lookup_join(links, unfinished, ["parent"]).selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
@@ -45,12 +61,6 @@ def _small_stars(links: DataFrame) -> DataFrame:
     return materialize(combined.repartition("node").sortWithinPartitions("node").mapInArrow(merge, links.schema))
 
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node has a single parent that has none itself."""
-    roles = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)").groupBy("id")
-    return roles.agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
-
-
 def _merge_batches(batches: Iterable[pa.RecordBatch], batch_links: int) -> Iterator[pa.RecordBatch]:
     """Merge about `batch_links` links at a time.
 

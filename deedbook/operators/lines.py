@@ -1,16 +1,42 @@
-"""From the bytes of data files to numbered sale lines."""
+"""From the bytes of data files to numbered sale lines.
+
+Files travel as *blocks*: runs of whole lines that know the number of their first. A very long file can
+thus be split, stored and shuffled like any number of short ones.
+"""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.messages import outer_archive
 from deedbook.functions.text import DATA_ENDING, has_ending, is_sale_line, lines_of, source_file
 
+# Small, because Spark reads stored rows some thousands at a time whatever their size.
+BLOCK_BYTES = 64 << 10
+
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
+def cut_at_lines(file: BinaryIO, size: int) -> Iterator[tuple[int, bytes]]:
+    """A file's blocks of about `size` characters, each with the number of its first line."""
+    first_line, held = 1, ""
+    with io.TextIOWrapper(file, "utf-8", errors="replace", newline="") as text:
+        while more := text.read(size):
+            # The last line is held back: more of it, or the LF after its CR, may follow.
+            *whole, held = (held + more).splitlines(keepends=True)
+            if whole:
+                yield first_line, "".join(whole).encode()
+                first_line += len(whole)
+    yield first_line, held.encode()
+
+
 def sale_lines(blocks: DataFrame, *carried: str) -> DataFrame:
     """The sale lines in blocks of (source_file, first_line, content), numbered among all lines of their file."""
     lines = blocks.select("source_file", "first_line", *carried, F.posexplode(lines_of("content")))
@@ -19,12 +45,21 @@ def sale_lines(blocks: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def member_lines(members: DataFrame) -> DataFrame:
+def member_lines(members: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The sale lines of every delivery of an extracted data file, with its `arrived_at`."""
-    blocks = members.where(has_ending("member_path", DATA_ENDING)).select(
+
+    def cut_long_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_long = pc.greater(pc.binary_length(batch["content"]), block_bytes)
+            yield batch.filter(pc.invert(is_long))
+            for file in batch.filter(is_long).to_pylist():
+                for first, block in cut_at_lines(io.BytesIO(file["content"]), block_bytes):
+                    yield pa.RecordBatch.from_pylist([file | {"first_line": first, "content": block}], batch.schema)
+
+    files = members.where(has_ending("member_path", DATA_ENDING) & F.col("file_bytes").isNotNull()).select(
         source_file("member_path"), F.lit(1).alias("first_line"), F.col("file_bytes").alias("content"), "arrived_at"
     )
-    return sale_lines(blocks, "arrived_at")
+    return sale_lines(files.mapInArrow(cut_long_files, files.schema).hint("rebalance"), "arrived_at")
 
 
 def failed_members(members: DataFrame) -> DataFrame:

@@ -114,6 +114,8 @@ def test_any_bytes_in_any_block_size_split_like_whole_text(spark, files, block_b
     expected = [row for name in named for row in brute_force.sale_lines(f"s3://b/a.zip/{name}", named[name])]
     entries = unpacked(spark, {"a.zip": zip_of(named, zipfile.ZIP_DEFLATED)}, block_bytes=block_bytes)
     assert loaded_lines(entries) == sorted(expected)
+    members = frame(spark, tables.MEMBER_FILES, [(f"a.zip/{name}", "b", LOADED_AT, named[name]) for name in named])
+    assert_same_rows(lines.member_lines(members, block_bytes), [(*row, LOADED_AT) for row in expected])
 
 
 def test_sample_archives_equal_a_plain_walk(spark, medium_dir):

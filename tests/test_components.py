@@ -38,6 +38,6 @@ def test_components_equal_a_flood_fill(spark, links):
 def test_chains_spread_over_many_tasks_close_in_few_passes(spark, tiny_tasks, monkeypatch):
     passes = []
     large_stars = components._large_stars
-    monkeypatch.setattr(components, "_large_stars", lambda links: passes.append(1) or large_stars(links))
+    monkeypatch.setattr(components, "_large_stars", lambda *tables: passes.append(1) or large_stars(*tables))
     assert connect(spark, tangle()) == sorted(flood_fill(tangle()).items())
     assert 1 < len(passes) <= 8
