@@ -104,7 +104,8 @@ def _trend_of(start: int, slope: int) -> Column:
 
 def _fit_trend(priced: DataFrame) -> dict[str, int]:
     """A straight line through the yearly means; flat if there is at most one year."""
-    yearly = priced.groupBy("contract_year").agg(F.count("*"), F.expr("sum(residual) / count(*)")).collect()
+    exact_mean = F.expr("double(avg(cast(residual AS decimal(18,0))))")
+    yearly = priced.groupBy("contract_year").agg(F.count("*"), exact_mean).collect()
     if len(yearly) < 2:
         return {"start": round(yearly[0][2]) if yearly else 0, "slope": 0}
     years, counts, means = np.array(sorted(yearly)).T

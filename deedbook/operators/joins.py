@@ -16,8 +16,10 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key outside this many hottest ones holds less than a ten-thousandth of the table.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 65_536
+
 _BYTES_PER_LINE = 200
-_MAX_BROADCAST_ROWS = 1_000_000
+_MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_BROADCAST_HASH = 64
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -61,8 +63,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow rows, then mark them for a broadcast if they are few and for a shuffle join if not."""
-    return rows.hint("broadcast" if rows.count() <= _MAX_BROADCAST_ROWS else "merge")
+    """Measure `rows`, as JSON text, and mark them for a broadcast if they are small and a shuffle join if not."""
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return rows.hint("broadcast" if size <= _MAX_BROADCAST_BYTES else "merge")
 
 
 def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +75,7 @@ def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     when the batch has too many keys to broadcast their hashes.
     """
     wanted = batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
-    if wanted.count() > _MAX_BROADCAST_ROWS:
+    if wanted.count() * _BYTES_PER_BROADCAST_HASH > _MAX_BROADCAST_BYTES:
         return table
     return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 

@@ -1,6 +1,6 @@
 """Bringing stored tables up to date from newly loaded rows, without a full refresh.
 
-Stored tables are scanned but not shuffled: they are first narrowed to what the new rows can affect.
+Stored sales are narrowed to what the new rows can affect while they are scanned, before any shuffle.
 Merging the same rows again changes nothing.
 """
 

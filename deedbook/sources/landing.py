@@ -29,7 +29,7 @@ def read_landing_folder(spark: SparkSession, folder: str, bucket_name: str) -> D
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, bucket_name: str, files_per_batch: int) -> DataFrame:
-    """The ZIP files under `folder` as they arrive. A file rewritten at a known path is not read again."""
+    """The ZIP files under `folder` as they arrive. Empty files, and those rewritten in place, are not seen."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.options(**_OPTIONS, **ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch).load(folder)
     return _as_archives(files, folder, bucket_name)

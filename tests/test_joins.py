@@ -36,9 +36,9 @@ def test_only_inputs_of_known_small_size_skip_the_search_for_hot_keys(spark, ske
     assert not joins.is_small(spark.createDataFrame([(1,)], "id int"))
 
 
-def test_a_broadcast_needs_a_small_count(skewed, lookup, monkeypatch):
+def test_a_broadcast_needs_a_small_size(skewed, lookup, monkeypatch):
     assert "BroadcastHashJoin" in physical_plan(skewed.join(joins.broadcast_if_small(lookup), "key"))
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 10)
     assert "Broadcast" not in physical_plan(skewed.join(joins.broadcast_if_small(lookup), "key"))
 
 
@@ -46,5 +46,5 @@ def test_prefilter_keeps_null_keys_and_gives_way_to_large_batches(spark, skewed,
     batch = spark.sql("VALUES (2L), (NULL) AS batch(key)")
     assert joins.prefilter(skewed, batch, ["key"]).count() == 1001
     assert joins.without(skewed, batch, ["key"]).count() == 1999
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 1)
     assert joins.prefilter(skewed, batch, ["key"]) is skewed
