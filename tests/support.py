@@ -92,10 +92,11 @@ def landed_frame(spark, archives: dict[str, bytes]):
 
 
 def deliver(data_dir, table, rows) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table. It appears whole, as a running stream needs it to."""
     folder = Path(tables.input_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def input_rows(data_dir, table) -> list[tuple]:
