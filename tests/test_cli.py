@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from deedbook.cli import main
@@ -26,6 +28,22 @@ def test_from_publisher_to_dashboard(spark, warehouse, tmp_path, capsys):
     assert "POA" in run("sql", "SELECT bad_value FROM rejected_records")
     assert "line 2 of s3://landing/east/Download/weekly" in run("refresh", "--strict", status=1)
 
+    earlier, later = (Path(run("export", "--years", year).strip()) for year in ("2024", "1995"))
+    assert (later / "contract_year=1995").is_dir()
+    unused = run("unused", "--editions-kept", "1").splitlines()
+    assert str(earlier) in unused
+    assert str(later) not in unused
+
+
+def test_a_landing_folder_can_be_loaded_or_watched(spark, warehouse, tmp_path, capsys):
+    archive = tmp_path / "landing/east/Download/weekly/20240624.zip"
+    archive.parent.mkdir(parents=True)
+    archive.write_bytes(zip_of({"a.dat": line()}))
+    places = [warehouse.location, "--landing", str(tmp_path / "landing")]
+    assert main(["load", *places, "--run-date", "2024-06-30"]) == main(["watch", *places]) == 0
+    main(["sql", warehouse.location, "SELECT count(*) || ' of ' || count(DISTINCT source_file) FROM raw_records"])
+    assert "|2 of 1" in capsys.readouterr().out
+
 
 def test_a_query_can_write_its_result(spark, small_dir, tmp_path):
     assert main(["query", "load_health", small_dir, "--output", str(tmp_path / "result")]) == 0
