@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -16,8 +17,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key outside this many hottest ones holds less than a ten-thousandth of the table.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 65_536
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
-_BYTES_PER_LINE = 200
 _MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_BROADCAST_HASH = 64
 
@@ -27,39 +28,35 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are so small that one task could take them all. Runs no job.
-
-    That is usual for a weekly load or a micro-batch, where looking for hot keys costs more than any skew.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
-    return size <= hot_key_rows(rows) * _BYTES_PER_LINE
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the hot keys of a stored table, or None if it has none. Scans the key columns once."""
-    counts = _hot_key_counts(rows, keys)
+    counts = _hottest(_key_sizes(rows, keys))
     return F.expr(_is_among(keys, counts)) if counts else None
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted: str | None = None
+) -> DataFrame:
     """Join a stored table to one with a single row per key; `how` is inner, left, semi or anti.
 
     A hot key gets salts in proportion to its rows, and its one lookup row is repeated for each. The salt
     comes from the row's content, so that a retried task sends each row to the same place; rows should
-    therefore differ in some column.
+    therefore differ in some column. If `lookup` has the number of rows per key, naming that column as
+    `counted` saves counting them again.
     """
     limit, keys_by_salts = hot_key_rows(rows), defaultdict(list)
-    for key_hash, count in _hot_key_counts(rows, keys).items():
+    sizes = lookup.select(F.xxhash64(*keys), F.col(counted).alias("count")) if counted else _key_sizes(rows, keys)
+    for key_hash, count in _hottest(sizes).items():
         keys_by_salts[4 ** math.ceil(math.log(count / limit, 4) + 1)].append(key_hash)
     if not keys_by_salts:
         return rows.join(lookup, list(keys), how)
     tiers = " ".join(f"WHEN {_is_among(keys, hashes)} THEN {salts}" for salts, hashes in keys_by_salts.items())
     salts = F.expr(f"least(CASE {tiers} ELSE 1 END, {_MAX_SALTS})")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = "_salt".ljust(max(map(len, rows.columns + lookup.columns)) + 1, "_")
+    content = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    salted = rows.withColumn(salt, F.pmod(F.hash(*content), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -69,15 +66,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def prefilter(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shed, while scanning a large table, rows whose key is not in a stored batch. Null keys match.
+    """Shed the rows of a large table whose key is not in a stored batch. Null keys match.
 
-    A key keeps all its rows or none. This only saves work: a few other keys may stay, and all of them do
-    when the batch has too many keys to broadcast their hashes.
+    A key keeps all its rows or none. Keys are compared by hash, so a few others may stay. The hashes are
+    broadcast if there are few enough, and joined by a shuffle if not.
     """
     wanted = batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
-    if wanted.count() * _BYTES_PER_BROADCAST_HASH > _MAX_BROADCAST_BYTES:
-        return table
-    return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    fits = wanted.count() * _BYTES_PER_BROADCAST_HASH <= _MAX_BROADCAST_BYTES
+    return table.join(F.broadcast(wanted) if fits else wanted, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,12 +82,14 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(unwanted, F.struct(*keys) == F.col("_other_key"), "left_anti")
 
 
-def _hot_key_counts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys)).count()
+
+
+def _hottest(sizes: DataFrame) -> dict[int, int]:
     """Rows per hot key, by the key's hash. A key that shares a hot one's hash is handled like it, which is harmless."""
-    if is_small(rows):
-        return {}
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {hot_key_rows(rows)}")
-    return dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
+    hot = sizes.where(f"count > {hot_key_rows(sizes)}")
+    return dict(hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect())
 
 
 def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:

@@ -30,10 +30,15 @@ def test_a_table_without_hot_keys_is_left_alone(lookup, tiny_tasks):
     assert joins.find_hot_keys(lookup, ["key"]) is None
 
 
-def test_only_inputs_of_known_small_size_skip_the_search_for_hot_keys(spark, skewed):
-    assert joins.is_small(skewed)
-    assert not joins.is_small(skewed.join(spark.range(10**13), "id"))
-    assert not joins.is_small(spark.createDataFrame([(1,)], "id int"))
+def test_hot_keys_are_found_however_few_bytes_the_table_has(spark, tiny_tasks):
+    assert joins.find_hot_keys(spark.range(20).selectExpr("0 AS key"), ["key"]) is not None
+
+
+def test_counts_in_the_lookup_steer_the_salting(skewed, tiny_tasks):
+    rows = skewed.selectExpr("*", "map(id, id) AS `a.map`", "id AS _salt")
+    joined = joins.lookup_join(rows, skewed.groupBy("key").count(), ["key"], counted="count")
+    assert joined.columns == ["key", "id", "a.map", "_salt", "count"]
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1000
 
 
 def test_a_broadcast_needs_a_small_size(skewed, lookup, monkeypatch):
@@ -42,9 +47,10 @@ def test_a_broadcast_needs_a_small_size(skewed, lookup, monkeypatch):
     assert "Broadcast" not in physical_plan(skewed.join(joins.broadcast_if_small(lookup), "key"))
 
 
-def test_prefilter_keeps_null_keys_and_gives_way_to_large_batches(spark, skewed, monkeypatch):
+def test_prefilter_keeps_null_keys_and_filters_alike_for_large_batches(spark, skewed, monkeypatch, tiny_tasks):
     batch = spark.sql("VALUES (2L), (NULL) AS batch(key)")
     assert joins.prefilter(skewed, batch, ["key"]).count() == 1001
     assert joins.without(skewed, batch, ["key"]).count() == 1999
     monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 1)
-    assert joins.prefilter(skewed, batch, ["key"]) is skewed
+    assert joins.prefilter(skewed, batch, ["key"]).count() == 1001
+    assert "Broadcast" not in physical_plan(joins.prefilter(skewed, batch, ["key"]))
