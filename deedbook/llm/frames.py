@@ -25,6 +25,7 @@ ROW_KEY = "struct<doc_id: long, text_hash: long>"
 # Python works on this much input at a time, whatever batch size the session has.
 CHUNK_BYTES = 2 << 20
 
+_PARTITIONS_PER_SMALL_FILE = 16
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, Any]
@@ -112,6 +113,20 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a table that is far smaller than the texts which shuffles are sized for, lest it end up in tiny files.
+
+    Rows are dealt out in sorted order, so a retried task must give the very same rows: sort any collected list.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SMALL_FILE
+    return rows.repartition(max(files, spark.sparkContext.defaultParallelism))
+
+
+def store_small(rows: DataFrame) -> DataFrame:
+    return store(in_few_files(rows))
+
+
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step from DataFrame to DataFrame store its result and remove the tables that it stored on the way."""
 

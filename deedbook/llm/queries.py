@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm import decontamination, host_quality, near_duplicates, sharding, substring_dedup, suffix_dedup
+from deedbook.llm import (
+    decontamination,
+    host_quality,
+    language_model,
+    near_duplicates,
+    pieces,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from deedbook.llm.frames import text_bytes
 
 
@@ -13,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_piece_model() -> str:
+    """The public 32,000-piece model, in the folder that the environment variable TOKENIZER_DIR names."""
+    return str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model")
+
+
 def hash_tree_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have after one more is added.
 
@@ -69,3 +87,34 @@ def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated runs of 35 words go, and a digest of what is left."""
     cut = substring_dedup.remove_repeated_words(read_table(spark, data_dir, "documents"), min_words=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a hidden Markov model of six sevenths of the documents."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
+    model = language_model.train_language_model(docs.where("NOT held_out"))
+    return language_model.score_texts(docs, model).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each text is toxic and its toxic passages, learnt from the labels of four fifths of the ids."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every text, and whether they decode to it."""
+    transducer = pieces.load_transducer(model_path or default_piece_model())
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), transducer)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -25,6 +25,14 @@ def prose(seed, words, vocabulary=5000) -> str:
     return " ".join(f"{draw.choice('wWé')}{draw.randrange(vocabulary)}" for _ in range(words))
 
 
+def insulting(seed) -> str:
+    """Ordinary prose with a few made-up insults."""
+    draw, words = random.Random(seed), prose(seed, 80, vocabulary=300).split()
+    for insult in draw.sample(["grumf", "blarg", "snerk", "vorp", "zonk"], 3):
+        words.insert(draw.randrange(len(words)), insult)
+    return " ".join(words)
+
+
 def edited(text, seed, edits) -> str:
     draw, words = random.Random(seed), text.split(" ")
     for _ in range(edits):
