@@ -1,9 +1,10 @@
 """Finding toxic passages as the maximum-scoring segments of a text.
 
-Each word scores its log-odds of appearing in a toxic document rather than a clean one, less a small toll. One scan
-finds all maximal segments (Ruzzo and Tompa, 1999). In clean text the best segment follows an extreme-value law
-(Karlin and Altschul, 1990), which is fitted to the clean examples and tells how many segments as good a clean text
-of the same length would have. The significant passages add up to the evidence, which a logistic curve calibrates.
+A word scores the log-odds of appearing in a toxic document rather than a clean one, averaged over itself and its stem,
+less a small toll. One scan finds all maximal segments (Ruzzo and Tompa, 1999). In clean text the best segment follows
+an extreme-value law (Karlin and Altschul, 1990), which is fitted to the clean examples and tells how many segments as
+good a clean text of the same length would have. The significant passages add up to the evidence, which a logistic
+curve calibrates.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,7 @@ _FAMILIES = ("family_0", "family_1", "family_2")
 _FAMILY_SHINGLE_WORDS = 5
 _MIN_DOCUMENTS = 2
 _MAX_WORD_BYTES = 64
+_STEM_BYTES = 5
 
 
 class ExtremeValueLaw(NamedTuple):
@@ -59,7 +62,7 @@ class ExtremeValueLaw(NamedTuple):
 class ToxicityModel(NamedTuple):
     vocabulary: pa.Array
     word_scores: np.ndarray
-    """One for each word of the vocabulary, and a last one for all others."""
+    """One for each word or stem of the vocabulary, and a last one for all others."""
     law: ExtremeValueLaw
     max_e_value: float
     calibration: tuple[float, float] = (0.0, 0.0)
@@ -78,8 +81,8 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_vocabulary: int = 1 << 18,
-    prior_strength: float = 8.0,
-    toll: float = 0.25,
+    prior_strength: float = 30.0,
+    toll: float = 0.5,
     max_e_value: float = 0.01,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that `labels` (doc_id, toxic) covers, drawn by a hash of the id.
@@ -146,10 +149,12 @@ def maximal_segments(scores: Sequence[int]) -> list[tuple[int, int, int]]:
 
 
 def fit_extreme_value_law(best: np.ndarray, words: np.ndarray) -> ExtremeValueLaw:
-    """The likeliest law for the best segments of clean texts. Zero means that a text has no positive segment."""
+    """The likeliest law for the best segments of clean texts. Zero means that a text has no positive segment.
+
+    One imagined segment of one nat keeps the law defined where clean texts have hardly any.
+    """
+    best, words = np.append(best, 1.0), np.append(words, 1)
     observed = np.count_nonzero(best)
-    if not observed:
-        return ExtremeValueLaw(1.0, 1.0)
     decays = np.geomspace(0.05, 50, 400) / best[best > 0].mean()
     densities = np.array([observed / (words * np.exp(-decay * best)).sum() for decay in decays])
     likeliest = np.argmax(observed * np.log(decays * densities) - decays * best.sum())
@@ -174,6 +179,18 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, NON_ALPHANUMERIC, fold_case=True)
 
 
+def _terms(words: Words) -> pa.Array:
+    """The distinct words, followed by the stem of each: its first bytes after a hyphen, which no word has."""
+    stems = pc.binary_replace_slice(pc.binary_slice(words.vocabulary, 0, _STEM_BYTES), 0, 0, "-")
+    return pa.concat_arrays([words.vocabulary, stems])
+
+
+def _places(words: Words, model: ToxicityModel) -> np.ndarray:
+    """Where the model has each word, and in a second row its stem."""
+    places = pc.index_in(_terms(words), model.vocabulary.cast(pa.large_binary())).fill_null(len(model.vocabulary))
+    return places.to_numpy().reshape(2, -1).take(words.ids, axis=1)
+
+
 def _families(texts: pa.Array) -> Columns:
     words = _words(texts)
     starts, hashes = words.window_hashes(_FAMILY_SHINGLE_WORDS)
@@ -185,13 +202,14 @@ def _families(texts: pa.Array) -> Columns:
 
 
 def _count_words(examples: pa.RecordBatch) -> Columns:
-    """In how many documents each word occurs, and in how many toxic ones."""
+    """In how many documents each word or stem occurs, and in how many toxic ones."""
     words = _words(examples["text"])
-    size = len(words.vocabulary)
-    pairs = np.sort(words.owners * size + words.ids)
+    terms = _terms(words).dictionary_encode()
+    size = len(terms.dictionary)
+    pairs = np.sort(words.owners * size + terms.indices.to_numpy().reshape(2, -1).take(words.ids, axis=1), axis=None)
     owners, ids = np.divmod(pairs[run_offsets(pairs)[:-1]], max(size, 1))
     toxic = np.bincount(ids[examples["toxic"].to_numpy()[owners] == 1], minlength=size)
-    return {"word": words.vocabulary, "count": np.bincount(ids, minlength=size), "toxic": toxic}
+    return {"word": terms.dictionary, "count": np.bincount(ids, minlength=size), "toxic": toxic}
 
 
 def _word_scores(share: float, strength: float, toll: float, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
@@ -233,13 +251,14 @@ def _scan(model: ToxicityModel, scores: np.ndarray, offsets: np.ndarray) -> tupl
 
 def _score_examples(shipped: Broadcast, examples: pa.RecordBatch) -> Columns:
     (model, left_out), words, toxic = shipped.value, _words(examples["text"]), examples["toxic"].to_numpy()
-    best, evidence, _ = _scan(model, left_out[toxic[words.owners], words.places_in(model.vocabulary)], words.offsets)
+    scores = left_out[toxic[words.owners], _places(words, model)].sum(axis=0) // 2
+    best, evidence, _ = _scan(model, scores, words.offsets)
     return {"toxic": toxic, "words": words.counts, "best": best, "evidence": evidence}
 
 
 def _score_texts(shipped: Broadcast, texts: pa.Array) -> Columns:
     model, words = shipped.value, _words(texts)
-    _, evidence, found = _scan(model, model.word_scores[words.places_in(model.vocabulary)], words.offsets)
+    _, evidence, found = _scan(model, model.word_scores[_places(words, model)].sum(axis=0) // 2, words.offsets)
     starts, ends = words.starts[found.starts], words.ends[found.ends - 1]
     passages = structs(start=starts, end=ends, log_odds=found.nats, e_value=np.exp(-found.surprises))
     intercept, slope = model.calibration

@@ -1,6 +1,5 @@
 """The "insults" here are made-up words."""
 
-import random
 import zlib
 
 import numpy as np
@@ -65,14 +64,15 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     text = f"{filler[0]} Grumf, blarg snerk! {filler[1]} vorp grumf zonk {filler[2]}"
     docs = frame(spark, [(1, text), (2, " ".join(filler)), (3, ""), (4, None)])
     toxic, clean, empty, null = score_toxicity(docs, model).orderBy("doc_id").collect()
-    assert [text.encode()[each.start : each.end] for each in toxic.passages] == [b"Grumf, blarg snerk", b"vorp grumf zonk"]
+    passages = [text.encode()[each.start : each.end] for each in toxic.passages]
+    assert passages == [b"Grumf, blarg snerk", b"vorp grumf zonk"]
     assert (toxic.predicted, clean.predicted, empty.passages) == (1, 0, [])
     assert empty.score == null.score <= clean.score
 
 
 def test_copies_of_a_toxic_document_do_not_taint_its_ordinary_words(spark):
     harmless = " ".join(f"garden{number}" for number in range(100))
-    copies = [(1000 + seed, edited(f"{harmless} grumf blarg", seed, random.Random(seed).randrange(2))) for seed in range(400)]
+    copies = [(1000 + seed, edited(f"{harmless} grumf blarg", seed, seed % 2)) for seed in range(400)]
     labels = frame(spark, LABELS + [(doc_id, 1) for doc_id, _ in copies], "labels")
     tainted = fit_toxicity(frame(spark, [*enumerate(TEXTS), *copies]), labels)
     assert score_toxicity(frame(spark, [(1, f"garden1 {TEXTS[1]} garden7 garden9")]), tainted).first().predicted == 0
