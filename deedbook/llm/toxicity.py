@@ -49,14 +49,14 @@ _STEM_BYTES = 5
 
 
 class ExtremeValueLaw(NamedTuple):
-    """A clean text of n words is expected to have `density` * n * exp(-`decay` * s) segments that score s or more."""
+    """A clean text of n words is expected to have n * exp(`log_density` - `decay` * s) segments of s or more."""
 
     decay: float
-    density: float
+    log_density: float
 
     def surprise(self, nats: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Minus the logarithm of that expectation."""
-        return self.decay * nats - np.log(self.density * np.maximum(words, 1))
+        return self.decay * nats - self.log_density - np.log(np.maximum(words, 1))
 
 
 class ToxicityModel(NamedTuple):
@@ -104,7 +104,7 @@ def fit_toxicity(
         scores = partial(_word_scores, (toxic + 1) / (total + 2), prior_strength, toll)
         left_out = np.stack([scores(in_toxic, in_clean - 1), scores(in_toxic - 1, in_clean)])
         vocabulary = known["word"].combine_chunks()
-        model = ToxicityModel(vocabulary, scores(in_toxic, in_clean), ExtremeValueLaw(1.0, 1.0), max_e_value)
+        model = ToxicityModel(vocabulary, scores(in_toxic, in_clean), ExtremeValueLaw(1.0, 0.0), max_e_value)
 
         def trial(rows: DataFrame, candidate: ToxicityModel) -> dict[str, np.ndarray]:
             score = partial(_score_examples, ship(docs.sparkSession, (candidate, left_out)))
@@ -149,16 +149,18 @@ def maximal_segments(scores: Sequence[int]) -> list[tuple[int, int, int]]:
 
 
 def fit_extreme_value_law(best: np.ndarray, words: np.ndarray) -> ExtremeValueLaw:
-    """The likeliest law for the best segments of clean texts. Zero means that a text has no positive segment.
+    """The likeliest law for the best segments of clean texts. Of the lower half it only uses that they are low.
 
-    One imagined segment of one nat keeps the law defined where clean texts have hardly any.
+    One imagined segment, a nat above the median, keeps the law defined where the texts hardly differ.
     """
-    best, words = np.append(best, 1.0), np.append(words, 1)
-    observed = np.count_nonzero(best)
-    decays = np.geomspace(0.05, 50, 400) / best[best > 0].mean()
-    densities = np.array([observed / (words * np.exp(-decay * best)).sum() for decay in decays])
-    likeliest = np.argmax(observed * np.log(decays * densities) - decays * best.sum())
-    return ExtremeValueLaw(float(decays[likeliest]), float(densities[likeliest]))
+    best, words = best[words > 0], np.append(words[words > 0], 1)
+    median = float(np.median(best)) if len(best) else 0.0
+    excess = np.append(np.maximum(best - median, 0), 1.0)
+    observed = np.count_nonzero(excess)
+    decays = np.geomspace(0.05, 50, 400) * observed / excess.sum()
+    densities = np.array([observed / (words * np.exp(-decay * excess)).sum() for decay in decays])
+    at = np.argmax(observed * np.log(decays * densities) - decays * excess.sum())
+    return ExtremeValueLaw(float(decays[at]), float(np.log(densities[at]) + decays[at] * median))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -229,7 +231,7 @@ def _scan(model: ToxicityModel, scores: np.ndarray, offsets: np.ndarray) -> tupl
     heights = before + scores - np.minimum.accumulate(before)
     stretches = run_offsets(owners, heights > 0)
     peaks, holders = np.maximum.reduceat(heights, stretches[:-1]) / _UNITS_PER_NAT, owners[stretches[:-1]]
-    best = np.zeros(len(sizes))
+    best = np.full(len(sizes), -np.inf)
     np.maximum.at(best, holders, peaks)
 
     promising = (peaks > 0) & (model.law.surprise(peaks, sizes[holders]) >= least)
@@ -243,8 +245,8 @@ def _scan(model: ToxicityModel, scores: np.ndarray, offsets: np.ndarray) -> tupl
     surprises = model.law.surprise(nats, sizes[owners[starts]])
     passages = Passages(*(values[surprises >= least] for values in (owners[starts], starts, ends, nats, surprises)))
 
-    # Minus the log of the chance that clean text does as well, which is zero for a text without a positive segment.
-    of_best = np.logaddexp(0, model.law.surprise(best, sizes)) * (best > 0)
+    # A text without a significant passage is ranked by its best segment. Only one without words has no evidence.
+    of_best = np.logaddexp(0, model.law.surprise(best, sizes))
     evidence = np.maximum(of_best, np.bincount(passages.owners, passages.surprises, len(sizes)))
     return best, np.log1p(evidence), passages
 

@@ -39,8 +39,8 @@ def test_one_scan_finds_all_maximal_segments(scores):
 def test_the_extreme_value_law_is_recovered():
     draw = np.random.default_rng(1)
     words = draw.integers(5, 5000, 20_000)
-    best = np.maximum(draw.gumbel(np.log(0.05 * words) / 2.5, 1 / 2.5), 0)
-    assert fit_extreme_value_law(best, words) == pytest.approx((2.5, 0.05), rel=0.1)
+    best = draw.gumbel(np.log(0.05 * words) / 2.5, 1 / 2.5)
+    assert fit_extreme_value_law(best, words) == pytest.approx((2.5, np.log(0.05)), abs=0.1)
 
 
 def test_held_out_documents_are_predicted_without_their_labels(spark, tmp_path):
