@@ -16,15 +16,18 @@ PRICE = "cast(purchase_price AS decimal(18,2))"
 # Neighbouring bands of `value_band` differ by a factor of about 1 + 1 / 1024.
 _BANDS_PER_LOG_UNIT = 1024
 
+# Each level cuts a band into as many again. At this one, a double cannot tell its values apart any further.
+FINEST_BAND_LEVEL = 5
 
-def value_band(column: str) -> Column:
+
+def value_band(column: str, level: int = 1) -> Column:
     """A narrow band of a numeric column that never falls as the value rises.
 
     The scale is logarithmic and fixed: it needs no look at the data, and all numbers of up to 20 digits
-    fit in fewer than 100,000 bands. Adding the band to a group's key therefore splits a group of any
-    size into a bounded number of ordered pieces.
+    fit in fewer than 100,000 bands of the first `level`. Adding the band to a group's key therefore splits
+    a group of any size into a bounded number of ordered pieces.
     """
-    return F.expr(f"floor(signum({column}) * log1p(abs(double({column}))) * {_BANDS_PER_LOG_UNIT})")
+    return F.expr(f"floor(signum({column}) * log1p(abs(double({column}))) * {_BANDS_PER_LOG_UNIT**level})")
 
 
 def square_metres() -> Column:

@@ -3,6 +3,7 @@
 Spark's `percentile` keeps all of a group's distinct values in one task's memory, and a ranking window
 sorts a whole group in one task. Here values are first counted, which combines on the map side. A group
 that still has many distinct values is cut into narrow bands, and only the bands' counts meet in one place.
+A wanted band that is crowded itself is cut again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.numbers import value_band
+from deedbook.functions.numbers import FINEST_BAND_LEVEL, value_band
 from deedbook.operators.joins import find_hot_keys, lookup_join
 from deedbook.sources.scratch import materialize
 
@@ -68,8 +69,13 @@ def exact_percentiles(
     is_hot = find_hot_keys(tallies, keys)
     if is_hot is None:
         return summarise(tallies, sums)
-    thinned = _thinned(tallies.where(is_hot), keys, positions.values(), sums)
-    return summarise(tallies.where(~is_hot), sums).unionByName(summarise(thinned, {name: name for name in sums}))
+    thinned, terms = tallies.where(is_hot), sums
+    for level in range(1, FINEST_BAND_LEVEL + 1):
+        thinned = materialize(_thinned(thinned, keys, positions.values(), terms, level))
+        terms = {name: name for name in sums}
+        if find_hot_keys(thinned, [*keys, "_band"]) is None:
+            break
+    return summarise(tallies.where(~is_hot), sums).unionByName(summarise(thinned, terms))
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -86,17 +92,19 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     return lookup_join(rows, ranks, [*keys, value])
 
 
-def _thinned(tallies: DataFrame, keys: Sequence[str], positions: Iterable[str], sums: Mapping[str, str]) -> DataFrame:
+def _thinned(
+    tallies: DataFrame, keys: Sequence[str], positions: Iterable[str], sums: Mapping[str, str], level: int
+) -> DataFrame:
     """Collapse into one row each band that holds none of the wanted positions. No wanted value moves.
 
     The broadcast has a row per position and hot group. A band that merely shares a wanted one's hash keeps
     more detail than it needs.
     """
-    bands = _positioned(retally(tallies.withColumn("value", value_band("value")), keys), keys)
+    bands = _positioned(retally(tallies.withColumn("value", value_band("value", level)), keys), keys)
     wanted = bands.where(" OR ".join(map(_holds, positions))).select(F.xxhash64(*keys, "value").alias("_wanted"))
     totals = (F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
     return (
-        tallies.withColumn("_band", value_band("value"))
+        tallies.withColumn("_band", value_band("value", level))
         .join(F.broadcast(wanted.distinct()), F.xxhash64(*keys, "_band") == F.col("_wanted"), "left")
         .groupBy(*keys, "_band", F.expr("if(_wanted IS NULL, NULL, value) AS _detail"))
         .agg(F.expr("min(value) AS value"), F.expr("sum(n) AS n"), *totals)
