@@ -55,17 +55,22 @@ def market_transfers(sales: DataFrame) -> DataFrame:
     """Each transfer of a whole dwelling at a price of its own, once.
 
     Token prices, part interests and dealings over several properties are left out, and a dwelling's
-    remaining sales on one date merge at their highest price.
+    remaining sales on one date merge at their highest price. Without a property id, a dwelling is known by
+    its address. A sale that lacks a house number, street or suburb as well stands alone.
     """
     transfer = ["property_id", "unit_number", "contract_date", "contract_year", "contract_quarter", "property_type"]
     is_whole = "coalesce(percent_interest_of_sale NOT BETWEEN 1 AND 99, true) AS is_whole"
-    identified = sales.where("property_id IS NOT NULL")
-    reports = materialize(identified.selectExpr(*transfer, "dealing_number", "purchase_price", is_whole).distinct())
+    stand_in = """CASE WHEN property_id IS NOT NULL THEN NULL
+                       WHEN house_number || street_name || suburb IS NOT NULL THEN full_address
+                       ELSE to_json(struct(source_file, line_number, raw_line)) END AS stand_in"""
+    reports = sales.selectExpr(*transfer, stand_in, "dealing_number", "purchase_price", is_whole)
+    reports = materialize(reports.distinct())
     return (
         lookup_join(reports, multi_property_dealings(reports), ["dealing_number"], "left_anti")
         .where(f"is_whole AND purchase_price >= {MIN_MARKET_PRICE}")
-        .groupBy(*transfer)
+        .groupBy(*transfer, "stand_in")
         .agg(F.max("purchase_price").alias("purchase_price"))
+        .drop("stand_in")
     )
 
 

@@ -98,12 +98,15 @@ def cleaned_price_trends(spark: SparkSession, data_dir: str, run_date: date = RU
 
 
 CLEANED_PRICE_TRENDS_SQL = f"""{WITH_SALES}, alone AS (
-    FROM sales WHERE property_id IS NOT NULL
-    QUALIFY dealing_number IS NULL OR count(DISTINCT property_id) OVER (PARTITION BY dealing_number) = 1
+    SELECT *, coalesce('id ' || property_id,
+                       if(house_number || street_name || suburb IS NULL, NULL, 'at ' || full_address),
+                       'sale ' || row_number() OVER ()) AS dwelling
+    FROM sales
+    QUALIFY dealing_number IS NULL OR count(DISTINCT property_id) OVER (PARTITION BY dealing_number) <= 1
 ), transfers AS (
     FROM alone WHERE price >= 1000 AND ifnull(percent_interest_of_sale, 100) NOT BETWEEN 1 AND 99
     QUALIFY row_number() OVER (
-        PARTITION BY property_id, unit_number, contract_date, property_type ORDER BY purchase_price DESC) = 1
+        PARTITION BY dwelling, unit_number, contract_date, property_type ORDER BY purchase_price DESC) = 1
 )
 SELECT contract_year, contract_quarter, property_type, {PRICE_MEASURES} FROM transfers GROUP BY ALL
 """
