@@ -9,6 +9,7 @@ lines, which the JVM splits into rows.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -136,8 +137,7 @@ def _walk(
         return
     yield holder._replace(content=None)
 
-    # A name such as `a.zip/b.dat` can repeat a path inside `a.zip`, and only one task can notice that.
-    descend = descend or any(f"{ARCHIVE_ENDING}/" in name.lower() for name in archive.namelist())
+    entangled = _entangled(archive.namelist())
     # Backwards, because the copy stored last is the one that counts.
     for info in reversed(archive.infolist()):
         path = f"{holder.entry_path}/{info.filename}"
@@ -150,7 +150,8 @@ def _walk(
         try:
             if kind == "zip":
                 inner = entry._replace(content=archive.read(info))
-                found = _walk(inner, True, block_bytes, seen, (*enclosing, holder.content)) if descend else [inner]
+                here = descend or info.filename in entangled
+                found = _walk(inner, True, block_bytes, seen, (*enclosing, holder.content)) if here else [inner]
             elif kind == "data" and block_bytes:
                 found = _checked_blocks(entry, archive, info, block_bytes)
         except Exception as error:
@@ -158,6 +159,13 @@ def _walk(
         yield from found
 
 
+def _entangled(names: list[str]) -> set[str]:
+    """Names such as `a.zip` and `a.zip/b.dat`, whose paths can coincide. Only a task that opens both can notice."""
+    listed, inside = set(names), re.compile(f"{re.escape(ARCHIVE_ENDING)}(?=/)", re.IGNORECASE)
+    pairs = ((name[: ending.end()], name) for name in names for ending in inside.finditer(name))
+    return {name for pair in pairs if pair[0] in listed for name in pair}
+
+
 def _open_whole(content: bytes, enclosing: tuple[bytes, ...]) -> zipfile.ZipFile:
     if content in enclosing:
         raise zipfile.BadZipFile("The ZIP contains itself")

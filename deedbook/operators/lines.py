@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,20 +45,23 @@ def sale_lines(blocks: DataFrame, *carried: str) -> DataFrame:
 
 
 def member_lines(members: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The sale lines of every delivery of an extracted data file, with its `arrived_at`."""
+    """The sale lines of every delivery of an extracted data file, with its `arrived_at`.
+
+    Only files longer than a block pass through Python and a shuffle.
+    """
 
     def cut_long_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_long = pc.greater(pc.binary_length(batch["content"]), block_bytes)
-            yield batch.filter(pc.invert(is_long))
-            for file in batch.filter(is_long).to_pylist():
+            for file in batch.to_pylist():
                 for first, block in cut_at_lines(io.BytesIO(file["content"]), block_bytes):
                     yield pa.RecordBatch.from_pylist([file | {"first_line": first, "content": block}], batch.schema)
 
     files = members.where(has_ending("member_path", DATA_ENDING) & F.col("file_bytes").isNotNull()).select(
         source_file("member_path"), F.lit(1).alias("first_line"), F.col("file_bytes").alias("content"), "arrived_at"
     )
-    return sale_lines(files.mapInArrow(cut_long_files, files.schema).hint("rebalance"), "arrived_at")
+    is_long = F.octet_length("content") > block_bytes
+    blocks = files.where(is_long).mapInArrow(cut_long_files, files.schema).hint("rebalance")
+    return sale_lines(files.where(~is_long).union(blocks), "arrived_at")
 
 
 def failed_members(members: DataFrame) -> DataFrame:
