@@ -13,7 +13,7 @@ from deedbook.queries import models
 from deedbook.queries.inputs import WITH_SALES, read_sales
 from deedbook.queries.properties import REPEAT_SALE_PAIRS_SQL
 from deedbook.sources import tables
-from tests.support import RUN_DATE, assert_same_rows, line, rows_of, sales_frame, sql_rows
+from tests.support import RUN_DATE, assert_same_rows, deliver, input_rows, line, rows_of, sales_frame, sql_rows
 
 
 def indicators(labels, levels):
@@ -105,6 +105,20 @@ def test_vacant_land_is_ranked_better_than_by_house_number(spark, medium_dir, wa
     assert reported(warehouse) == pytest.approx(areas, abs=0.002)
 
 
+def test_the_labels_of_scored_sales_do_not_move_any_score(spark, small_dir, tmp_path):
+    def flipped(text):
+        fields = text.split(";")
+        if len(fields) > 24 and fields[13].strip() >= "2020" and fields[17]:
+            fields[17] = "R" if fields[17] == "V" else "V"
+        return ";".join(fields)
+
+    raw = [(*row[:2], flipped(row[2]), *row[3:]) for row in input_rows(small_dir, tables.RAW_RECORDS)]
+    deliver(tmp_path, tables.RAW_RECORDS, raw)
+    true, false = (rows_of(models.vacant_land_classifier(spark, str(each))) for each in (small_dir, tmp_path))
+    assert Counter(row[3] for row in true) != Counter(row[3] for row in false)
+    assert_same_rows(*([(*row[:2], row[4]) for row in rows] for rows in (true, false)))
+
+
 def test_segments_are_a_settled_clustering(spark, medium_dir, warehouse):
     rows = rows_of(models.suburb_segments(spark, medium_dir, location=warehouse.location))
     profiles = f"""{WITH_SALES} SELECT suburb, count(*), median(price), avg((property_type = 'Unit')::INTEGER)
