@@ -18,7 +18,7 @@ from deedbook.queries.catalogue import all_queries
 from deedbook.session import build_session
 from deedbook.sources import landing, tables
 from deedbook.sources.publisher import Publisher
-from deedbook.sources.warehouse import Warehouse
+from deedbook.sources.warehouse import MissingTableError, Warehouse
 from deedbook.streaming import ingest
 
 _ROWS_SHOWN = 300
@@ -34,6 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except refresh.MalformedRecordsError as refusal:
         print(f"Refresh refused: {refusal}", file=sys.stderr)
         return 1
+    except MissingTableError as missing:
+        print(missing, file=sys.stderr)
+        return 1
 
 
 def _download(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -76,52 +79,54 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the headline, the busiest suburbs, the quarterly trend and the recent sales."""
     edition, filters = Warehouse(spark, options.warehouse).current(), _filters(options)
-    _show(dashboard.headline_stats(edition.read(tables.ROLLUP_STATS), filters))
-    _show(dashboard.top_suburbs(edition.read(tables.ROLLUP_SUBURB), filters))
-    _show(dashboard.price_trends(edition.read(tables.ROLLUP_QUARTERLY), filters))
-    _show(dashboard.with_display_headings(dashboard.recent_sales_report(edition.read(tables.RECENT_SALES))))
+    recent = dashboard.recent_sales_report(edition.require(tables.RECENT_SALES))
+    panels = {
+        "headline": dashboard.headline_stats(edition.require(tables.ROLLUP_STATS), filters),
+        "suburbs": dashboard.top_suburbs(edition.require(tables.ROLLUP_SUBURB), filters),
+        "trend": dashboard.price_trends(edition.require(tables.ROLLUP_QUARTERLY), filters),
+        "recent_sales": recent if options.output else dashboard.with_display_headings(recent),
+    }
+    for name, rows in panels.items():
+        _show(rows, options.output and f"{options.output}/{name}")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the stored sales as yearly CSV reports and print their folder."""
     warehouse = Warehouse(spark, options.warehouse)
-    print(export.export_reports(warehouse, warehouse.read(tables.SALES), _filters(options)))
+    print(export.export_reports(warehouse, warehouse.current().require(tables.SALES), _filters(options)))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the warehouse's tables."""
-    loading = (tables.RAW_RECORDS, tables.QUARANTINE, tables.DOWNLOAD_LOG, tables.DEAD_LETTERS)
+    loading = (tables.RAW_RECORDS, tables.QUARANTINE, tables.DOWNLOAD_LOG, tables.DEAD_LETTERS, tables.RUN_LOG)
     refreshed = (tables.SALES, tables.REJECTS, tables.WITHHELD, *refresh.DERIVED_TABLES)
     Warehouse(spark, options.warehouse).current().register(*loading, *refreshed)
-    _show(spark.sql(options.statement))
+    _show(spark.sql(options.statement), options.output)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of replaced tables. Nothing is deleted."""
+    """List the folders of replaced tables that earlier runs wrote. Nothing is deleted."""
     for folder in Warehouse(spark, options.warehouse).unused_folders(options.editions_kept):
         print(folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _show(all_queries()[options.name](spark, options.data_dir), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stored, dated, selecting, named, landed, filtered = (shared() for _ in range(6))
+    stored, dated, selecting, named, landed, filtered, saved = (shared() for _ in range(7))
     stored.add_argument("warehouse", help="folder that holds the stored tables")
     today = datetime.now(timezone.utc).date()
     dated.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
     selecting.add_argument("--mode", choices=MODES, default=LAST_WEEK)
     named.add_argument("--bucket", default="landing", help="name recorded in each line's origin; keep it stable")
     landed.add_argument("--landing", help="folder of ZIP files; default: the archives fetched by `download`")
+    saved.add_argument("--output", help="new folder to write the result to, as Parquet, instead of printing it")
     filtered.add_argument("--years", type=int, nargs="+")
     filtered.add_argument("--postcodes", nargs="+")
     filtered.add_argument("--types", nargs="+")
@@ -149,26 +154,29 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--landing", required=True, help="folder of ZIP files")
     watch.add_argument("--every", help="keep running, for example every '5 minutes'; default: stop when caught up")
     watch.add_argument("--files-per-batch", type=int, default=1000)
-    command("dashboard", _dashboard, stored, filtered)
+    command("dashboard", _dashboard, stored, filtered, saved)
     command("export", _export, stored, filtered)
-    command("sql", _sql, stored).add_argument("statement")
+    command("sql", _sql, stored, saved).add_argument("statement")
     command("unused", _unused, stored).add_argument("--editions-kept", type=int, default=2)
-    query = command("query", _query)
+    query = command("query", _query, saved)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with raw_records.parquet and the other input tables")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser
 
 
 def _landed(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.landing:
         return landing.read_landing_folder(warehouse.spark, options.landing, options.bucket)
-    return warehouse.read(tables.LANDED_ARCHIVES)
+    return warehouse.read(tables.STORED_ARCHIVES)
 
 
 def _filters(options: argparse.Namespace) -> Filters:
     return Filters(options.years, options.postcodes, options.types)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows to `output`, or else print the first ones; Spark says so if there are more."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)

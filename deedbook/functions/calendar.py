@@ -33,6 +33,17 @@ def due_archives(today: Column, mode: Column) -> Column:
     return F.when(mode.isin(LAST_WEEK), F.array(_weekly(latest_monday))).when(mode.isin(FULL), history)
 
 
+def period_of(key: Column | str) -> Column:
+    """The period in an archive's name or key, such as `weekly-20240624`, or else `other`."""
+    name = F.regexp_extract(key, r"(yearly/(19|20)\d\d|weekly/(19|20)\d\d[01]\d[0-3]\d)\.zip\z", 1)
+    return F.when(name != "", F.translate(name, "/", "-")).otherwise("other")
+
+
+def utc_clock() -> datetime:
+    """The current time in UTC, without zone. Jobs that follow the clock take it as an argument."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def timestamp(moment: datetime) -> Column:
     """A UTC timestamp without zone, whatever the session's zone. A naive `moment` is taken as UTC."""
     if moment.tzinfo:
@@ -42,7 +53,7 @@ def timestamp(moment: datetime) -> Column:
 
 def utc_now() -> Column:
     """The current time as a constant, so that a retried task stamps its rows like the first attempt."""
-    return timestamp(datetime.now(timezone.utc))
+    return timestamp(utc_clock())
 
 
 def _yearly(year: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +19,6 @@ def has_ending(column: str, ending: str) -> Column:
     return F.col(column).rlike(rf"(?i)\Q{ending}\E\z")
 
 
-def is_one_of(column: str, texts: Sequence[str]) -> Column:
-    """`isin` for thousands of texts, built in one JVM call. As hexadecimal literals, they need no escaping."""
-    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"{column} IN ({literals})") if texts else F.lit(False)
-
-
 def digest(*texts: str | Column) -> Column:
     """32 bytes that identify a sequence of non-null texts: the SHA-256 of each one's length and content."""
     framed = (part for text in texts for part in (F.octet_length(text), text))

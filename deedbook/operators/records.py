@@ -11,16 +11,23 @@ run date every record has exactly one status:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions import layouts
+from deedbook.functions.text import digest
 
 RECORD_KEY = ("source_file", "line_number", "raw_line")
 
 
+def identity() -> Column:
+    """32 bytes that stand for a record."""
+    return digest("source_file", F.col("line_number").cast("string"), "raw_line").alias("identity")
+
+
 def distinct_records(raw: DataFrame, *derived: str) -> DataFrame:
     """One row per record, with `first_loaded_at` and any columns `derived` from its text.
 
@@ -104,6 +111,11 @@ def to_sales(raw: DataFrame, run_date: date) -> DataFrame:
     return accepted(parse(distinct_records(raw), run_date))
 
 
+def select_sales(raw: DataFrame, run_date: date, columns: Sequence[str], wanted: Column | str = "true") -> DataFrame:
+    """Some columns of the `wanted` sales. Replays are removed last, so only those and an identity are shuffled."""
+    return accepted(parse(raw, run_date)).where(wanted).select(identity(), *columns).distinct().drop("identity")
+
+
 def set_aside(raw: DataFrame, run_date: date) -> DataFrame:
     """The records of a raw table that are not sales, ready for `rejected` and `withheld`.
 

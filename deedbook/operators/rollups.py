@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.labels import plain_number
 from deedbook.functions.numbers import PRICE
 from deedbook.operators.percentiles import exact_percentiles, tally
-from deedbook.operators.records import RECORD_KEY
+from deedbook.operators.records import RECORD_KEY, accepted, parse
 
 # Each rollup keeps year, postcode and type in its key, so that every filter applies to it.
 STATS_KEYS = ("contract_year", "post_code", "property_type")
@@ -46,6 +46,18 @@ def contenders(sales: DataFrame, listed: DataFrame, count: int = RECENT_SALES_SH
     return sales.where(f"settlement_date >= DATE '{oldest}'") if shown >= count else sales
 
 
+def last_settled(raw: DataFrame, run_date: date, count: int = RECENT_SALES_SHOWN) -> DataFrame:
+    """The sales of a raw table that can be among the `count` latest settlements. No other line is shuffled.
+
+    The latest `count` distinct pairs of settlement and contract date have at least that many sales.
+    """
+    delivered = accepted(parse(raw.select(*RECORD_KEY), run_date)).where(F.col("settlement_date") <= run_date)
+    dates = ("settlement_date", "contract_date")
+    latest = delivered.select(*dates).distinct().orderBy(*map(F.desc, dates)).limit(count)
+    settled, signed = min(latest.select(*map(F.unix_date, dates)).collect(), default=(0, 0))
+    return delivered.where(F.array(*map(F.unix_date, dates)) >= F.lit([settled, signed])).distinct()
+
+
 def recent_sales(sales: DataFrame, run_date: date, count: int = RECENT_SALES_SHOWN) -> DataFrame:
     """The front page's list: the latest settlements, with the area and its unit as one text."""
     return latest_settlements(sales, run_date, count).select(

@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.calendar import timestamp, utc_now
+from deedbook.functions.calendar import period_of, timestamp, utc_now
 from deedbook.operators import archives, queue, schedule
+from deedbook.plans import dead_letters
 from deedbook.plans.load import quarantine
 from deedbook.plans.steps import upsert
 from deedbook.sources import tables
+from deedbook.sources.folders import Folder
 from deedbook.sources.publisher import Publisher
 from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Warehouse
@@ -32,21 +34,33 @@ def download(warehouse: Warehouse, tasks: DataFrame, publisher: Publisher, bucke
     """
     results = materialize(publisher.fetch_all(tasks).withColumn("size_bytes", F.octet_length("zip_bytes")))
     now = utc_now()
-    arrived = results.where("status = 'ok'").withColumns({"bucket_name": F.lit(bucket_name), "landed_at": now})
+    stamps = {"bucket_name": F.lit(bucket_name), "landed_at": now, "period": period_of("archive_key")}
+    arrived = results.where("status = 'ok'").withColumns(stamps)
     with warehouse.publishing() as draft:
-        if arrived.join(draft.read(tables.LANDED_ARCHIVES), "archive_key", "left_semi").isEmpty():
-            draft.append(tables.LANDED_ARCHIVES, arrived)
+        if arrived.join(draft.read(tables.STORED_ARCHIVES), "archive_key", "left_semi").isEmpty():
+            draft.append(tables.STORED_ARCHIVES, arrived)
         else:
-            upsert(draft, tables.LANDED_ARCHIVES, arrived, ["archive_key"])
+            upsert(draft, tables.STORED_ARCHIVES, arrived, ["archive_key"])
         return draft.append(tables.DOWNLOAD_LOG, results.withColumn("fetched_at", now))
 
 
 def scan(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Store and return one load request per data file. Archives and inner ZIPs that do not open are quarantined."""
+    """Return one load request per data file, and send those not sent before to the warehouse's queue.
+
+    The queue is the plain folder `queue_messages.parquet`, which a stream can follow. A scan that stopped
+    halfway sends the rest when run again. Archives and inner ZIPs that do not open are quarantined.
+    """
+    spark, table = warehouse.spark, tables.QUEUE_MESSAGES
     listed = materialize(archives.unpack(landed, read_data=False))
     with warehouse.publishing() as draft:
         quarantine(draft, archives.damaged(listed))
-        return draft.append(tables.LOAD_REQUESTS, queue.load_requests(listed))
+    path = tables.input_path(warehouse.location, table)
+    sent = spark.read.schema(table.schema).parquet(path) if Folder(spark, path).has(".") else tables.empty(spark, table)
+    last_id = sent.agg(F.max("message_id")).first()[0] or 0
+    stamps = {"message_id": F.monotonically_increasing_id() + last_id + 1, "sent_at": utc_now()}
+    unsent = queue.unrequested(listed, queue.read_requests(sent)).withColumns(stamps)
+    unsent.select(*table.column_names).write.mode("append").parquet(path)
+    return queue.load_requests(listed)
 
 
 def check_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -58,9 +72,8 @@ def check_archives(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 def collect_dead_letters(warehouse: Warehouse, messages: DataFrame, landed: DataFrame, now: datetime) -> DataFrame:
     """Return every message that cannot be served, and keep those not yet `expired` in `dead_letters`."""
     requests = materialize(queue.read_requests(messages))
-    entries = materialize(queue.unpack_requested(requests, landed).withColumn("content", F.expr("binary(NULL)")))
-    failed = materialize(queue.failed_requests(requests, entries))
-    failed = failed.withColumn("expired", F.col("expires_at") <= timestamp(now))
+    entries = queue.unpack_requested(requests, landed, nested_keys=False).withColumn("content", F.expr("binary(NULL)"))
+    failed = materialize(queue.failed_requests(requests, materialize(entries)))
     with warehouse.publishing() as draft:
-        draft.replace(tables.DEAD_LETTERS, failed.where("NOT expired"))
-    return failed
+        dead_letters.hold(draft, failed, now)
+    return failed.withColumn("expired", F.col("expires_at") <= timestamp(now))

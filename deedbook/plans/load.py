@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.calendar import LAST_WEEK, utc_now
 from deedbook.operators import archives, lines, quality, schedule
+from deedbook.operators.joins import prefilter, without
 from deedbook.plans import marks
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize, scratch_scope
@@ -26,17 +27,22 @@ def import_raw(warehouse: Warehouse, raw: DataFrame) -> None:
             _append_raw(draft, raw)
 
 
+def extend_raw(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Append the rows of an existing raw table whose ids the stored one lacks."""
+    with warehouse.publishing() as draft:
+        _append_raw(draft, without(raw, draft.read(tables.RAW_RECORDS), ["raw_id"]))
+
+
 def load_archives(warehouse: Warehouse, landed: DataFrame, run_date: date, mode: str = LAST_WEEK) -> DataFrame:
     """Load the archives that are due in `mode` on `run_date`, and return the appended rows."""
     due = schedule.select_due(landed, run_date, mode)
     with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
-        draft.marks[marks.load_date(mode)] = run_date.toordinal()
         return append_lines(draft, lines.sale_lines(readable_blocks(draft, due)))
 
 
 def load_members(warehouse: Warehouse, members: DataFrame) -> DataFrame:
     """Load files that were extracted elsewhere, and return their sale lines with the time of arrival."""
-    delivered = lines.member_lines(members)
+    delivered = materialize(lines.member_lines(members))
     with warehouse.publishing() as draft:
         quarantine(draft, lines.failed_members(members))
         append_lines(draft, delivered)
@@ -52,6 +58,7 @@ def resume_loads(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 def growth_per_file(before: DataFrame, appended: DataFrame, after: DataFrame) -> DataFrame:
     """For each file that a load added to: its rows before, the rows appended, and its rows afterwards."""
+    before, after = (prefilter(rows, appended, ["source_file"]) for rows in (before, after))
     stages = {"rows_before": before, "rows_appended": appended, "rows_after": after}
     before, appended, after = (rows.selectExpr("source_file", f"'{name}' AS stage") for name, rows in stages.items())
     counts = (F.expr(f"count_if(stage = '{name}') AS {name}") for name in stages)
@@ -79,5 +86,5 @@ def quarantine(draft: Draft, damaged: DataFrame) -> DataFrame:
 def _append_raw(draft: Draft, rows: DataFrame) -> DataFrame:
     stored = draft.append(tables.RAW_RECORDS, rows)
     if (last_id := stored.agg(F.max("raw_id")).first()[0]) is not None:
-        draft.marks[marks.LAST_RAW_ID] = last_id
+        draft.marks[marks.LAST_RAW_ID] = max(last_id, draft.marks.get(marks.LAST_RAW_ID, 0))
     return stored

@@ -10,6 +10,11 @@ SNAPSHOT_DATE = "snapshot date"
 SNAPSHOT_RAW_ID = "snapshot raw id"
 
 
-def load_date(mode: str) -> str:
-    """The run date of the latest load in `mode`."""
-    return f"{mode} load date"
+def stream_date(name: str) -> str:
+    """The latest run date by which a stream has judged its rows."""
+    return f"stream {name} date"
+
+
+def last_id(column: str) -> str:
+    """The highest id given out so far for a column."""
+    return f"last {column}"

@@ -17,7 +17,7 @@ from deedbook.operators.joins import prefilter, without
 from deedbook.operators.records import RECORD_KEY
 from deedbook.plans import marks
 from deedbook.plans.refresh import ROLLUP_KEYS
-from deedbook.plans.steps import partitions_of, side_by_side, upsert
+from deedbook.plans.steps import partitions_of, side_by_side, stored_like, upsert
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize, scratch_scope
 from deedbook.sources.tables import Table
@@ -48,7 +48,7 @@ def merge_records(warehouse: Warehouse, run_date: date, raw: DataFrame | None =
             partial(_update_withheld, draft, records.withheld(parsed, run_date)),
         )
         same_years = draft.read(tables.SALES, partitions_of(tables.SALES, added))
-        stored_rollups = [table for table in ROLLUP_KEYS if draft.has(table)]
+        stored_rollups = [table for table in ROLLUP_KEYS if table.name in draft.folders]
         side_by_side(spark, *(partial(_update_rollup, draft, table, same_years, added) for table in stored_rollups))
         if draft.has(tables.RECENT_SALES):
             contenders = rollups.contenders(draft.read(tables.SALES), draft.read(tables.RECENT_SALES))
@@ -85,7 +85,7 @@ def upsert_deals(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
         reports = deals.deal_reports(sales)
         if draft.has(tables.DEAL_REPORTS):
             news = draft.append(tables.DEAL_REPORTS, _new_or_earlier(materialize(reports), draft))
-            reports = deals.earliest_reports(prefilter(draft.read(tables.DEAL_REPORTS), news, deals.DEAL))
+            reports = deals.earliest_reports(stored_like(draft, tables.DEAL_REPORTS, news, deals.DEAL))
         else:
             reports = draft.append(tables.DEAL_REPORTS, reports)
         upsert(draft, tables.CURRENT_DEALS, deals.current_deals(reports), deals.DEAL)
@@ -105,8 +105,7 @@ def _update_withheld(draft: Draft, withheld: DataFrame) -> None:
 
 
 def _append_unknown(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    known = prefilter(draft.read(table, partitions_of(table, rows)), rows, ["source_file"])
-    return draft.append(table, without(rows, known, RECORD_KEY))
+    return draft.append(table, without(rows, stored_like(draft, table, rows, ["source_file"]), RECORD_KEY))
 
 
 def _update_rollup(draft: Draft, table: Table, sales: DataFrame, added: DataFrame) -> None:
@@ -115,6 +114,6 @@ def _update_rollup(draft: Draft, table: Table, sales: DataFrame, added: DataFram
 
 
 def _new_or_earlier(reports: DataFrame, draft: Draft) -> DataFrame:
-    known = prefilter(draft.read(tables.DEAL_REPORTS), reports, ["source_file"])
+    known = stored_like(draft, tables.DEAL_REPORTS, reports, ["source_file"])
     known_since = known.groupBy(*RECORD_KEY).agg(F.min("first_loaded_at").alias("known_since"))
     return reports.join(known_since, list(RECORD_KEY), "left").where("coalesce(first_loaded_at < known_since, true)")

@@ -13,7 +13,7 @@ from deedbook.operators import records, rollups
 from deedbook.plans import marks
 from deedbook.plans.steps import side_by_side
 from deedbook.sources import tables
-from deedbook.sources.scratch import materialize, scratch_scope
+from deedbook.sources.scratch import scratch_scope
 from deedbook.sources.tables import Table
 from deedbook.sources.warehouse import Draft, Edition, Warehouse
 
@@ -24,6 +24,9 @@ ROLLUP_KEYS = {
 }
 DERIVED_TABLES = (*ROLLUP_KEYS, tables.RECENT_SALES)
 
+# No contract has this year, so its partition can carry the records that are not sales.
+_NO_YEAR = 0
+
 
 class MalformedRecordsError(ValueError):
     """A strict refresh met records that it cannot read, and published nothing."""
@@ -46,33 +49,51 @@ def refresh(
 ) -> Edition:
     """Replace the snapshot, the rejected and withheld records and the `derived` tables, all at once.
 
-    `raw` defaults to the warehouse's own raw table. It is shuffled once, for the snapshot; the derived
-    tables read a few columns of that. Those left out of `derived` are withdrawn rather than left stale.
-    A `strict` refresh raises `MalformedRecordsError` before the costly part. The new tables become
-    queryable by name in SQL.
+    `raw` defaults to the warehouse's own raw table. Derived tables that the warehouse already has are
+    rebuilt whether named or not, so none is left stale. A `strict` refresh raises `MalformedRecordsError`
+    and publishes nothing. The new tables become queryable by name in SQL.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark), warehouse.publishing() as draft:
-        draft.marks[marks.SNAPSHOT_DATE] = run_date.toordinal()
-        draft.marks.pop(marks.SNAPSHOT_RAW_ID, None)
-        if raw is None:
-            raw = draft.read(tables.RAW_RECORDS)
-            draft.marks[marks.SNAPSHOT_RAW_ID] = draft.marks.get(marks.LAST_RAW_ID, 0)
-        set_aside = partial(_set_aside, draft, raw, run_date)
-        snapshot = partial(draft.replace, tables.SALES, records.to_sales(raw, run_date))
-        if strict:
-            set_aside()
-            _refuse_if_any(draft.read(tables.REJECTS))
-            snapshot()
-        else:
-            side_by_side(spark, snapshot, set_aside)
-        sales = draft.read(tables.SALES)
-        draft.withdraw(*DERIVED_TABLES)
-        side_by_side(spark, *(partial(_derive, draft, table, sales, run_date) for table in derived))
-    draft.register(tables.SALES, tables.REJECTS, tables.WITHHELD, *derived)
+    with scratch_scope(warehouse.spark), warehouse.publishing() as draft:
+        rebuilt = rebuild(draft, run_date, raw, derived, strict)
+    draft.register(*rebuilt)
     return draft
 
 
+def rebuild(
+    draft: Draft,
+    run_date: date,
+    raw: DataFrame | None = None,
+    derived: Sequence[Table] = DERIVED_TABLES,
+    strict: bool = False,
+) -> list[Table]:
+    """The work of `refresh` as part of a larger job. Returns the tables that it replaced.
+
+    Raw lines are scanned and parsed once. The few records that are no sale are written along with the
+    snapshot and then taken out of it, and the derived tables read a few columns of the rest.
+    """
+    draft.marks[marks.SNAPSHOT_DATE] = run_date.toordinal()
+    draft.marks.pop(marks.SNAPSHOT_RAW_ID, None)
+    if raw is None:
+        raw = draft.read(tables.RAW_RECORDS)
+        draft.marks[marks.SNAPSHOT_RAW_ID] = draft.marks.get(marks.LAST_RAW_ID, 0)
+    year = F.expr(f"if(status = 'accepted', contract_year, {_NO_YEAR})")
+    parsed = records.parse(records.distinct_records(raw), run_date)
+    draft.replace(tables.SALES, parsed.withColumn("contract_year", year))
+    others = draft.detach(tables.SALES, [_NO_YEAR]).select(*records.RECORD_KEY, "first_loaded_at")
+    others = records.parse(others, run_date)
+    if strict:
+        _refuse_if_any(records.rejected(others))
+    sales = draft.read(tables.SALES)
+    derived = [table for table in DERIVED_TABLES if table in derived or table.name in draft.folders]
+    side_by_side(
+        draft.spark,
+        partial(draft.replace, tables.REJECTS, records.rejected(others)),
+        partial(draft.replace, tables.WITHHELD, records.withheld(others, run_date)),
+        *(partial(_derive, draft, table, sales, run_date) for table in derived),
+    )
+    return [tables.SALES, tables.REJECTS, tables.WITHHELD, *derived]
+
+
 def control_totals(edition: Edition) -> DataFrame:
     """Rows, sales and total price of each stored table. The snapshot and the rollups must agree."""
 
@@ -110,12 +131,6 @@ def growth_between(before: Edition, after: Edition) -> DataFrame:
     )
 
 
-def _set_aside(draft: Draft, raw: DataFrame, run_date: date) -> None:
-    others = materialize(records.set_aside(raw, run_date))
-    draft.replace(tables.REJECTS, records.rejected(others))
-    draft.replace(tables.WITHHELD, records.withheld(others, run_date))
-
-
 def _refuse_if_any(rejects: DataFrame) -> None:
     if count := rejects.count():
         raise MalformedRecordsError(count, rejects.orderBy(*records.RECORD_KEY).first())

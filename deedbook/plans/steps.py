@@ -9,7 +9,7 @@ from contextvars import copy_context
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
-from deedbook.operators.joins import without
+from deedbook.operators.joins import prefilter, without
 from deedbook.sources.scratch import materialize
 from deedbook.sources.tables import Table
 from deedbook.sources.warehouse import Draft, Warehouse
@@ -36,6 +36,11 @@ def upsert(draft: Draft, table: Table, rows: DataFrame, keys: Sequence[str], ret
     draft.replace(table, without(draft.read(table, partitions), outgoing, keys).unionByName(rows), partitions)
 
 
+def stored_like(draft: Draft, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `table` that may share a key with a stored batch. Only the batch's partitions are read."""
+    return prefilter(draft.read(table, partitions_of(table, batch)), batch, keys)
+
+
 def partitions_of(table: Table, rows: DataFrame) -> list[object] | None:
     """The few partitions of `table` that rows belong to, or None if it is not partitioned."""
     if not table.partition_by:

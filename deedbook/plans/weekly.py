@@ -20,13 +20,10 @@ def load_and_refresh(
     """Load the archives that are due, then bring the snapshot and its derived tables up to `run_date`.
 
     Everything is rebuilt from the whole raw table unless `incremental`, which publishes the same tables
-    but parses and shuffles only the new rows. If an earlier run stopped between the two steps, its load
-    is not repeated.
+    but parses and shuffles only the new rows. The load is never skipped: more archives may have landed since
+    an earlier one, and lines loaded twice count once.
     """
-    known = warehouse.current().marks
-    has_unused_rows = known.get(marks.LAST_RAW_ID, 0) > known.get(marks.SNAPSHOT_RAW_ID, 0)
-    if not (has_unused_rows and known.get(marks.load_date(mode)) == run_date.toordinal()):
-        load_archives(warehouse, landed, run_date, mode)
-    if incremental and marks.SNAPSHOT_RAW_ID in known:
+    load_archives(warehouse, landed, run_date, mode)
+    if incremental and marks.SNAPSHOT_RAW_ID in warehouse.current().marks:
         return merge_records(warehouse, run_date)
     return refresh(warehouse, run_date)

@@ -1,7 +1,7 @@
 """The dashboard's pages, for one choice of filters or for a whole table of them.
 
-Each query builds the table that its page reads and answers from that. To serve pages from tables that
-are already stored, pass them to `deedbook.operators.dashboard` directly.
+Given the `location` of a refreshed warehouse, a panel is served from its stored rollup and reads no raw row.
+Otherwise it builds the part of that rollup which its filters select.
 """
 
 from __future__ import annotations
@@ -12,12 +12,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.filters import Filters
-from deedbook.operators import dashboard, rollups, selections, sketches
+from deedbook.operators import dashboard, selections, sketches
+from deedbook.plans import load, refresh, serving
 from deedbook.plans.steps import publish
 from deedbook.queries import snapshot
-from deedbook.queries.inputs import RUN_DATE, WITH_SALES, open_warehouse, read_sales, read_selections
+from deedbook.queries.inputs import (
+    RUN_DATE,
+    WITH_SALES,
+    loaded_by,
+    open_warehouse,
+    read_raw,
+    read_rollup,
+    read_sales,
+    read_selections,
+)
 from deedbook.sources import tables
 from deedbook.sources.scratch import materialize
+from deedbook.sources.tables import Table
+from deedbook.sources.warehouse import Warehouse
 
 
 def headline_stats(
@@ -27,11 +39,11 @@ def headline_stats(
     post_codes: Sequence[str] | None = None,
     property_types: Sequence[str] | None = None,
     run_date: date = RUN_DATE,
+    location: str | None = None,
 ) -> DataFrame:
     """Total sales, average and median price, with their display labels."""
     filters = Filters(years, post_codes, property_types)
-    sales = read_sales(spark, data_dir, run_date).where(filters.matches())
-    return dashboard.headline_stats(rollups.rollup(sales, rollups.STATS_KEYS), filters)
+    return dashboard.headline_stats(_rollup(spark, data_dir, run_date, location, tables.ROLLUP_STATS, filters), filters)
 
 
 _CELL = "count(*) AS n, sum(purchase_price) AS total, median(price) AS middle"
@@ -57,11 +69,12 @@ def top_suburbs(
     post_codes: Sequence[str] | None = None,
     property_types: Sequence[str] | None = None,
     run_date: date = RUN_DATE,
+    location: str | None = None,
 ) -> DataFrame:
     """The ten busiest suburbs, with volume and median price per property type."""
     filters = Filters(years, post_codes, property_types)
-    sales = read_sales(spark, data_dir, run_date).where(filters.matches())
-    return dashboard.top_suburbs(materialize(rollups.rollup(sales, rollups.SUBURB_KEYS)), filters)
+    by_suburb = _rollup(spark, data_dir, run_date, location, tables.ROLLUP_SUBURB, filters)
+    return dashboard.top_suburbs(by_suburb if location else materialize(by_suburb), filters)
 
 
 # Defines `busiest` from `matched`, which holds sales with a selection_id.
@@ -92,11 +105,12 @@ def price_trends(
     post_codes: Sequence[str] | None = None,
     property_types: Sequence[str] | None = None,
     run_date: date = RUN_DATE,
+    location: str | None = None,
 ) -> DataFrame:
     """Quarterly volume and median price per property type."""
     filters = Filters(years, post_codes, property_types)
-    sales = read_sales(spark, data_dir, run_date).where(filters.matches())
-    return dashboard.price_trends(rollups.rollup(sales, rollups.QUARTERLY_KEYS), filters)
+    quarterly = _rollup(spark, data_dir, run_date, location, tables.ROLLUP_QUARTERLY, filters)
+    return dashboard.price_trends(quarterly, filters)
 
 
 PRICE_TRENDS_SQL = f"""{WITH_SALES}, cells AS (
@@ -109,6 +123,27 @@ FROM cells GROUP BY contract_year, contract_quarter, property_type
 """
 
 
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_date: date = date(2024, 3, 31),
+    run_date: date = RUN_DATE,
+    location: str | None = None,
+) -> DataFrame:
+    """Two visits to the overview page: after later rows were loaded, and again after the refresh that shows them."""
+    warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
+
+    def visit(number: int) -> DataFrame:
+        return materialize(serving.overview_page(warehouse).selectExpr(f"{number} AS visit", "*"))
+
+    load.extend_raw(warehouse, raw.where(loaded_by(earlier_date)))
+    refresh.refresh(warehouse, earlier_date, warehouse.read(tables.RAW_RECORDS).where(loaded_by(earlier_date)))
+    load.extend_raw(warehouse, raw.where(~loaded_by(earlier_date)))
+    first = visit(1)
+    refresh.refresh(warehouse, run_date)
+    return first.union(visit(2))
+
+
 def recent_sales_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The front page's table. `dashboard.with_display_headings` gives it the page's own headings."""
     return dashboard.recent_sales_report(snapshot.recent_sales(spark, data_dir, run_date))
@@ -215,3 +250,11 @@ def approx_median_by_selection(
     summaries = sketches.price_sketches(read_sales(spark, data_dir, run_date))
     stored = publish(open_warehouse(spark, location), tables.PRICE_SKETCHES, summaries)
     return sketches.median_prices(stored, read_selections(spark, data_dir))
+
+
+def _rollup(
+    spark: SparkSession, data_dir: str, run_date: date, location: str | None, table: Table, filters: Filters
+) -> DataFrame:
+    if location:
+        return Warehouse(spark, location).current().require(table)
+    return read_rollup(spark, data_dir, run_date, refresh.ROLLUP_KEYS[table], filters.matches())

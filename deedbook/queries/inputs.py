@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.functions.calendar import timestamp
-from deedbook.operators.records import to_sales
+from deedbook.operators.records import select_sales, to_sales
+from deedbook.operators.rollups import rollup
 from deedbook.sources import tables
 from deedbook.sources.scratch import scratch_path
 from deedbook.sources.warehouse import Warehouse
@@ -37,6 +39,13 @@ def read_sales(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     return to_sales(read_raw(spark, data_dir), run_date)
 
 
+def read_rollup(
+    spark: SparkSession, data_dir: str, run_date: date, keys: Sequence[str], wanted: Column | str = "true"
+) -> DataFrame:
+    """A rollup of the `wanted` sales, straight from the raw lines."""
+    return rollup(select_sales(read_raw(spark, data_dir), run_date, [*keys, "purchase_price"], wanted), keys)
+
+
 def end_of(day: date) -> datetime:
     """Midnight after `day`."""
     return datetime.combine(day + timedelta(days=1), time())

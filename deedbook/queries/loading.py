@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.calendar import FULL, LAST_WEEK
 from deedbook.operators import archives, lines, monitoring, quality, queue, schedule
 from deedbook.operators.records import RECORD_KEY
-from deedbook.plans import acquire, export, load, maintenance
+from deedbook.plans import acquire, export, load, maintenance, triggers
 from deedbook.queries.inputs import RUN_DATE, end_of, open_warehouse, read_landed, read_raw
 from deedbook.sources import database, tables
 from deedbook.sources.landing import read_landing_folder
@@ -153,6 +153,12 @@ def weekly_load(
     return load.growth_per_file(before, appended, warehouse.read(tables.RAW_RECORDS))
 
 
+def logged_trigger_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Take every selector run through all four loading stages, and count what each stage logged and appended."""
+    warehouse, runs = open_warehouse(spark, location), read_input(spark, data_dir, tables.SELECTOR_RUNS)
+    return triggers.run_summary(triggers.run_triggers(warehouse, runs, read_landed(spark, data_dir)))
+
+
 def member_file_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the sale lines of every delivery of an extracted data file."""
     return load.load_members(open_warehouse(spark, location), read_input(spark, data_dir, tables.MEMBER_FILES))

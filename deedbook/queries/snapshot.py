@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.calendar import FULL
 from deedbook.functions.filters import DEFAULT_FILTERS
 from deedbook.operators import dashboard, records, rollups
-from deedbook.plans import load, merge, refresh, weekly
+from deedbook.plans import corrections, load, merge, refresh, weekly
 from deedbook.plans.steps import publish
 from deedbook.queries.inputs import (
     PRICE_MEASURES,
@@ -20,9 +20,10 @@ from deedbook.queries.inputs import (
     open_warehouse,
     read_landed,
     read_raw,
-    read_sales,
+    read_rollup,
 )
 from deedbook.sources import tables
+from deedbook.sources.scratch import materialize
 
 _SALE_COLUMNS = [column.split()[0] for column in tables.SALE_COLUMNS]
 
@@ -64,7 +65,7 @@ def rollup_stats(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Store and return sales by year, postcode and property type, for the headline."""
-    rows = rollups.rollup(read_sales(spark, data_dir, run_date), rollups.STATS_KEYS)
+    rows = read_rollup(spark, data_dir, run_date, rollups.STATS_KEYS)
     return publish(open_warehouse(spark, location), tables.ROLLUP_STATS, rows)
 
 
@@ -76,7 +77,7 @@ def rollup_quarterly(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Store and return sales by quarter, postcode and property type, for the trend charts."""
-    rows = rollups.rollup(read_sales(spark, data_dir, run_date), rollups.QUARTERLY_KEYS)
+    rows = read_rollup(spark, data_dir, run_date, rollups.QUARTERLY_KEYS)
     return publish(open_warehouse(spark, location), tables.ROLLUP_QUARTERLY, rows)
 
 
@@ -90,7 +91,7 @@ def rollup_suburb(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Store and return sales by suburb, year, postcode and property type, for the suburb chart."""
-    rows = rollups.rollup(read_sales(spark, data_dir, run_date), rollups.SUBURB_KEYS)
+    rows = read_rollup(spark, data_dir, run_date, rollups.SUBURB_KEYS)
     return publish(open_warehouse(spark, location), tables.ROLLUP_SUBURB, rows)
 
 
@@ -102,7 +103,7 @@ def recent_sales(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Store and return the 50 sales settled last, for the front page."""
-    rows = rollups.recent_sales(read_sales(spark, data_dir, run_date), run_date)
+    rows = rollups.recent_sales(rollups.last_settled(read_raw(spark, data_dir), run_date), run_date)
     return publish(open_warehouse(spark, location), tables.RECENT_SALES, rows)
 
 
@@ -149,7 +150,8 @@ def weekly_refresh(
     """Refresh as of two dates, and show per quarter how many sales matured or were loaded in between."""
     warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
     before = refresh.refresh(warehouse, earlier_date, raw.where(loaded_by(earlier_date)))
-    return refresh.growth_between(before, refresh.refresh(warehouse, run_date, raw))
+    with warehouse.holding():
+        return materialize(refresh.growth_between(before, refresh.refresh(warehouse, run_date, raw)))
 
 
 WEEKLY_REFRESH_SQL = f"""{WITH_SALES}
@@ -171,7 +173,9 @@ def incremental_weekly_refresh(
     """`weekly_refresh` without the second rebuild: only the new and the future-dated rows are merged in."""
     warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
     before = refresh.refresh(warehouse, earlier_date, raw.where(loaded_by(earlier_date)))
-    return refresh.growth_between(before, merge.merge_records(warehouse, run_date, raw.where(~loaded_by(earlier_date))))
+    with warehouse.holding():
+        after = merge.merge_records(warehouse, run_date, raw.where(~loaded_by(earlier_date)))
+        return materialize(refresh.growth_between(before, after))
 
 
 INCREMENTAL_WEEKLY_REFRESH_SQL = WEEKLY_REFRESH_SQL
@@ -202,7 +206,8 @@ def strict_refresh_gate(
         )
 
     well_formed = records.parse(raw, earlier_date).where("status != 'malformed'").select(*raw.columns)
-    return attempt(1, well_formed, earlier_date).union(attempt(2, raw, run_date))
+    with warehouse.holding():
+        return materialize(attempt(1, well_formed, earlier_date).union(attempt(2, raw, run_date)))
 
 
 STRICT_REFRESH_GATE_SQL = f"""{WITH_SALES}, counts AS (
@@ -225,7 +230,9 @@ def incremental_rollup_merge(
     """Store the rows loaded by `stored_until`, merge in the later ones, and return the groups that gained sales."""
     warehouse, raw = open_warehouse(spark, location), read_raw(spark, data_dir)
     before = refresh.refresh(warehouse, run_date, raw.where(loaded_by(stored_until)), derived=[tables.ROLLUP_STATS])
-    return merge.rollup_changes(before, merge.merge_records(warehouse, run_date, raw.where(~loaded_by(stored_until))))
+    with warehouse.holding():
+        after = merge.merge_records(warehouse, run_date, raw.where(~loaded_by(stored_until)))
+        return materialize(merge.rollup_changes(before, after))
 
 
 INCREMENTAL_ROLLUP_MERGE_SQL = f"""{WITH_SALES}
@@ -245,6 +252,17 @@ def monday_update(
     return weekly.load_and_refresh(warehouse, read_landed(spark, data_dir), run_date).read(tables.ROLLUP_STATS)
 
 
+def replace_corrected_files(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
+    """Replace outdated files in a stored copy of the raw table, and return the groups that lost or gained a sale."""
+    warehouse = open_warehouse(spark, location)
+    load.import_raw(warehouse, read_raw(spark, data_dir))
+    if not all(map(warehouse.current().has, refresh.DERIVED_TABLES)):
+        refresh.refresh(warehouse, run_date)
+    return corrections.replace_outdated_files(warehouse, read_landed(spark, data_dir), run_date)
+
+
 def archives_to_dashboard(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:

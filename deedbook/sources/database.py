@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.functions.calendar import utc_now
+from deedbook.sources.scratch import runs_in_one_process
 
 URL_SETTING = "spark.deedbook.jdbc.url"
 BATCH_ROWS = 1_000
@@ -75,7 +76,7 @@ class RawDatabaseTable:
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a new in-memory database, dropped when the block ends. Only a local session can share it."""
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not runs_in_one_process(spark):
         raise ValueError(f"Executors cannot reach an embedded database; name a shared one in {URL_SETTING}")
     url = f"jdbc:derby:memory:deedbook{uuid.uuid4().hex}"
     # Without this, Derby leaves a log file in the working directory.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +32,15 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob, in order; none if the folder is absent."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        found = self._files.globStatus(self._to_path(self._path, pattern)) or []
+        return [status.getPath().getName() for status in found]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._path, name))
+
+    def modified_at(self) -> int:
+        """Milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
@@ -60,18 +62,26 @@ class Folder:
             failure = FileExistsError if self._files.exists(target) else OSError
             raise failure(f"Cannot create {self.uri}/{name}")
 
-    def _glob(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self._to_path(self._path, pattern)) or []
+
+class OwnFolder(Folder):
+    """A uniquely named folder inside `parent` that this run is about to make, and which it alone may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4()}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, subfolder: str | None = None) -> None:
+        self._files.delete(self._to_path(self._path, subfolder) if subfolder else self._path, True)
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside `parent`, removed when the application ends at the latest."""
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/deedbook-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, "deedbook-")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def close(self) -> None:
+        self.remove()
         self._files.cancelDeleteOnExit(self._path)

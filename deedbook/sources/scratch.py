@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_folder.reset(token)
-        folder.remove()
+        folder.close()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

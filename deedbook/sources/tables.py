@@ -41,6 +41,11 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
 
+def empty(spark: SparkSession, table: Table) -> DataFrame:
+    nulls = (f"cast(NULL AS {sql_type}) AS {name}" for name, sql_type in map(str.split, table.columns))
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def _month_of(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
@@ -58,6 +63,8 @@ LANDED_ARCHIVES = Table(
     "landed_archives",
     ("archive_key string", "bucket_name string", "landed_at timestamp_ntz", "size_bytes bigint", "zip_bytes binary"),
 )
+# Stored archives lie by the period in their name, so that a load or a correction touches only its own.
+STORED_ARCHIVES = Table("landed_archives", (*LANDED_ARCHIVES.columns, "period string"), partition_by="period")
 MEMBER_FILES = Table(
     "member_files", ("member_path string", "bucket_name string", "arrived_at timestamp_ntz", "file_bytes binary")
 )
@@ -113,13 +120,16 @@ DOWNLOAD_LOG = Table(
     "download_log",
     ("archive_key string", "status string", "size_bytes bigint", "error_text string", "fetched_at timestamp_ntz"),
 )
-LOAD_REQUESTS = Table(
-    "load_requests", ("member_path string", "archive_key string", "bucket_name string", "message_body string")
-)
 DEAD_LETTERS = Table(
     "dead_letters", ("message_id bigint", "message_body string", "reason string", "expires_at timestamp_ntz")
 )
 
+SETTLED_LETTERS = Table(
+    "settled_letters", ("message_id bigint", "expires_at timestamp_ntz", "status string", "lines_recovered bigint")
+)
+RUN_LOG = Table("load_log", (*LOAD_LOG.columns, "run_id bigint"))
+RUN_LINES = Table("run_lines", ("run_id bigint", "lines_appended bigint"))
+
 # The snapshot and what is derived from it
 
 SALE_COLUMNS = (
@@ -173,7 +183,8 @@ ROLLUP_STATS = Table("rollup_stats", (*_FILTER_KEYS, *_MEASURES), sort_by=_FILTE
 ROLLUP_QUARTERLY = Table(
     "rollup_quarterly",
     ("contract_year int", "contract_quarter int", "post_code string", "property_type string", *_MEASURES),
-    sort_by=_FILTER_ORDER,
+    partition_by="contract_year",
+    sort_by=("post_code",),
 )
 ROLLUP_SUBURB = Table("rollup_suburb", ("suburb string", *_FILTER_KEYS, *_MEASURES), sort_by=_FILTER_ORDER)
 RECENT_SALES = Table(
@@ -207,8 +218,14 @@ LATEST_SETTLEMENTS = Table(
 QUARTERLY_PRICES = Table(
     "quarterly_prices",
     (*_FILTER_KEYS, "contract_quarter int", "value decimal(18,2)", "n bigint"),
-    sort_by=("contract_year", "contract_quarter"),
+    partition_by="contract_year",
+    sort_by=("contract_quarter",),
+)
+# What the streams have received ahead of its date.
+WAITING_PRICES = Table(
+    "waiting_prices", (*_FILTER_KEYS, "contract_quarter int", "contract_date date", "purchase_price decimal(20,2)")
 )
+WAITING_SETTLEMENTS = Table("waiting_settlements", LATEST_SETTLEMENTS.columns[1:])
 PROPERTY_SKETCHES = Table(
     "property_sketches", (*_FILTER_KEYS, "sales_count bigint", "sketch binary"), sort_by=_FILTER_ORDER
 )
@@ -216,9 +233,16 @@ PRICE_SKETCHES = Table("price_sketches", (*_FILTER_KEYS, "priced_count bigint",
 
 # Deals and dwellings
 
-DEAL_REPORTS = Table("deal_reports", (*_DEAL, *_TERMS, *_RECORD, "first_loaded_at timestamp_ntz"))
+_BY_DEAL = {
+    "partition_by": "bucket",
+    "partition_rule": "pmod(hash(dealing_number), 16)",
+    "sort_by": ("dealing_number",),
+}
+DEAL_REPORTS = Table("deal_reports", (*_DEAL, *_TERMS, *_RECORD, "first_loaded_at timestamp_ntz"), **_BY_DEAL)
 CURRENT_DEALS = Table(
-    "current_deals", (*_DEAL, *_TERMS, "source_file string", "first_loaded_at timestamp_ntz", "reports bigint")
+    "current_deals",
+    (*_DEAL, *_TERMS, "source_file string", "first_loaded_at timestamp_ntz", "reports bigint"),
+    **_BY_DEAL,
 )
 DEAL_HISTORY = Table(
     "deal_history", (*_DEAL, "version_number int", *_TERMS, "valid_from timestamp_ntz", "valid_to timestamp_ntz")

@@ -2,26 +2,32 @@
 
 Overwriting Parquet in place shows readers half a table and loses the old one if the job stops. So jobs
 only ever write new folders, and then *publish* an edition: one small, numbered file that lists the
-folders of every table. Readers follow the newest edition. Nothing is modified or deleted.
+folders of every table. Readers follow the newest edition.
 
     <location>/_editions/0000000007.json
     <location>/sales_snapshot/write=<id>/contract_year=2023/part-....parquet
 
 Jobs may overlap, say a loading stream and a refresh. If two change the same table, the slower one fails.
+Between applications that needs a rename which refuses to replace a file. An object store has none, so
+only one application at a time may write to a warehouse there.
+
+An application removes the folders that it wrote itself once they are replaced. It never removes those of
+another run; `unused_folders` lists them for a retention job.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.sources.folders import Folder
-from deedbook.sources.tables import Table
+from deedbook.sources.folders import Folder, OwnFolder
+from deedbook.sources.tables import Table, empty
 
 # Not every file system can rename without replacing, so the jobs of one application take turns.
 _publication_lock = threading.Lock()
@@ -31,6 +37,28 @@ class ConflictError(RuntimeError):
     """Another job changed the same table first. Nothing was published, and the job can be run again."""
 
 
+class MissingTableError(LookupError):
+    """A table that must not be mistaken for an empty one was never published."""
+
+
+@dataclass
+class _Write:
+    """A folder that this application wrote, and those of its partitions that it has not removed."""
+
+    table: str
+    folder: OwnFolder
+    partitions: set[str] = field(default_factory=set)
+
+
+@dataclass
+class _Ledger:
+    writes: list[_Write] = field(default_factory=list)
+    holds: int = 0
+
+
+_ledgers: dict[str, _Ledger] = defaultdict(_Ledger)
+
+
 class Warehouse:
     """The tables stored under `location`."""
 
@@ -38,48 +66,71 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._editions = Folder(spark, f"{self.location}/_editions")
+        self._last_seen = 0
 
     def current(self) -> Edition:
-        """The newest edition. Tables read from it are consistent with each other, whatever is published later."""
-        name = self._editions.last_name("*.json")
-        return self._edition(name) if name else Edition(self.spark, self.location, 0, {}, {})
+        """The newest edition. Its tables agree with each other. To read them past a replacement, use `holding`."""
+        # Editions are numbered without gaps, so a few probes find the last one however many there are.
+        number, step = self._last_seen, 1
+        while step:
+            found = self._editions.has(_edition_name(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        self._last_seen = number
+        return self._edition(number)
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
 
+    @contextmanager
+    def holding(self) -> Iterator[None]:
+        """Keep replaced tables readable until the block ends. Every job holds the warehouse while it runs."""
+        with _publication_lock:
+            ledger = _ledgers[self.location]
+            ledger.holds += 1
+        try:
+            yield
+        finally:
+            with _publication_lock:
+                ledger.holds -= 1
+                if not ledger.holds:
+                    newest = self.current()
+                    ledger.writes = [write for write in ledger.writes if _trim(write, newest)]
+
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """Yield a draft of the next edition, and publish it if the block ends without an error."""
-        base = self.current()
-        draft = Draft(self.spark, self.location, base.number + 1, dict(base.folders), dict(base.marks))
-        yield draft
-        while True:
-            with _publication_lock, suppress(FileExistsError):
-                latest = self.current()
-                listing = {
-                    "number": latest.number + 1,
-                    "folders": _with_changes(latest.folders, base.folders, draft.folders),
-                    "marks": _with_changes(latest.marks, base.marks, draft.marks),
-                }
-                self._editions.create_text(f"{listing['number']:010d}.json", json.dumps(listing, indent=1))
-                return
+        with self.holding():
+            base = self.current()
+            draft = Draft(self.spark, self.location, base.number + 1, dict(base.folders), dict(base.marks))
+            yield draft
+            while True:
+                with _publication_lock, suppress(FileExistsError):
+                    latest = self.current()
+                    listing = {
+                        "number": latest.number + 1,
+                        "folders": _with_changes(latest.folders, base.folders, draft.folders),
+                        "marks": _with_changes(latest.marks, base.marks, draft.marks),
+                    }
+                    self._editions.create_text(_edition_name(listing["number"]), json.dumps(listing, indent=1))
+                    return
 
     def unused_folders(self, editions_kept: int = 2) -> list[str]:
         """The folders that none of the newest editions needs, for a retention job to delete.
 
         A running job's unpublished folders are among them, so delete only while no job is writing.
         """
-        kept = [self._edition(name) for name in self._editions.names("*.json")[-editions_kept:]]
-        tables = {name for edition in kept for name in edition.folders}
+        kept = [self._edition(number) for number in range(self.current().number + 1)[-editions_kept:]]
         unused = []
-        for table in sorted(tables):
+        for table in Folder(self.spark, self.location).names("[!_]*"):
             used = {folder.split("/")[0] for edition in kept for folder in edition.folders.get(table, [])}
             home = Folder(self.spark, f"{self.location}/{table}")
             unused += [f"{home.uri}/{name}" for name in home.names("write=*") if name not in used]
         return unused
 
-    def _edition(self, name: str) -> Edition:
-        return Edition(self.spark, self.location, **json.loads(self._editions.read_text(name)))
+    def _edition(self, number: int) -> Edition:
+        if not number:
+            return Edition(self.spark, self.location, 0, {}, {})
+        return Edition(self.spark, self.location, **json.loads(self._editions.read_text(_edition_name(number))))
 
 
 class Edition:
@@ -107,11 +158,16 @@ class Edition:
         if partitions is not None:
             paths = [path for path in paths if _in_partitions(path, table, partitions)]
         if not paths:
-            nulls = (f"cast(NULL AS {sql_type}) AS {name}" for name, sql_type in map(str.split, table.columns))
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return empty(self.spark, table)
         reader = self.spark.read.schema(table.schema).option("basePath", f"{self.location}/{table.name}")
         return reader.parquet(*paths).selectExpr(*table.column_names)
 
+    def require(self, table: Table) -> DataFrame:
+        """A table that has been published, be it without rows. Raises `MissingTableError` for any other."""
+        if table.name not in self.folders:
+            raise MissingTableError(f"{self.location} has no table {table.name}; refresh first")
+        return self.read(table)
+
     def register(self, *tables: Table) -> None:
         """Make tables queryable by name in Spark SQL."""
         for table in tables:
@@ -133,19 +189,25 @@ class Draft(Edition):
         kept = [folder for folder in earlier if not _in_partitions(folder, table, partitions)]
         self.folders[table.name] = [*kept, *self._write(table, rows)]
 
-    def withdraw(self, *tables: Table) -> None:
-        """Leave tables out of this edition."""
-        for table in tables:
-            self.folders.pop(table.name, None)
-
     def fresh_path(self, name: str) -> str:
         """A path for files that are not a Parquet table. They replace the earlier ones of that name."""
-        self.folders[name] = [_new_folder()]
+        self.folders[name] = [self._begin_write(name).folder.name]
         return self.paths(name)[0]
 
+    def detach(self, table: Table, partitions: Sequence[object]) -> DataFrame:
+        """Take some partitions out of a table, and return their rows."""
+        rows, folders = self.read(table, partitions), self.folders.get(table.name, [])
+        self.folders[table.name] = [each for each in folders if not _in_partitions(each, table, partitions)]
+        return rows
+
+    def _begin_write(self, name: str) -> _Write:
+        """Named like a partition, so that Spark reads the folders of several writes as one partitioned table."""
+        write = _Write(name, OwnFolder(self.spark, f"{self.location}/{name}", "write="))
+        _ledgers[self.location].writes.append(write)
+        return write
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = _new_folder()
-        path = f"{self.location}/{table.name}/{folder}"
+        write = self._begin_write(table.name)
         partition = [table.partition_by] if table.partition_by else []
         derived = [f"{table.partition_rule} AS {table.partition_by}"] if table.partition_rule else []
         typed = (f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in map(str.split, table.columns))
@@ -153,15 +215,28 @@ class Draft(Edition):
         if table.sort_by:
             # Rebalancing merges small partitions and splits a crowded one over several files.
             rows = rows.hint("rebalance", *partition).sortWithinPartitions(*partition, *table.sort_by)
-        rows.write.partitionBy(*partition).parquet(path)
+        rows.write.partitionBy(*partition).parquet(write.folder.uri)
         if not partition:
-            return [folder]
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
-
-
-def _new_folder() -> str:
-    """Named like a partition, so that Spark reads the folders of several writes as one partitioned table."""
-    return f"write={uuid.uuid4()}"
+            return [write.folder.name]
+        write.partitions = set(write.folder.names(f"{table.partition_by}=*"))
+        return [f"{write.folder.name}/{name}" for name in sorted(write.partitions)]
+
+
+def _edition_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _trim(write: _Write, newest: Edition) -> bool:
+    """Remove whatever of a write the newest edition does not list, and tell whether anything is left."""
+    listed = (folder.partition("/") for folder in newest.folders.get(write.table, []))
+    in_use = {partition for name, _, partition in listed if name == write.folder.name}
+    if not in_use:
+        write.folder.remove()
+        return False
+    for partition in write.partitions - in_use:
+        write.folder.remove(partition)
+    write.partitions &= in_use
+    return True
 
 
 def _with_changes(latest: dict, base: dict, draft: dict) -> dict:

@@ -6,6 +6,7 @@ dropped. State therefore holds only short keys and counters, and lives on disk i
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ from deedbook.sources.warehouse import Draft, Warehouse
 # Small enough to redo after a stop, large enough to give each core a few full tasks.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
+_UPKEEP_SECONDS = 60
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,15 +51,20 @@ def read_stream(spark: SparkSession, path: str, table: Table, batches: int = 1)
 def read_backlog(warehouse: Warehouse, path: str, table: Table, batches: int) -> DataFrame:
     """Stream a table in at least about that many batches, so that progress is published along the way.
 
-    A stream cannot take less than a file. A table held in a single file is therefore split once, inside
-    the warehouse, where a restarted job finds the same pieces.
+    A stream cannot take less than a file. A table held in a single file is therefore split inside the
+    warehouse, where a restarted job finds the same pieces. Rows added to the file later become further pieces.
     """
     spark, pieces = warehouse.spark, f"{table.name}_backlog"
     if Folder(spark, path).is_file():
-        if not warehouse.current().paths(pieces):
+        mark, modified_at = f"{pieces} modified at", Folder(spark, path).modified_at()
+        if warehouse.current().marks.get(mark) != modified_at:
             with warehouse.publishing() as draft:
-                rows = spark.read.schema(table.schema).parquet(path)
-                rows.repartition(batches).write.parquet(draft.fresh_path(pieces))
+                reader = spark.read.schema(table.schema)
+                if earlier := draft.paths(pieces):
+                    reader.parquet(path).exceptAll(reader.parquet(*earlier)).write.mode("append").parquet(*earlier)
+                else:
+                    reader.parquet(path).repartition(batches).write.parquet(draft.fresh_path(pieces))
+                draft.marks[mark] = modified_at
         [path] = warehouse.current().paths(pieces)
     return read_stream(spark, path, table, batches)
 
@@ -85,19 +93,21 @@ def run(
     every: str | None = None,
     output_mode: str = "append",
     stateful: bool = True,
+    upkeep: Callable[[], object] = lambda: None,
 ) -> None:
     """Feed a stream to `apply_batch`: what has arrived so far or, with `every="1 minute"`, until stopped.
 
     A batch's number is published together with its changes. If Spark offers it again after a stop, it is
     recognised and skipped. A `stateful` batch is first stored, so that its state is updated exactly once
     however often `apply_batch` reads it, and so that the steps after it can use adaptive execution.
+    `upkeep` does what falls due with time alone. It runs between batches, once a minute and at the end.
     """
-    spark = warehouse.spark
+    spark, turn = warehouse.spark, threading.Lock()
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         # Numbers restart with a new checkpoint, so the mark names the checkpoint's id too.
         mark = f"stream {name} {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        with scratch_scope(spark):
+        with turn, scratch_scope(spark):
             rows = materialize(batch, spark) if stateful else batch
             if number > warehouse.current().marks.get(mark, -1):
                 with warehouse.publishing() as draft:
@@ -109,7 +119,11 @@ def run(
     with _state_defaults(spark):
         query = writer.start(checkpointLocation=f"{warehouse.location}/_checkpoints/{name}")
     try:
-        query.awaitTermination()
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(_UPKEEP_SECONDS)
+            with turn, scratch_scope(spark):
+                upkeep()
     finally:
         query.stop()
 

@@ -1,11 +1,13 @@
 """Keeping sales, the quarterly rollup and the latest settlements current as raw lines arrive.
 
-These jobs are an alternative to refreshing, and need a warehouse that is not refreshed as well. Each
-record is judged once, by the run date in force when it first arrives.
+These jobs are an alternative to refreshing, and need a warehouse that is not refreshed as well. The
+run date is a day, or a function that tells the day. A row that arrives ahead of its date is stored, and
+counts as soon as that date comes, even if no further row does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -13,44 +15,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.numbers import PRICE
-from deedbook.functions.text import digest
 from deedbook.operators import records, rollups
-from deedbook.operators.joins import prefilter
 from deedbook.operators.percentiles import retally, tally
 from deedbook.operators.rollups import QUARTERLY_KEYS
 from deedbook.plans import marks
-from deedbook.plans.steps import side_by_side, upsert
+from deedbook.plans.steps import side_by_side, stored_like, upsert
 from deedbook.sources import tables
+from deedbook.sources.scratch import materialize
 from deedbook.sources.warehouse import Draft, Edition, Warehouse
 from deedbook.streaming.runner import first_arrivals, run
 
+RunDate = date | Callable[[], date]
+
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """A stream of raw rows without replays, however late they come. The state is 32 bytes per record."""
-    identity = digest("source_file", F.col("line_number").cast("string"), "raw_line").alias("identity")
-    deliveries = raw.select(*records.RECORD_KEY, F.col("ingested_at").alias("first_loaded_at"), identity)
+    deliveries = raw.select(*records.RECORD_KEY, F.col("ingested_at").alias("first_loaded_at"), records.identity())
     return first_arrivals(deliveries, ["identity"]).drop("identity")
 
 
-def route_records(warehouse: Warehouse, raw: DataFrame, run_date: date, every: str | None = None) -> None:
+def route_records(warehouse: Warehouse, raw: DataFrame, run_date: RunDate, every: str | None = None) -> None:
     """Store each record of a stream once, as a sale, a reject or a withheld record, and count deliveries."""
     # Deliveries travel beside the records, without a status, so that one batch publishes both.
-    parsed = records.parse(first_deliveries(raw), run_date)
+    parsed = records.parse(first_deliveries(raw), date.max)
     stream = parsed.unionByName(raw.select("source_file"), allowMissingColumns=True)
 
-    def route(draft: Draft, batch: DataFrame) -> None:
+    def route(draft: Draft, batch: DataFrame, today: date) -> None:
         _refuse_if_refreshed(draft)
+        waiting = draft.detach(tables.WITHHELD, ["future"]).select(*records.RECORD_KEY, "first_loaded_at")
+        status = F.expr(f"if(status = 'accepted' AND contract_date > DATE '{today}', 'future', status)")
+        judged = batch.withColumn("status", status).unionByName(records.parse(waiting, today))
         routes = {
-            tables.SALES: records.accepted(batch),
+            tables.SALES: records.accepted(judged),
             tables.REJECTS: records.rejected(batch).hint("rebalance"),
-            tables.WITHHELD: records.withheld(batch, run_date).hint("rebalance"),
+            tables.WITHHELD: records.withheld(judged, today).hint("rebalance"),
             tables.DELIVERY_COUNTS: (
                 batch.where("status IS NULL").groupBy("source_file").agg(F.count("*").alias("deliveries"))
             ),
         }
         side_by_side(warehouse.spark, *(partial(draft.append, table, rows) for table, rows in routes.items()))
 
-    run(warehouse, "typed_sales", stream, route, every)
+    _run_by_date(warehouse, "typed_sales", stream, route, run_date, every)
 
 
 def routing_summary(edition: Edition) -> DataFrame:
@@ -65,37 +70,72 @@ def routing_summary(edition: Edition) -> DataFrame:
     return totals.selectExpr("*", "deliveries - accepted - rejected - withheld AS replays")
 
 
-def maintain_quarterly_rollup(warehouse: Warehouse, raw: DataFrame, run_date: date, every: str | None = None) -> None:
+def maintain_quarterly_rollup(
+    warehouse: Warehouse, raw: DataFrame, run_date: RunDate, every: str | None = None
+) -> None:
     """Upsert the groups of `rollup_quarterly` that each batch changes, with exact medians.
 
     An exact median needs all of a group's prices. They are kept as counts per price in
-    `quarterly_prices`, which is far smaller than the sales.
+    `quarterly_prices`. Of both tables, a batch touches only the years in which it has sales.
     """
 
-    def update(draft: Draft, new_sales: DataFrame) -> None:
+    def update(draft: Draft, batch: DataFrame, today: date) -> None:
         _refuse_if_refreshed(draft)
-        gained = draft.append(tables.QUARTERLY_PRICES, tally(new_sales, QUARTERLY_KEYS, PRICE))
-        prices = retally(prefilter(draft.read(tables.QUARTERLY_PRICES), gained, QUARTERLY_KEYS), QUARTERLY_KEYS)
+        uncounted, is_due = batch.unionByName(draft.read(tables.WAITING_PRICES)), F.col("contract_date") <= today
+        draft.replace(tables.WAITING_PRICES, uncounted.where(~is_due).hint("rebalance"))
+        gained = draft.append(tables.QUARTERLY_PRICES, tally(uncounted.where(is_due), QUARTERLY_KEYS, PRICE))
+        prices = retally(stored_like(draft, tables.QUARTERLY_PRICES, gained, QUARTERLY_KEYS), QUARTERLY_KEYS)
         upsert(draft, tables.ROLLUP_QUARTERLY, rollups.price_measures(prices, QUARTERLY_KEYS), QUARTERLY_KEYS)
 
-    sales = records.accepted(records.parse(first_deliveries(raw), run_date))
-    run(warehouse, "quarterly_rollup", sales.select(*QUARTERLY_KEYS, "purchase_price"), update, every)
+    dated = records.accepted(records.parse(first_deliveries(raw), date.max)).select(*tables.WAITING_PRICES.column_names)
+    _run_by_date(warehouse, "quarterly_rollup", dated, update, run_date, every)
 
 
-def maintain_latest_settlements(warehouse: Warehouse, raw: DataFrame, run_date: date, every: str | None = None) -> None:
+def maintain_latest_settlements(
+    warehouse: Warehouse, raw: DataFrame, run_date: RunDate, every: str | None = None
+) -> None:
     """Replace `latest_settlements` after each batch.
 
-    The stored list is all the memory needed: a replay either is on it already or cannot get onto it.
+    The stored list and the rows ahead of their date are all the memory needed: a replay either is among
+    them already or cannot get onto the list.
     """
     table = tables.LATEST_SETTLEMENTS
 
-    def update(draft: Draft, batch: DataFrame) -> None:
+    def update(draft: Draft, batch: DataFrame, today: date) -> None:
         listed = draft.read(table).drop("list_position")
-        arrivals = rollups.contenders(records.accepted(records.parse(batch, run_date)), listed)
-        candidates = listed.unionByName(arrivals.select(*listed.columns)).distinct()
-        draft.replace(table, rollups.latest_settlements(candidates, run_date))
-
-    run(warehouse, "latest_settlements", raw, update, every, stateful=False)
+        dated = records.accepted(records.parse(batch, date.max)).where("settlement_date IS NOT NULL")
+        unlisted = dated.select(*listed.columns).unionByName(draft.read(tables.WAITING_SETTLEMENTS))
+        candidates = materialize(listed.unionByName(rollups.contenders(unlisted, listed)).distinct(), warehouse.spark)
+        is_due = F.greatest("contract_date", "settlement_date") <= today
+        draft.replace(tables.WAITING_SETTLEMENTS, candidates.where(~is_due).hint("rebalance"))
+        draft.replace(table, rollups.latest_settlements(candidates.where(is_due), today))
+
+    _run_by_date(warehouse, "latest_settlements", raw, update, run_date, every, stateful=False)
+
+
+def _run_by_date(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply_batch: Callable[[Draft, DataFrame, date], None],
+    run_date: RunDate,
+    every: str | None,
+    stateful: bool = True,
+) -> None:
+    """Give each batch the date of its day, and apply an empty batch when only the date has moved on."""
+    today, mark = run_date if callable(run_date) else lambda: run_date, marks.stream_date(name)
+
+    def apply_today(draft: Draft, batch: DataFrame) -> None:
+        # A sale that has been counted cannot be taken back, so the date never goes back either.
+        draft.marks[mark] = max(today().toordinal(), draft.marks.get(mark, 0))
+        apply_batch(draft, batch, date.fromordinal(draft.marks[mark]))
+
+    def catch_up() -> None:
+        if 0 < warehouse.current().marks.get(mark, 0) < today().toordinal():
+            with warehouse.publishing() as draft:
+                apply_today(draft, warehouse.spark.createDataFrame([], stream.schema).limit(0))
+
+    run(warehouse, name, stream, apply_today, every, stateful=stateful, upkeep=catch_up)
 
 
 def _refuse_if_refreshed(draft: Draft) -> None:

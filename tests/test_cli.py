@@ -20,6 +20,7 @@ def test_from_publisher_to_dashboard(spark, warehouse, tmp_path, capsys):
         assert main([command, warehouse.location, *options]) == status
         return "".join(capsys.readouterr())
 
+    assert "refresh first" in run("dashboard", status=1)
     history = "--run-date", "2024-06-30", "--mode", "full"
     assert "|not_found|58" in run("download", *history, "--url", tmp_path.as_uri() + "/{name}", "--feeds", "east")
     assert "rollup_suburb" in run("update", *history)
@@ -30,9 +31,14 @@ def test_from_publisher_to_dashboard(spark, warehouse, tmp_path, capsys):
 
     earlier, later = (Path(run("export", "--years", year).strip()) for year in ("2024", "1995"))
     assert (later / "contract_year=1995").is_dir()
-    unused = run("unused", "--editions-kept", "1").splitlines()
-    assert str(earlier) in unused
-    assert str(later) not in unused
+    assert not earlier.exists()
+    (later.parent / "write=of-another-run").mkdir()
+    assert run("unused", "--editions-kept", "1").splitlines() == [str(later.parent / "write=of-another-run")]
+
+    run("sql", "SELECT * FROM range(1000)", "--output", str(tmp_path / "all"))
+    run("dashboard", "--output", str(tmp_path / "panels"))
+    assert len(pq.read_table(tmp_path / "all")) == 1000
+    assert pq.read_table(tmp_path / "panels/headline")["total_sales"].to_pylist() == [2]
 
 
 def test_a_landing_folder_can_be_loaded_or_watched(spark, warehouse, tmp_path, capsys):

@@ -35,8 +35,7 @@ def test_csv_reports_read_back_unchanged(spark, warehouse):
 def test_a_new_export_has_nothing_of_the_old_one(spark, warehouse):
     export_reports(warehouse, sales_frame(spark, [line(signed="20200101")]))
     export_reports(warehouse, sales_frame(spark, [line(signed="20210101")]))
-    [path] = warehouse.current().paths(SALES_REPORT.name)
-    assert [folder.name for folder in Path(path).glob("contract_year=*")] == ["contract_year=2021"]
+    assert [report.parent.name for report in Path(warehouse.location).rglob("*.csv")] == ["contract_year=2021"]
 
 
 def test_the_database_keeps_text_and_repeats(spark):

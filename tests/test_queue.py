@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from deedbook.operators import queue
+from deedbook.operators import joins, queue
 from deedbook.plans import acquire
 from deedbook.queries import loading, streams
 from deedbook.sources import tables
@@ -55,9 +55,9 @@ def test_each_failure_gets_its_reason_and_expiry(spark, warehouse):
     assert_same_rows(rows_of(warehouse.read(tables.DEAD_LETTERS), "message_body"), kept)
 
 
-@pytest.mark.parametrize("listed_archives", [0, 10])
-def test_a_flood_of_receipts_is_served_by_all_tasks_from_one_archive(spark, tiny_tasks, monkeypatch, listed_archives):
-    monkeypatch.setattr(queue, "_MAX_LISTED_ARCHIVES", listed_archives)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_flood_of_receipts_is_served_by_all_tasks_from_one_archive(spark, tiny_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     landed = landed_frame(spark, {name: zip_of({"W.ZIP": zip_of({"é.dat": "B;1"})}) for name in ("y.zip", "other.zip")})
     requests = queue.read_requests(frame(spark, tables.QUEUE_MESSAGES, [(1, LOADED_AT, GOOD)] * 1003))
     unpacked = queue.unpack_requested(requests, landed)
@@ -89,5 +89,5 @@ def test_the_sample_queue_equals_serving_it_one_by_one(spark, medium_dir, wareho
     loaded, dead = brute_force.serve(messages, landed)
     deliveries = [(*record, count) for record, count in Counter(loaded).items()]
     assert_same_rows(streams.queue_ingest(spark, medium_dir, warehouse.location), deliveries)
-    assert_same_rows(warehouse.read(tables.DEAD_LETTERS), dead)
+    assert_same_rows(warehouse.read(tables.DEAD_LETTERS), [row for row in dead if row[-1] > datetime(2024, 7, 1)])
     assert_same_rows(loading.queue_dead_letters(spark, medium_dir).drop("expired"), dead)

@@ -3,11 +3,11 @@ from datetime import date, datetime
 import pytest
 
 from deedbook.operators import deals, records
-from deedbook.plans import maintenance, merge, refresh, weekly
+from deedbook.plans import load, maintenance, merge, refresh, weekly
 from deedbook.sources import tables
 from deedbook.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import RUN_DATE, assert_same_rows, frame, landed_frame, line, raw_frame, rows_of, zip_of
+from tests.support import RUN_DATE, assert_same_rows, frame, landed_frame, line, raw_frame, rows_of, sales_frame, zip_of
 
 REFRESHED = (tables.SALES, tables.REJECTS, tables.WITHHELD, *refresh.DERIVED_TABLES)
 
@@ -24,7 +24,8 @@ def test_a_second_refresh_replaces_the_first_and_can_be_queried_by_name(spark, w
 
     later = refresh.refresh(warehouse, date(2024, 7, 1), raw, derived=[tables.ROLLUP_STATS])
     assert rows_of(spark.sql("SELECT sales_count, (SELECT count(*) FROM sales_snapshot) FROM rollup_stats")) == [(2, 2)]
-    assert not later.has(tables.ROLLUP_SUBURB)
+    assert rows_of(later.read(tables.ROLLUP_SUBURB), "sales_count") == [(2,)]
+    assert spark.read.parquet(f"{warehouse.location}/{tables.SALES.name}").count() == 2
 
 
 def test_a_strict_refresh_names_a_culprit_and_keeps_the_snapshot(spark, warehouse):
@@ -36,7 +37,7 @@ def test_a_strict_refresh_names_a_culprit_and_keeps_the_snapshot(spark, warehous
 
 
 @pytest.mark.parametrize("incremental", [False, True])
-def test_a_stopped_week_keeps_the_old_tables_and_does_not_load_again(spark, warehouse, monkeypatch, incremental):
+def test_a_stopped_week_keeps_the_old_tables_and_its_rerun_counts_once(spark, warehouse, monkeypatch, incremental):
     landed = landed_frame(spark, {f"f/Download/weekly/202406{day}.zip": zip_of({"a.dat": line()}) for day in (17, 24)})
 
     def raw_rows_and_sales():
@@ -48,9 +49,18 @@ def test_a_stopped_week_keeps_the_old_tables_and_does_not_load_again(spark, ware
         weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
     assert raw_rows_and_sales() == (2, 1)
     weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
-    assert raw_rows_and_sales() == (2, 2)
-    weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
     assert raw_rows_and_sales() == (3, 2)
+    weekly.load_and_refresh(warehouse, landed, RUN_DATE, incremental=incremental)
+    assert raw_rows_and_sales() == (4, 2)
+
+
+def test_a_feed_that_lands_between_load_and_update_reaches_the_snapshot(spark, warehouse):
+    def landed(feeds):
+        week = zip_of({"a.dat": line()})
+        return landed_frame(spark, {f"{feed}/Download/weekly/20240624.zip": week for feed in feeds})
+
+    load.load_archives(warehouse, landed("f"), RUN_DATE)
+    assert weekly.load_and_refresh(warehouse, landed("fg"), RUN_DATE).read(tables.SALES).count() == 2
 
 
 def test_merging_equals_a_full_refresh_however_often_it_runs(spark, warehouse, tmp_path):
@@ -58,10 +68,11 @@ def test_merging_equals_a_full_refresh_however_often_it_runs(spark, warehouse, t
     whole, earlier, later = (frame(spark, tables.RAW_RECORDS, part) for part in (rows, rows[:560], rows[560:]))
     expected = refresh.refresh(Warehouse(spark, tmp_path / "whole"), RUN_DATE, whole)
     refresh.refresh(warehouse, date(2024, 3, 31), earlier)
-    once, twice = (merge.merge_records(warehouse, RUN_DATE, later) for _ in range(2))
+    with warehouse.holding():
+        once, twice = (merge.merge_records(warehouse, RUN_DATE, later) for _ in range(2))
+        assert merge.rollup_changes(once, twice).isEmpty()
     for table in REFRESHED:
         assert_same_rows(twice.read(table), expected.read(table))
-    assert merge.rollup_changes(once, twice).isEmpty()
 
 
 def test_merging_needs_a_snapshot(spark, warehouse):
@@ -80,6 +91,13 @@ def test_deals_do_not_depend_on_how_rows_are_split_into_loads(spark, warehouse):
     assert_same_rows(current, deals.current_deals(deals.deal_reports(sales_of(rows))))
 
 
+def test_one_amended_deal_leaves_the_other_partitions_alone(spark, warehouse):
+    merge.upsert_deals(warehouse, sales_frame(spark, [line(dealing=f"D{number}") for number in range(30)]))
+    before = set(warehouse.current().paths(tables.CURRENT_DEALS.name))
+    assert merge.upsert_deals(warehouse, sales_frame(spark, [line(dealing="D7", price=1)])).count() == 30
+    assert len(before) > 5 and len(before - set(warehouse.current().paths(tables.CURRENT_DEALS.name))) == 1
+
+
 def test_the_compacted_table_gives_the_same_sales(spark, warehouse):
     raw = frame(spark, tables.RAW_RECORDS, awkward.raw_records(200))
     assert_same_rows(records.to_sales(maintenance.compact(warehouse, raw), RUN_DATE), records.to_sales(raw, RUN_DATE))

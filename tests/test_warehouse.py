@@ -1,3 +1,4 @@
+import tempfile
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ from deedbook.plans.steps import publish, side_by_side, upsert
 from deedbook.sources import scratch
 from deedbook.sources.folders import Folder
 from deedbook.sources.tables import Table
-from deedbook.sources.warehouse import ConflictError
+from deedbook.sources.warehouse import ConflictError, Warehouse
 
 NUMBERS = Table("numbers", ("id bigint",))
 LETTERS = Table("letters", ("id string",))
@@ -33,8 +34,10 @@ def test_readers_see_all_old_or_all_new_tables(spark, warehouse):
         draft.replace(LETTERS, spark.range(7, 8))
         assert (ids(warehouse.read(NUMBERS)), ids(warehouse.read(LETTERS))) == ([0], [])
     assert (ids(warehouse.read(NUMBERS)), ids(warehouse.read(LETTERS))) == ([0, 5], ["7"])
-    assert ids(publish(warehouse, NUMBERS, spark.range(9, 10))) == [9]
-    assert ids(old.read(NUMBERS)) == [0]
+    with warehouse.holding():
+        assert ids(publish(warehouse, NUMBERS, spark.range(9, 10))) == [9]
+        assert ids(old.read(NUMBERS)) == [0]
+    assert ids(spark.read.parquet(f"{warehouse.location}/numbers")) == [9]
 
 
 def test_a_failed_job_publishes_nothing(spark, warehouse):
@@ -66,15 +69,24 @@ def test_an_edition_is_never_replaced(spark, tmp_path):
     assert (folder.names("*"), folder.read_text("1.json")) == (["1.json"], "first é")
 
 
-def test_folders_become_unused_once_no_kept_edition_lists_them(spark, warehouse):
+def test_only_the_replaced_folders_of_this_run_are_removed(spark, warehouse):
+    foreign = [Path(warehouse.location, path) for path in ("letters/write=old", "numbers/write=old", "numbers/notes")]
+    for folder in foreign:
+        folder.mkdir(parents=True)
     for number in range(2):
         with warehouse.publishing() as draft:
             draft.append(NUMBERS, spark.range(number, number + 1))
-    scattered = warehouse.current().paths(NUMBERS.name)
     assert ids(consolidate(warehouse, NUMBERS)) == [0, 1]
-    assert len(warehouse.read(NUMBERS).inputFiles()) == 1
-    assert warehouse.unused_folders(editions_kept=2) == []
-    assert warehouse.unused_folders(editions_kept=1) == sorted(scattered)
+    assert len(list(Path(warehouse.location).rglob("*.parquet"))) == 1
+    assert all(folder.exists() for folder in foreign)
+    assert warehouse.unused_folders() == [str(folder) for folder in foreign[:2]]
+
+
+def test_a_new_reader_finds_the_last_of_many_editions(spark, warehouse):
+    for number in range(1, 12):
+        with warehouse.publishing() as draft:
+            draft.marks["count"] = number
+        assert Warehouse(spark, warehouse.location).current().marks == {"count": number}
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_concerns(spark, warehouse):
@@ -86,6 +98,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_concerns(spark, warehouse):
         upsert(draft, EVENTS, spark.createDataFrame([(None, january, 10), ("c", december, 4)], EVENTS.schema), ["name"])
     assert dict(warehouse.read(EVENTS).drop("at").collect()) == {None: 10, "a": 2, "b": 3, "c": 4}
     assert [Path(path).name for path in before & set(draft.paths(EVENTS.name))] == ["month=11"]
+    assert spark.read.parquet(f"{warehouse.location}/events").count() == 4
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
@@ -98,5 +111,5 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
         assert scoped.exists()
     assert lasting.exists()
     assert not scoped.exists()
-    root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or tempfile.gettempdir()
     assert scoped.is_relative_to(urlparse(root).path)
