@@ -47,7 +47,7 @@ def test_the_scanned_sample_gives_all_lines_of_its_archives(spark, small_dir, wa
 def test_letters_expire_or_are_retried_once_after_an_outage(spark, tmp_path, warehouse):
     on_time, too_old = NOW - timedelta(days=14, microseconds=-1), NOW - timedelta(days=14)
     names = {1: "a.dat", 2: "a.dat", 3: "none.dat", 4: "bad.dat", 5: "a.dat"}
-    messages = [(number, too_old if number == 5 else on_time, request(f"w.zip/{name}")) for number, name in names.items()]
+    messages = [(each, too_old if each == 5 else on_time, request(f"w.zip/{name}")) for each, name in names.items()]
     deliver(tmp_path, tables.QUEUE_MESSAGES, [*messages, messages[0], (6, on_time, request("early.zip/b.dat"))])
     deliver(tmp_path, tables.LANDED_ARCHIVES, [("w.zip", "b", datetime(2024, 6, 1), 1, PARTLY_DAMAGED)])
     deliver(tmp_path, tables.LANDED_ARCHIVES, landed_rows({"early.zip": zip_of({"b.dat": "B"})}))

@@ -91,11 +91,11 @@ FROM_LINES = {
     ),
     "dashboard_bias": (
         DASHBOARD,
-        [(1990, 1, 1, 0.0, 0.0, 0.0, 0.0), (2024, 6, 4, 220 / 6, 55.0, 60.0, 55.0), (None, 7, 5, 220 / 7, 44.0, 20, 20)],
+        [(1990, 1, 1, 0, 0, 0, 0), (2024, 6, 4, 220 / 6, 55, 60, 55), (None, 7, 5, 220 / 7, 44, 20, 20)],
     ),
     "postcode_drilldown": (
         [
-            *(line(price=1, signed="20231231", settled=settled) for settled in ("20240201", "20240201", "20250101", "")),
+            *(line(price=1, signed="20231231", settled=day) for day in ("20240201", "20240201", "20250101", "")),
             line(signed="20240101"),
             line(signed="20231231", postcode="02000"),
         ],
@@ -170,7 +170,7 @@ FROM_LINES = {
         [(2023, name, rank, 1, 1 / 11, None) for rank, name in enumerate("ABCDEFGHIJ", 1)]
         + [(2024, "K", 1, 1, 1.0, 11), (2021, "A", 1, 1, 1.0, None)],
     ),
-    "postcode_map_bands": (MARKET[:7], [(2023, "2000", 4, 25.0, 2), (2023, "2001", 1, 25.0, 2), (2023, "2002", 1, 5, 1)]),
+    "postcode_map_bands": (MARKET[:7], [(2023, "2000", 4, 25, 2), (2023, "2001", 1, 25, 2), (2023, "2002", 1, 5, 1)]),
     "cleaned_price_trends": (
         [line(price=1000), line(price=2000), line(id=2, price=999), line(id=3, interest=99)]
         + [line(id=each, dealing="D") for each in (4, 5)]
