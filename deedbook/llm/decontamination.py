@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.arrays import GOLDEN, SPANS, Spans, chunks, lists, offsets_of, owners_at, ranges
+from deedbook.llm.arrays import GOLDEN, SPANS, Spans, chunks, lists, offsets_of, owners_at
 from deedbook.llm.frames import Columns, annotate, ship, spare_name, store, text_bytes
 from deedbook.llm.texts import NON_ALPHANUMERIC, Words
 

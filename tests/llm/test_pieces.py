@@ -37,7 +37,7 @@ def model_file(algorithm, scores, normaliser=b""):
 
 def test_ids_equal_those_of_the_sentencepiece_library(spark, tmp_path, small_dir, library):
     draw = random.Random(1)
-    soups = [library.decode(draw.choices(range(259, 32_000), k=60)).replace(" ", draw.choice(["", " ", "  "])) for _ in range(300)]
+    soups = [library.decode(draw.choices(range(259, 32_000), k=60)).replace(" ", gap) for gap in ["", " ", "  "] * 100]
     texts = [*soups, *(f"a{' ' * count}b" for count in range(70)), " ", "a▁ b ▁", "<s></s><0x41>", "\r\r\r;\r\n"]
     texts += ["a" * 50_000, "語" * 20_000, prose(1, 100_000), Path(random.__file__).read_text()]
     rows = with_odd_rows(texts) + read_documents(small_dir)
