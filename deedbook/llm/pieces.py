@@ -43,6 +43,7 @@ _FALLBACK_PENALTY = 10.0
 _ID = np.dtype("<i4")
 _MAX_MODEL_BYTES = 64 << 20
 _CACHE_ENTRIES = 1 << 18
+_CACHED_WORD_BYTES = 48
 
 # The input label of the arc that emits a piece and returns to the start state.
 _EPSILON = ""
@@ -117,8 +118,9 @@ class Transducer:
 
     @cached_property
     def encode(self):
-        """From UTF-8 text to packed ids. Each worker remembers the most recent words."""
-        return lru_cache(_CACHE_ENTRIES)(self._shortest_path)
+        """From UTF-8 text to packed ids. Each worker remembers the most recent short words."""
+        remembered = lru_cache(_CACHE_ENTRIES)(self._shortest_path)
+        return lambda utf8: remembered(utf8) if len(utf8) <= _CACHED_WORD_BYTES else self._shortest_path(utf8)
 
     @cached_property
     def may_follow(self):
