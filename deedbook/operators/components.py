@@ -57,7 +57,8 @@ def _large_stars(links: DataFrame, unfinished: DataFrame) -> DataFrame:
 def _small_stars(links: DataFrame) -> DataFrame:
     """Bring each node's links to smaller nodes together, and attach all their ends to the smallest."""
     merge = partial(_merge_batches, batch_links=max(2, hot_key_rows(links)))
-    combined = links.mapInArrow(merge, links.schema)
+    # Sorted, so that a task that is run again forms the same batches and sends on the same links.
+    combined = links.sortWithinPartitions("node", "parent").mapInArrow(merge, links.schema)
     return materialize(combined.repartition("node").sortWithinPartitions("node").mapInArrow(merge, links.schema))
 
 
