@@ -70,7 +70,7 @@ def test_query_equals_its_definition(awkward_dir, answers, name):
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
 def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, tiny_tasks, monkeypatch, name):
-    found, search = [], joins._hot_key_counts
-    monkeypatch.setattr(joins, "_hot_key_counts", lambda *arguments: found.append(search(*arguments)) or found[-1])
+    found, search = [], joins._hottest
+    monkeypatch.setattr(joins, "_hottest", lambda *arguments: found.append(search(*arguments)) or found[-1])
     assert_equals_definition(awkward_dir, name, *answer(spark, awkward_dir, name))
     assert any(found)
