@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -27,17 +26,19 @@ from deedbook.llm.frames import (
     ROW_KEY,
     Columns,
     attach,
+    in_few_files,
     map_chunks,
     row_key,
     spare_name,
     store,
+    store_small,
     stored_result,
     text_bytes,
     unpack,
 )
 from deedbook.llm.texts import Words
 from deedbook.operators.components import smallest_connected
-from deedbook.operators.joins import lookup_join
+from deedbook.operators.joins import broadcast_if_small, lookup_join
 
 # A signature value is a rank in its upper bits and a uniform fraction in these lower ones.
 _FRACTION_BITS = np.uint64(40)
@@ -67,8 +68,8 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    name = spare_name(docs, "group")
-    groups = _find_groups(docs, shingle_words, Fraction(threshold).limit_denominator(), bands, band_size, block_shingles)
+    name, ratio = spare_name(docs, "group"), Fraction(threshold).limit_denominator()
+    groups = _find_groups(docs, shingle_words, ratio, bands, band_size, block_shingles)
     grouped = unpack(attach(docs, groups, name), name)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -91,7 +92,7 @@ def super_minhash(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.nd
     The shuffles advance one Fisher-Yates step per rank, and a set stops as soon as none of its slots is unset,
     since no later rank can win. A step's slot is found by undoing the earlier swaps, so no permutation is stored.
     """
-    signatures = np.full((len(offsets) - 1, size), _UNSET)
+    signatures = np.full((len(offsets) - 1, size), _UNSET, np.uint64)
     owners, swaps = owners_of(offsets), []
     for rank in range(size):
         elements = elements + GOLDEN
@@ -118,29 +119,34 @@ def _find_groups(
     texts = docs.select(row_key().alias("row"), text_bytes().alias("text"))
     sketch = partial(_sketch, shingle_words, bands, band_size)
     sketches = store(map_chunks(texts, sketch, f"row {ROW_KEY}, size long, digest binary, buckets array<long>"))
-    nodes = store(
+    distinct = (
         sketches.where("size > 0")
         .groupBy("digest", "size", "buckets")
         .agg(F.min("row").alias("row"), F.min("row.doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    nodes = store(in_few_files(distinct).withColumn("node", F.monotonically_increasing_id()))
     members = _bucket_members(nodes)
-    candidates = store(nodes.join(members.select("node").distinct(), "node").select("row", "node"))
-    shingle = partial(_full_sets, shingle_words)
-    sets = store(map_chunks(texts.join(candidates, "row"), shingle, "node long, shingles array<long>").distinct())
+    candidates = _pick(texts, nodes.join(members.select("node").distinct(), "node").select("row", "node"), "row")
+    sets = map_chunks(candidates, partial(_full_sets, shingle_words), "node long, shingles array<long>")
+    sets = store_small(sets.distinct())
 
     parents = smallest_connected(_pivot_links(members, sets, threshold))
     further = _remaining_links(members, sets, parents, threshold, block_shingles)
     if not further.isEmpty():
         parents = smallest_connected(parents.unionByName(further))
 
-    rooted = store(nodes.join(parents, "node", "left").select("digest", "doc_id", "copies", _root()))
-    names = store(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("nodes")))
-    named = store(lookup_join(rooted, names, ["root"], counted="nodes").select("digest", "copies", "component_id"))
+    rooted = store_small(nodes.join(parents, "node", "left").select("digest", "doc_id", "copies", _root()))
+    names = store_small(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("nodes")))
+    named = store_small(lookup_join(rooted, names, ["root"], counted="nodes").drop("root", "doc_id", "nodes"))
     rows = sketches.select("row", "digest", F.col("size").alias("n_shingles"))
     worded = lookup_join(rows.where("n_shingles > 0"), named, ["digest"], counted="copies")
     wordless = rows.where("n_shingles = 0").withColumn("component_id", F.col("row.doc_id"))
-    return worded.drop("copies").unionByName(wordless).drop("digest").distinct()
+    return in_few_files(worded.drop("copies").unionByName(wordless).drop("digest").distinct())
+
+
+def _pick(bulky: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join texts or sets to a table of keys. They stay in place if that is measured small, and are shuffled if not."""
+    return bulky.join(broadcast_if_small(store_small(wanted)), key)
 
 
 def _root() -> Column:
@@ -156,13 +162,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """(bucket, node, size, pivot) for the buckets of several nodes."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-    return store(lookup_join(entries, store(buckets.where("nodes > 1")), ["bucket"], counted="nodes").drop("nodes"))
+    shared = store_small(buckets.where("nodes > 1"))
+    return store_small(lookup_join(entries, shared, ["bucket"], counted="nodes").drop("nodes"))
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = store(members.where("node != pivot").select("node", F.col("pivot").alias("parent")).distinct())
-    pivots = store(sets.toDF("parent", "theirs").join(pairs.groupBy("parent").count(), "parent"))
-    compared = lookup_join(pairs.join(sets, "node"), pivots, ["parent"], counted="count")
+    pairs = store_small(members.where("node != pivot").select("node", F.col("pivot").alias("parent")).distinct())
+    pivots = _pick(sets.toDF("parent", "theirs"), pairs.groupBy("parent").count(), "parent")
+    compared = lookup_join(sets.join(broadcast_if_small(pairs), "node"), pivots, ["parent"], counted="count")
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     together = F.size("shingles").cast("long") + F.size("theirs")
     return compared.where(_similar(shared, together, threshold)).select("node", "parent")
@@ -173,15 +180,15 @@ def _remaining_links(
 ) -> DataFrame:
     """Links between the roots of different groups that have similar members in one bucket."""
     others = members.where("node != pivot").join(parents, "node", "left").select("bucket", "node", "size", _root())
-    undecided = _in_divided_buckets(store(others))
+    undecided = _in_divided_buckets(store_small(others))
 
-    holdings = sets.join(undecided.select("node", "root").distinct(), "node")
+    holdings = _pick(sets, undecided.select("node", "root").distinct(), "node")
     shared = _shared_shingles(holdings.select("root", F.explode("shingles").alias("shingle")))
     reach = F.least("shared", "size")
     hopeful = _similar(reach, F.col("size") + F.greatest("smallest", reach), threshold)
     contenders = lookup_join(undecided, shared, ["root"]).where(hopeful).select("bucket", "node", "size", "root")
-    tiles = _tiles(_in_divided_buckets(store(contenders)).join(sets, "node"), block_shingles)
-    return store(map_chunks(tiles, partial(_tile_links, threshold), "node long, parent long").distinct())
+    tiles = _tiles(sets.join(broadcast_if_small(_in_divided_buckets(store_small(contenders))), "node"), block_shingles)
+    return store_small(map_chunks(tiles, partial(_tile_links, threshold), "node long, parent long").distinct())
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
@@ -198,16 +205,17 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
             F.max(F.struct("weight", "root")).alias("main"),
         )
     )
-    return store(lookup_join(members, store(buckets.where("weight > main.weight")), ["bucket"], counted="nodes"))
+    divided = store_small(buckets.where("weight > main.weight"))
+    return store_small(lookup_join(members, divided, ["bucket"], counted="nodes"))
 
 
 def _shared_shingles(holdings: DataFrame) -> DataFrame:
     """How many of each group's shingles another group has too: a bound on any overlap between their members."""
-    holdings = store(holdings.distinct())
+    holdings = store_small(holdings.distinct())
     holders = holdings.groupBy("shingle").agg(F.min("root").alias("root"), F.count("*").alias("groups"))
     own = holders.where("groups = 1").select("root", F.lit(-1).alias("shared"))
     totals = holdings.select("root", F.lit(1).alias("shared")).unionByName(own)
-    return store(totals.groupBy("root").agg(F.sum("shared").alias("shared")))
+    return store_small(totals.groupBy("root").agg(F.sum("shared").alias("shared")))
 
 
 def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -216,9 +224,9 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     major = F.ceil(F.col("main.weight") / block_shingles)
     draw = F.xxhash64("node")
     block = F.when(F.col("root") == F.col("main.root"), minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor))
-    blocks = store(
+    blocks = store_small(
         members.groupBy("bucket", block.alias("block"), minor.alias("minor"), (minor + major).alias("blocks")).agg(
-            F.collect_list(F.struct("root", "shingles")).alias("members")
+            F.sort_array(F.collect_list(F.struct("root", "shingles"))).alias("members")
         )
     )
     left = blocks.where("block < minor").selectExpr(
