@@ -28,11 +28,13 @@ from deedbook.llm.frames import (
     Columns,
     annotate,
     attach,
+    in_few_files,
     map_chunks,
     map_tasks,
     row_key,
     spare_name,
     store,
+    store_small,
     text_bytes,
 )
 from deedbook.llm.texts import Bytes, Words
@@ -71,7 +73,7 @@ def find_candidates(docs: DataFrame, split: Split, window: int, crowd: int, popu
     copies, excerpts = [], [docs.sparkSession.createDataFrame([], _EXCERPTS).limit(0)]
     for level, spread in enumerate(_spreads(window)):
         segments = _with_shared_anchor(store(map_chunks(pieces, partial(_cut, split, window, spread), _SEGMENTS)))
-        kinds = store(
+        kinds = store_small(
             segments.groupBy("anchor", "digest").agg(
                 F.sum("copies").alias("copies"), F.min(F.struct("row", "origin", "start", "length")).alias("first")
             )
@@ -103,7 +105,7 @@ def repeated_spans(candidates: Candidates, search: Callable[[pa.RecordBatch], Sp
 
     by_anchor = candidates.contested.repartition("anchor").sortWithinPartitions("anchor")
     spans = map_tasks(by_anchor, task, f"row {ROW_KEY}, start int, end int").unionByName(candidates.copies)
-    return spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return in_few_files(spans.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
 def apply_spans(docs: DataFrame, spans: DataFrame, remove: Callable[..., Columns], schema: str) -> DataFrame:
@@ -136,8 +138,8 @@ def _spreads(window: int) -> Iterator[int]:
 
 
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
-    shared = store(segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1"))
-    return store(lookup_join(segments, shared, ["anchor"], "left_semi", "uses"))
+    shared = store_small(segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1"))
+    return store_small(lookup_join(segments, shared, ["anchor"], "left_semi", "uses"))
 
 
 def _routes(kinds: DataFrame, crowd: int, window: int, popular_units: int) -> DataFrame:
@@ -150,21 +152,21 @@ def _routes(kinds: DataFrame, crowd: int, window: int, popular_units: int) -> Da
     )
     route = F.when(F.col("rarest") == 1, F.when(F.col("kinds") > crowd, "crowded").otherwise("contested"))
     if popular_units:
-        anchors = store(anchors)
+        anchors = store_small(anchors)
         ranked = anchors.where(F.col("kinds") <= crowd).orderBy(F.desc(F.col("uses") / F.col("units")), "anchor")
         top = ranked.limit(popular_units // window).toArrow()
         chosen = top["anchor"].to_numpy()[np.cumsum(top["units"].to_numpy()) <= popular_units]
         if len(chosen):
             route = F.when(F.expr(f"anchor IN ({', '.join(map(str, chosen))})"), "popular").otherwise(route)
-    return store(anchors.select("anchor", "kinds", route.alias("route")).where("route IS NOT NULL"))
+    return store_small(anchors.select("anchor", "kinds", route.alias("route")).where("route IS NOT NULL"))
 
 
 def _fetch(pieces: DataFrame, wanted: DataFrame, split: Split) -> DataFrame:
     """Cut the wanted segments out of their pieces. A repeated row gives each of them once."""
     request = F.struct("first.start", "first.length", "copies", "anchor", "route")
-    requests = store(wanted.groupBy("first.row", "first.origin").agg(F.collect_list(request).alias("requests")))
-    excerpts = map_chunks(pieces.join(requests, ["row", "origin"]), partial(_excerpts, split), _EXCERPTS)
-    return store(excerpts.distinct())
+    requests = wanted.groupBy("first.row", "first.origin").agg(F.sort_array(F.collect_list(request)).alias("requests"))
+    excerpts = map_chunks(pieces.join(store_small(requests), ["row", "origin"]), partial(_excerpts, split), _EXCERPTS)
+    return store_small(excerpts.distinct())
 
 
 def _excerpts(split: Split, pieces: pa.RecordBatch) -> Columns:
