@@ -169,12 +169,13 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     labelled = docs.select("doc_id", row_key().alias("row"), text_bytes().alias("text")).join(drawn, "doc_id")
-    sample = store(annotate(labelled, _families, ", ".join(f"{name} long" for name in _FAMILIES), F.col("text")))
-    kept = sample.select("row", "toxic", *_FAMILIES)
+    sample = annotate(labelled, _families, ", ".join(f"{name} long" for name in _FAMILIES), F.col("text"))
+    sample = store(sample.withColumn("number", F.monotonically_increasing_id()))
+    kept = sample.select("row", "toxic", *_FAMILIES, "number")
     for family in _FAMILIES:
         kept = kept.groupBy("toxic", family).agg(F.min(F.struct(*kept.columns)).alias("first")).select("first.*")
-    kept = F.broadcast(kept.select("row").orderBy(F.xxhash64("row")).limit(limit))
-    return store_small(sample.join(kept, "row").select("text", "toxic").distinct())
+    kept = store(kept.orderBy(F.xxhash64("row")).limit(limit).select("number"))
+    return sample.join(F.broadcast(kept), "number").select("text", "toxic")
 
 
 def _words(texts: pa.Array) -> Words:
