@@ -44,18 +44,25 @@ def remove_repeated_bytes(
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The order of the rotations of a text that ends in a unique symbol, by prefix doubling."""
-    size, step = len(symbols), 1
-    bits = max(size, int(symbols.max())).bit_length()
-    rank, places = symbols.astype(np.int64), np.arange(size)
+    """The order of the rotations of a text that ends in a unique symbol, by prefix doubling.
+
+    A pass sorts by as many successive ranks as fit one word, so the first passes do more than double the prefix.
+    """
+    size, depth, highest = len(symbols), 1, int(symbols.max())
+    rank, sorted_rank, places = symbols.astype(np.int32), np.zeros(size, np.int32), np.arange(size)
     while True:
-        pairs = rank << bits | np.roll(rank, -step)
-        order, pairs = _sorted_with_places(pairs, places, 2 * bits)
-        sorted_rank = offsets_of(pairs[1:] != pairs[:-1])
-        if sorted_rank[-1] == size - 1:
+        bits = max(highest.bit_length(), 1)
+        parts = max((63 - size.bit_length()) // bits, 2)
+        keys = rank.astype(np.int64)
+        for part in range(1, parts):
+            keys <<= bits
+            keys |= np.roll(rank, -part * depth)
+        order, keys = _sorted_with_places(keys, places, parts * bits)
+        np.cumsum(keys[1:] != keys[:-1], dtype=np.int32, out=sorted_rank[1:])
+        depth, highest = depth * parts, int(sorted_rank[-1])
+        if highest == size - 1:
             return order
         rank[order] = sorted_rank
-        step *= 2
 
 
 class BurrowsWheeler:
@@ -104,12 +111,7 @@ class BurrowsWheeler:
         return np.concatenate([low[plain] + jumps, starts[groups[:-1]]]), np.concatenate([high[plain] + jumps, ends])
 
 
-@stored_result
-def _find_spans(docs: DataFrame, min_length: int, shard_bytes: int, crowd: int) -> DataFrame:
-    return repeated_spans(find_candidates(docs, Bytes, min_length, crowd), partial(_search, min_length), shard_bytes)
-
-
-def _search(min_length: int, shard: pa.RecordBatch) -> Spans:
+def search_shard(min_length: int, shard: pa.RecordBatch) -> Spans:
     """The repeats among a shard's segments. Each ends in a symbol of its own, which no match can cross."""
     texts = Bytes(shard["text"])
     symbols = np.insert(texts.codes.astype(np.int32), texts.offsets[1:], 256 + np.arange(len(shard)))
@@ -120,14 +122,24 @@ def _search(min_length: int, shard: pa.RecordBatch) -> Spans:
     return Spans(texts.offsets, starts, starts + min_length)
 
 
+@stored_result
+def _find_spans(docs: DataFrame, min_length: int, shard_bytes: int, crowd: int) -> DataFrame:
+    candidates = find_candidates(docs, Bytes, min_length, crowd)
+    return repeated_spans(candidates, partial(search_shard, min_length), shard_bytes)
+
+
 def _sorted_with_places(values: np.ndarray, places: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """A stable order and the sorted values. Where both fit one word, a plain sort finds them several times faster."""
     place_bits = len(values).bit_length()
     if value_bits + place_bits > 63:
         order = np.argsort(values, kind="stable")
         return order, values[order]
-    keys = np.sort(values << place_bits | places)
-    return keys & (1 << place_bits) - 1, keys >> place_bits
+    keys = values << place_bits
+    keys |= places
+    keys.sort()
+    order = keys & (1 << place_bits) - 1
+    keys >>= place_bits
+    return order, keys
 
 
 def _remove(whole_characters: bool, texts: pa.Array, found: pa.ListArray) -> Columns:

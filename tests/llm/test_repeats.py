@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from deedbook.llm import queries
 from deedbook.llm.segments import find_candidates
 from deedbook.llm.substring_dedup import SuffixAutomaton, remove_repeated_words
-from deedbook.llm.suffix_dedup import BurrowsWheeler, remove_repeated_bytes, suffix_array
+from deedbook.llm.suffix_dedup import BurrowsWheeler, remove_repeated_bytes, search_shard, suffix_array
 from deedbook.llm.texts import Bytes, Words
 from tests.llm.corpus import (
     assert_columns_pass_through,
@@ -117,6 +117,15 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(symbols, l
     assert found[1:-1].tolist() == [min(limit, length) for length in expected]
 
 
+@given(
+    st.lists(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"0123456789", b"456789xyz"])).map(b"".join), min_size=1),
+    st.integers(1, 24),
+)
+def test_a_shard_search_marks_exactly_the_repeated_windows(texts, width):
+    spans = search_shard(width, pa.record_batch({"text": texts}))
+    assert (~spans.outside()).tolist() == [mark for marks in repeat_marks(texts, width) for mark in marks]
+
+
 @given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=20), st.integers(1, 2)), min_size=1), st.text("abcd"))
 def test_matching_statistics_are_the_longest_repeated_suffixes(segments, stream):
     def occurrences(part):
