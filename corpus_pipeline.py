@@ -14,6 +14,10 @@ from deedbook.llm import decontamination, near_duplicates, pieces, suffix_dedup,
 from deedbook.llm.frames import row_key, stored_result
 from deedbook.llm.queries import default_piece_model, read_table
 
+_PASSAGE_WORDS = 51
+# Ordinary prose takes more bytes than this for that many words.
+_PASSAGE_BYTES = 200
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the labelled ones does not predict to be toxic."""
@@ -28,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated string of 400 bytes out of the texts. A document stays even if nothing is left of it."""
-    cut = suffix_dedup.remove_repeated_bytes(_wrapped(docs), whole_characters=True)
+    """Cut out every repeated string of over 50 words or of 200 bytes. A document stays even if nothing is left."""
+    cut = suffix_dedup.remove_repeated_passages(_wrapped(docs), _PASSAGE_WORDS, _PASSAGE_BYTES)
     text = F.col("kept_bytes").cast("string")
     shortened = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:

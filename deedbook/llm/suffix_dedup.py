@@ -13,11 +13,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedbook.llm.arrays import SPANS, Spans, offsets_of, owners_at, ranges, run_offsets
-from deedbook.llm.frames import Columns, stored_result
+from deedbook.llm.frames import (
+    ROW_KEY,
+    Columns,
+    attach,
+    in_few_files,
+    map_chunks,
+    row_key,
+    store_small,
+    stored_result,
+    text_bytes,
+)
 from deedbook.llm.segments import apply_spans, find_candidates, repeated_spans
-from deedbook.llm.texts import Bytes, binary_array
+from deedbook.llm.texts import Bytes, Words, binary_array
 
 _RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
 _MAX_CONTINUATION_BYTES = 3
@@ -43,6 +54,19 @@ def remove_repeated_bytes(
     return apply_spans(docs, spans, partial(_remove, whole_characters), _RESULT)
 
 
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int, min_length: int, shard_bytes: int = 256 << 10, crowd: int = 128
+) -> DataFrame:
+    """`remove_repeated_bytes` with whole characters, which also removes shorter repeats of `min_words` words.
+
+    Words are separated by ASCII white space. Stretches whose words are so short that `min_words` of them fall below
+    `min_length` are searched again, and lose what they repeat among themselves down to the fewest bytes that so many
+    words can take. Searching all text that finely would cost more, and would cut single sentences out of prose.
+    """
+    spans = _find_passages(docs, min_words, min_length, shard_bytes, crowd)
+    return apply_spans(docs, spans, partial(_remove, True), _RESULT)
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The order of the rotations of a text that ends in a unique symbol, by prefix doubling.
 
@@ -128,6 +152,38 @@ def _find_spans(docs: DataFrame, min_length: int, shard_bytes: int, crowd: int)
     return repeated_spans(candidates, partial(search_shard, min_length), shard_bytes)
 
 
+@stored_result
+def _find_passages(docs: DataFrame, min_words: int, min_length: int, shard_bytes: int, crowd: int) -> DataFrame:
+    spans = _find_spans(docs, min_length, shard_bytes, crowd)
+    texts = docs.select(row_key().alias("row"), text_bytes().alias("text"))
+    find = partial(_stretches_of_short_words, min_words, min_length)
+    stretches = store_small(map_chunks(texts, find, f"row {ROW_KEY}, origin int, text binary"))
+    if stretches.isEmpty():
+        return spans
+    stretches = stretches.withColumn("doc_id", F.xxhash64("row", "origin"))
+    found = attach(stretches, _find_spans(stretches, 2 * min_words - 1, shard_bytes, crowd), "found")
+    short = found.select("row", "origin", F.inline("found.spans"))
+    short = short.select("row", *((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    both = spans.select("row", F.inline("spans")).unionByName(short)
+    return in_few_files(both.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+
+
+def _stretches_of_short_words(min_words: int, min_length: int, texts: pa.RecordBatch) -> Columns:
+    """The stretches that hold all strings of `min_words` words with fewer than `min_length` bytes."""
+    words = Words(texts["text"])
+    first = ranges(words.offsets[:-1], np.maximum(words.counts - min_words + 1, 0))
+    last = first + min_words - 1
+    # A repeat may take in as little as one byte of its first word and of its last.
+    short = words.starts[last] - words.ends[first] + 2 < min_length
+    first, last = first[short], last[short]
+    spans = Spans(words.source.offsets, words.starts[first], words.ends[last])
+    return {
+        "row": texts["row"].take(spans.owners),
+        "origin": spans.local()[0],
+        "text": words.source.excerpts(spans.starts, spans.ends),
+    }
+
+
 def _sorted_with_places(values: np.ndarray, places: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """A stable order and the sorted values. Where both fit one word, a plain sort finds them several times faster."""
     place_bits = len(values).bit_length()

@@ -1,3 +1,6 @@
+import random
+import string
+
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -53,6 +56,33 @@ def test_a_shortened_text_gets_its_new_length(spark, data_dir):
     assert_same_rows(cut, [(1, "é", "en", "s", 1), (2, "ü!", "en", "s", 2)])
 
 
+def short_words(seed, lengths) -> str:
+    """Words of these lengths, made up for the test."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths)
+
+
+def test_a_repeated_passage_of_51_words_goes_however_short_they_are(spark, data_dir):
+    shapes = [[1] * 51, [2] * 51, [1] * 90, [2] * 4 + [3] * 47, [2] * 3 + [3] * 48, [3] * 51, [5] * 51]
+    passages = [short_words(seed, lengths) for seed, lengths in enumerate(shapes)]
+    assert [len(each) for each in passages] == [101, 152, 179, 199, 200, 203, 305]
+    rows, expected = [], []
+    for seed, passage in enumerate(passages):
+        for doc_id, mark in [(seed, "<"), (None, "\n")]:
+            before, after = (prose(f"{side}{seed}{mark}", 30) for side in "ab")
+            rows.append((doc_id, f"{before}{mark}{passage}{mark}{after}"))
+            expected.append((doc_id, f"{before}{mark}{mark}{after}"))
+    rows.append((100, f"{passages[0]}({passages[-1]}){passages[1]}"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, frame(spark, rows), data_dir)
+    assert_same_rows(rows_of(cut, "doc_id", "text"), [*expected, (100, "()")])
+
+
+def test_a_shared_sentence_and_unrepeated_short_words_stay(spark, data_dir):
+    sentence = short_words("sentence", [5] * 30)
+    docs = frame(spark, [(seed, f"{sentence} {prose(seed, 60)} {short_words(seed, [1] * 80)}") for seed in range(2)])
+    assert_same_rows(corpus_pipeline.cut_repeated_passages(spark, docs, data_dir), docs)
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[]))
     assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "token_ids", "round_trip"]
