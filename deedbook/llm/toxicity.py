@@ -10,7 +10,7 @@ curve calibrates.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,22 +21,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.arrays import lists, mix, offsets_of, owners_of, run_offsets, structs
+from deedbook.llm.arrays import flatten, lists, mix, offsets_of, owners_of, run_offsets, structs
 from deedbook.llm.frames import (
+    ROW_KEY,
     Columns,
     annotate,
+    attach,
     map_chunks,
     most_frequent,
     row_key,
     ship,
+    spare_name,
     store,
     store_small,
     text_bytes,
 )
 from deedbook.llm.texts import NON_ALPHANUMERIC, Words
-from deedbook.sources.scratch import scratch_scope
+from deedbook.sources.scratch import scratch_path, scratch_scope
 
 _RESULT = "score double, passages array<struct<start: int, end: int, log_odds: double, e_value: double>>"
+_TAIL = "struct<word: binary, score: long, less_clean: long, less_toxic: long>"
 
 # Word scores are whole thousandths of a nat, so that sums do not depend on what else is in the batch.
 _UNITS_PER_NAT = 1000
@@ -47,6 +51,9 @@ _MIN_DOCUMENTS = 2
 _MAX_WORD_BYTES = 64
 _STEM_BYTES = 5
 
+# The longest spelling, its offset and three scores.
+_BYTES_PER_BROADCAST_TERM = _MAX_WORD_BYTES + 4 * 8
+
 
 class ExtremeValueLaw(NamedTuple):
     """A clean text of n words is expected to have n * exp(`log_density` - `decay` * s) segments of s or more."""
@@ -66,6 +73,8 @@ class ToxicityModel(NamedTuple):
     law: ExtremeValueLaw
     max_e_value: float
     calibration: tuple[float, float] = (0.0, 0.0)
+    tail: DataFrame | None = None
+    """The terms that `vocabulary` has no room for, with their score and those with one example left out."""
 
 
 class Passages(NamedTuple):
@@ -80,7 +89,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_vocabulary: int = 1 << 18,
+    broadcast_bytes: int = 64 << 20,
     prior_strength: float = 30.0,
     toll: float = 0.5,
     max_e_value: float = 0.01,
@@ -91,20 +100,31 @@ def fit_toxicity(
     once, lest their ordinary words look toxic. The Dirichlet prior adds `prior_strength` documents to each word,
     shared out like the corpus. Both calibrations use scores that leave the document's own label out. Without any
     toxic example, nothing is found toxic.
+
+    Every word and stem that occurs in two examples gets a score; a word of over 64 bytes is known by its stem only.
+    The most frequent terms are broadcast, up to `broadcast_bytes`. The others stay a stored table and are joined to
+    the texts, which costs a shuffle and does not change the result.
     """
+    tail, tail_path = None, scratch_path(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
-        counted = map_chunks(examples, _count_words, "word binary, count long, toxic long")
+        counted = map_chunks(examples.drop("doc_id"), _count_words, "word binary, count long, toxic long")
         counts = store_small(counted.groupBy("word").agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic")))
         total, toxic = (value or 0 for value in counts.agg(F.sum("count"), F.sum("toxic")).first())
         eligible = (F.col("count") >= _MIN_DOCUMENTS) & (F.length("word") <= _MAX_WORD_BYTES)
-        known = most_frequent(counts.where(eligible & F.lit(0 < toxic < total)), max_vocabulary)
+        terms = counts.where(eligible & F.lit(0 < toxic < total))
+        known = most_frequent(terms, broadcast_bytes // _BYTES_PER_BROADCAST_TERM)
         in_toxic = np.append(known["toxic"].to_numpy(), 0)
         in_clean = np.append(known["count"].to_numpy(), 0) - in_toxic
         scores = partial(_word_scores, (toxic + 1) / (total + 2), prior_strength, toll)
         left_out = np.stack([scores(in_toxic, in_clean - 1), scores(in_toxic - 1, in_clean)])
         vocabulary = known["word"].combine_chunks()
         model = ToxicityModel(vocabulary, scores(in_toxic, in_clean), ExtremeValueLaw(1.0, 0.0), max_e_value)
+        rest = terms.where(F.col("count") < pc.min(known["count"]).as_py()) if len(known) else terms
+        if not rest.isEmpty():
+            map_chunks(rest, partial(_score_terms, scores), _TAIL).write.parquet(tail_path)
+            tail = docs.sparkSession.read.parquet(tail_path)
+        examples = _with_tail(examples, model._replace(tail=tail), "tail").drop("doc_id")
 
         def trial(rows: DataFrame, candidate: ToxicityModel) -> dict[str, np.ndarray]:
             score = partial(_score_examples, ship(docs.sparkSession, (candidate, left_out)))
@@ -114,7 +134,7 @@ def fit_toxicity(
         clean = trial(examples.where("toxic = 0"), model)
         model = model._replace(law=fit_extreme_value_law(clean["best"], clean["words"]))
         scored = trial(examples, model)
-    return model._replace(calibration=_fit_logistic(scored["evidence"], scored["toxic"]))
+    return model._replace(calibration=_fit_logistic(scored["evidence"], scored["toxic"]), tail=tail)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,7 +143,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a half-open range of bytes, its log-odds and its E-value. Only the text decides, so repeated rows
     agree. A null or empty text has no passage and scores no higher than any other text.
     """
-    scored = annotate(docs, partial(_score_texts, ship(docs.sparkSession, model)), _RESULT, text_bytes())
+    score, name = partial(_score_texts, ship(docs.sparkSession, model._replace(tail=None))), spare_name(docs, "tail")
+    scored = annotate(_with_tail(docs, model, name), score, _RESULT, text_bytes(), F.col(name)).drop(name)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -164,7 +185,7 @@ def fit_extreme_value_law(best: np.ndarray, words: np.ndarray) -> ExtremeValueLa
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """(text, toxic) of a sample, of which one document per label stays wherever several share a minimum hash."""
+    """(doc_id, text, toxic) of a sample, of which one row per label stays wherever several share a minimum hash."""
     verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
@@ -175,7 +196,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     for family in _FAMILIES:
         kept = kept.groupBy("toxic", family).agg(F.min(F.struct(*kept.columns)).alias("first")).select("first.*")
     kept = store(kept.orderBy(F.xxhash64("row")).limit(limit).select("number"))
-    return sample.join(F.broadcast(kept), "number").select("text", "toxic")
+    return sample.join(F.broadcast(kept), "number").select("doc_id", "text", "toxic")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -188,12 +209,40 @@ def _terms(words: Words) -> pa.Array:
     return pa.concat_arrays([words.vocabulary, stems])
 
 
-def _places(words: Words, model: ToxicityModel) -> np.ndarray:
-    """Where the model has each word, and in a second row its stem."""
-    places = pc.index_in(_terms(words), model.vocabulary.cast(pa.large_binary())).fill_null(len(model.vocabulary))
+def _places(words: Words, model: ToxicityModel, tail: pa.StructArray) -> np.ndarray:
+    """Where the model has each word, and in a second row its stem. Places in `tail` follow its `word_scores`."""
+    terms, unknown = _terms(words), len(model.vocabulary)
+    in_head = pc.index_in(terms, model.vocabulary.cast(pa.large_binary()))
+    in_tail = pc.index_in(terms, tail.field("word").cast(pa.large_binary()))
+    places = pc.coalesce(in_head, pc.add(in_tail, unknown + 1)).fill_null(unknown)
     return places.to_numpy().reshape(2, -1).take(words.ids, axis=1)
 
 
+def _distinct_terms(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words and stems of a batch, and each distinct pair of a text's number and a place among them."""
+    terms = _terms(words).dictionary_encode()
+    size = len(terms.dictionary)
+    pairs = np.sort(words.owners * size + terms.indices.to_numpy().reshape(2, -1).take(words.ids, axis=1), axis=None)
+    return terms.dictionary, *np.divmod(pairs[run_offsets(pairs)[:-1]], max(size, 1))
+
+
+def _with_tail(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Add the column `name`, which lists the rows of the model's tail whose term occurs in the text."""
+    if model.tail is None:
+        return docs.withColumn(name, F.lit(None).cast(f"array<{_TAIL}>"))
+    texts = docs.select(row_key().alias("row"), text_bytes().alias("text"))
+    outside = partial(_terms_outside, ship(docs.sparkSession, model.vocabulary))
+    found = map_chunks(texts, outside, f"row {ROW_KEY}, word binary").join(model.tail, "word")
+    listed = found.groupBy("row").agg(F.collect_set(F.struct(*model.tail.columns)).alias("terms"))
+    return attach(docs, listed, name).withColumn(name, F.col(name)["terms"])
+
+
+def _terms_outside(vocabulary: Broadcast, texts: pa.RecordBatch) -> Columns:
+    terms, owners, ids = _distinct_terms(_words(texts["text"]))
+    outside = ~pc.is_in(terms, vocabulary.value.cast(pa.large_binary())).to_numpy(zero_copy_only=False)[ids]
+    return {"row": texts["row"].take(owners[outside]), "word": terms.take(ids[outside])}
+
+
 def _families(texts: pa.Array) -> Columns:
     words = _words(texts)
     starts, hashes = words.window_hashes(_FAMILY_SHINGLE_WORDS)
@@ -206,13 +255,9 @@ def _families(texts: pa.Array) -> Columns:
 
 def _count_words(examples: pa.RecordBatch) -> Columns:
     """In how many documents each word or stem occurs, and in how many toxic ones."""
-    words = _words(examples["text"])
-    terms = _terms(words).dictionary_encode()
-    size = len(terms.dictionary)
-    pairs = np.sort(words.owners * size + terms.indices.to_numpy().reshape(2, -1).take(words.ids, axis=1), axis=None)
-    owners, ids = np.divmod(pairs[run_offsets(pairs)[:-1]], max(size, 1))
-    toxic = np.bincount(ids[examples["toxic"].to_numpy()[owners] == 1], minlength=size)
-    return {"word": terms.dictionary, "count": np.bincount(ids, minlength=size), "toxic": toxic}
+    terms, owners, ids = _distinct_terms(_words(examples["text"]))
+    toxic = np.bincount(ids[examples["toxic"].to_numpy()[owners] == 1], minlength=len(terms))
+    return {"word": terms, "count": np.bincount(ids, minlength=len(terms)), "toxic": toxic}
 
 
 def _word_scores(share: float, strength: float, toll: float, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
@@ -221,6 +266,17 @@ def _word_scores(share: float, strength: float, toll: float, in_toxic: np.ndarra
     return np.rint((toxic_odds - clean_odds - toll) * _UNITS_PER_NAT).astype(np.int64)
 
 
+def _score_terms(scores: Callable[[np.ndarray, np.ndarray], np.ndarray], counts: pa.RecordBatch) -> Columns:
+    in_toxic = counts["toxic"].to_numpy()
+    in_clean = counts["count"].to_numpy() - in_toxic
+    return {
+        "word": counts["word"],
+        "score": scores(in_toxic, in_clean),
+        "less_clean": scores(in_toxic, in_clean - 1),
+        "less_toxic": scores(in_toxic - 1, in_clean),
+    }
+
+
 def _scan(model: ToxicityModel, scores: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, Passages]:
     """Each text's best segment in nats, its evidence, and the significant passages of all texts.
 
@@ -254,15 +310,19 @@ def _scan(model: ToxicityModel, scores: np.ndarray, offsets: np.ndarray) -> tupl
 
 def _score_examples(shipped: Broadcast, examples: pa.RecordBatch) -> Columns:
     (model, left_out), words, toxic = shipped.value, _words(examples["text"]), examples["toxic"].to_numpy()
-    scores = left_out[toxic[words.owners], _places(words, model)].sum(axis=0) // 2
+    tail, _ = flatten(examples["tail"])
+    left_out = np.hstack([left_out, [tail.field(name).to_numpy() for name in ("less_clean", "less_toxic")]])
+    scores = left_out[toxic[words.owners], _places(words, model, tail)].sum(axis=0) // 2
     best, evidence, _ = _scan(model, scores, words.offsets)
     return {"toxic": toxic, "words": words.counts, "best": best, "evidence": evidence}
 
 
-def _score_texts(shipped: Broadcast, texts: pa.Array) -> Columns:
-    model, words = shipped.value, _words(texts)
-    _, evidence, found = _scan(model, model.word_scores[_places(words, model)].sum(axis=0) // 2, words.offsets)
-    starts, ends = words.starts[found.starts], words.ends[found.ends - 1]
+def _score_texts(shipped: Broadcast, texts: pa.Array, tails: pa.ListArray) -> Columns:
+    model, words, (tail, _) = shipped.value, _words(texts), flatten(tails)
+    scores = np.append(model.word_scores, tail.field("score").to_numpy())
+    _, evidence, found = _scan(model, scores[_places(words, model, tail)].sum(axis=0) // 2, words.offsets)
+    base = words.source.offsets[found.owners]
+    starts, ends = words.starts[found.starts] - base, words.ends[found.ends - 1] - base
     passages = structs(start=starts, end=ends, log_odds=found.nats, e_value=np.exp(-found.surprises))
     intercept, slope = model.calibration
     return {

@@ -78,6 +78,29 @@ def test_copies_of_a_toxic_document_do_not_taint_its_ordinary_words(spark):
     assert score_toxicity(frame(spark, [(1, f"garden1 {TEXTS[1]} garden7 garden9")]), tainted).first().predicted == 0
 
 
+def test_a_rare_insult_keeps_its_score_in_a_very_large_vocabulary(spark):
+    draw = np.random.default_rng(1)
+    listings = [" ".join(f"{number:05x}" for number in draw.permutation(135_000)) for _ in range(8)]
+    rare = [f"{prose(seed, 40, vocabulary=300)} quaxl" for seed in "abcdefg"]
+    labels = LABELS + [(doc_id, int(doc_id >= 606)) for doc_id in range(600, 615)]
+    large = fit_toxicity(frame(spark, enumerate(TEXTS + listings + rare)), frame(spark, labels, "labels"))
+    docs = frame(spark, [(1, "quaxl " * 100), (2, "unseen " * 100)])
+    assert sorted(rows_of(score_toxicity(docs, large), "doc_id", "predicted")) == [(1, 1), (2, 0)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 30_000])
+def test_joined_and_broadcast_terms_give_the_same_scores(spark, model, broadcast_bytes):
+    def results(candidate):
+        scored = score_toxicity(frame(spark, with_odd_rows(TEXTS[:40])), candidate)
+        found = scored.selectExpr("doc_id", "predicted", "score", "inline_outer(passages)")
+        return found.selectExpr("doc_id", "predicted", "start", "end", "log_odds", "score", "ln(e_value)")
+
+    docs, labels = frame(spark, enumerate(TEXTS)), frame(spark, LABELS, "labels")
+    split = fit_toxicity(docs, labels, broadcast_bytes=broadcast_bytes)
+    assert len(split.vocabulary) + split.tail.count() == len(model.vocabulary)
+    assert_same_rows(results(split), results(model))
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_nothing_is_toxic_without_a_toxic_example(spark, labels):
     docs = frame(spark, with_odd_rows(TEXTS[:2]))
