@@ -11,6 +11,7 @@ run date every record has exactly one status:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,6 +23,9 @@ from deedbook.functions.text import digest
 
 RECORD_KEY = ("source_file", "line_number", "raw_line")
 
+# So many lines of ordinary length can be typed and sorted in about 200 MB.
+LINES_PER_TASK = 200_000
+
 
 def identity() -> Column:
     """32 bytes that stand for a record."""
@@ -36,6 +40,19 @@ def distinct_records(raw: DataFrame, *derived: str) -> DataFrame:
     return raw.groupBy(*RECORD_KEY, *derived).agg(F.min("ingested_at").alias("first_loaded_at"))
 
 
+def clustered_records(raw: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """`distinct_records` in even partitions, each of which covers a part of a contract year or neighbouring years.
+
+    Replays agree in their year, so one shuffle of the bare lines both lays them out and brings them together.
+    A crowded year is cut by file, and a long file by line. Sizing the ranges takes a count and a sampling scan.
+    """
+    tasks = max(math.ceil(raw.count() / lines_per_task), raw.sparkSession.sparkContext.defaultParallelism)
+    year = f"year({layouts.typed_value('contract_date', 'contract_date_text')}) AS contract_year"
+    dated = map_fields(raw.select(*RECORD_KEY, "ingested_at")).selectExpr(*RECORD_KEY, "ingested_at", year)
+    in_ranges = dated.repartitionByRange(tasks, "contract_year", "source_file", "line_number")
+    return distinct_records(in_ranges, "contract_year").drop("contract_year")
+
+
 def compact(raw: DataFrame) -> DataFrame:
     """The raw table without its replays, remembering when and how often each record was delivered."""
     return raw.groupBy(*RECORD_KEY).agg(

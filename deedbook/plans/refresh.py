@@ -68,8 +68,8 @@ def rebuild(
 ) -> list[Table]:
     """The work of `refresh` as part of a larger job. Returns the tables that it replaced.
 
-    Raw lines are scanned and parsed once. The few records that are no sale are written along with the
-    snapshot and then taken out of it, and the derived tables read a few columns of the rest.
+    Raw lines are shuffled once, as text, and typed in the task that stores them. The few records that are no sale
+    are written along with the snapshot and then taken out of it, and the derived tables read a few columns of the rest.
     """
     draft.marks[marks.SNAPSHOT_DATE] = run_date.toordinal()
     draft.marks.pop(marks.SNAPSHOT_RAW_ID, None)
@@ -77,8 +77,8 @@ def rebuild(
         raw = draft.read(tables.RAW_RECORDS)
         draft.marks[marks.SNAPSHOT_RAW_ID] = draft.marks.get(marks.LAST_RAW_ID, 0)
     year = F.expr(f"if(status = 'accepted', contract_year, {_NO_YEAR})")
-    parsed = records.parse(records.distinct_records(raw), run_date)
-    draft.replace(tables.SALES, parsed.withColumn("contract_year", year))
+    parsed = records.parse(records.clustered_records(raw), run_date)
+    draft.replace(tables.SALES, parsed.withColumn("contract_year", year), clustered=True)
     others = draft.detach(tables.SALES, [_NO_YEAR]).select(*records.RECORD_KEY, "first_loaded_at")
     others = records.parse(others, run_date)
     if strict:
