@@ -55,3 +55,12 @@ def test_the_tables_that_hold_every_line_are_stored_compactly(spark, warehouse):
     for table in (tables.RAW_RECORDS, tables.SALES):
         [file] = [file for folder in edition.paths(table.name) for file in Path(folder).glob("*.parquet")]
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_extending_the_raw_table_joins_only_the_stored_ids_that_can_match(spark, warehouse, writes):
+    raw = raw_frame(spark, [line(price=price) for price in range(9)])
+    for offered in ("raw_id IN (1, 2, 5, 9)", "raw_id BETWEEN 4 AND 7", "false"):
+        load.extend_raw(warehouse, raw.where(offered))
+    assert sorted(rows_of(warehouse.read(tables.RAW_RECORDS), "raw_id")) == [(1,), (2,), (4,), (5,), (6,), (7,), (9,)]
+    plan = physical_plan(written_to(writes, tables.RAW_RECORDS)[1])
+    assert "GreaterThanOrEqual(raw_id,4),LessThanOrEqual(raw_id,7)" in plan
