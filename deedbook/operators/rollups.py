@@ -22,8 +22,11 @@ RECENT_SALES_SHOWN = 50
 
 
 def rollup(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: the number of sales, priced or not, and the sum and exact median of the known prices."""
-    return price_measures(tally(sales, keys, PRICE), keys)
+    """Per group: the number of sales, priced or not, and the sum and exact median of the known prices.
+
+    The tallies are stored and shuffled once more, and compress far better with each group's rows together.
+    """
+    return price_measures(tally(sales, keys, PRICE).sortWithinPartitions(*keys, "value"), keys)
 
 
 def price_measures(price_tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from deedbook.operators import records
+from deedbook.operators import records, rollups
 from deedbook.plans import load, refresh
 from deedbook.sources import tables
 from tests.support import RUN_DATE, archived_line, assert_same_rows, line, physical_plan, raw_frame, rows_of
@@ -64,3 +64,12 @@ def test_extending_the_raw_table_joins_only_the_stored_ids_that_can_match(spark,
     assert sorted(rows_of(warehouse.read(tables.RAW_RECORDS), "raw_id")) == [(1,), (2,), (4,), (5,), (6,), (7,), (9,)]
     plan = physical_plan(written_to(writes, tables.RAW_RECORDS)[1])
     assert "GreaterThanOrEqual(raw_id,4),LessThanOrEqual(raw_id,7)" in plan
+
+
+def test_a_rollup_keeps_the_tallies_of_each_group_together(spark, writes):
+    raw = raw_frame(spark, [line(postcode=2000 + at % 3, price=90 - at) for at in range(90)])
+    result = rollups.rollup(records.to_sales(raw, RUN_DATE), ["post_code"])
+    assert_same_rows(result, [("2000", 30, 1395, 46.5), ("2001", 30, 1365, 45.5), ("2002", 30, 1335, 44.5)])
+    [(_, tallies)] = writes
+    stored = rows_of(tallies.selectExpr("spark_partition_id()", "post_code", "value"))
+    assert stored == sorted(stored)
