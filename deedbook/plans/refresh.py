@@ -70,18 +70,22 @@ def rebuild(
 
     Raw lines are shuffled once, as text, and typed in the task that stores them. The few records that are no sale
     are written along with the snapshot and then taken out of it, and the derived tables read a few columns of the rest.
+    A `strict` rebuild first validates the lines where they are read, so that a refusal costs a scan and no snapshot.
     """
     draft.marks[marks.SNAPSHOT_DATE] = run_date.toordinal()
     draft.marks.pop(marks.SNAPSHOT_RAW_ID, None)
     if raw is None:
         raw = draft.read(tables.RAW_RECORDS)
         draft.marks[marks.SNAPSHOT_RAW_ID] = draft.marks.get(marks.LAST_RAW_ID, 0)
+    if strict:
+        _refuse_if_any(records.rejected(records.set_aside(raw.select(*records.RECORD_KEY, "ingested_at"), run_date)))
     year = F.expr(f"if(status = 'accepted', contract_year, {_NO_YEAR})")
     parsed = records.parse(records.clustered_records(raw), run_date)
     draft.replace(tables.SALES, parsed.withColumn("contract_year", year), clustered=True)
     others = draft.detach(tables.SALES, [_NO_YEAR]).select(*records.RECORD_KEY, "first_loaded_at")
     others = records.parse(others, run_date)
     if strict:
+        # A live source, such as a database, may have gained rows since it was validated.
         _refuse_if_any(records.rejected(others))
     sales = draft.read(tables.SALES)
     derived = [table for table in DERIVED_TABLES if table in derived or table.name in draft.folders]
@@ -132,8 +136,9 @@ def growth_between(before: Edition, after: Edition) -> DataFrame:
 
 
 def _refuse_if_any(rejects: DataFrame) -> None:
-    if count := rejects.count():
-        raise MalformedRecordsError(count, rejects.orderBy(*records.RECORD_KEY).first())
+    count, first = rejects.agg(F.count("*"), F.min(F.struct(*rejects.columns))).first()
+    if count:
+        raise MalformedRecordsError(count, first)
 
 
 def _derive(draft: Draft, table: Table, sales: DataFrame, run_date: date) -> None:

@@ -73,3 +73,10 @@ def test_a_rollup_keeps_the_tallies_of_each_group_together(spark, writes):
     [(_, tallies)] = writes
     stored = rows_of(tallies.selectExpr("spark_partition_id()", "post_code", "value"))
     assert stored == sorted(stored)
+
+
+def test_a_refused_refresh_writes_nothing(spark, warehouse, writes):
+    raw = raw_frame(spark, [line(), line(area="big", signed="20990101"), line(price="POA", signed=""), line(signed="")])
+    with pytest.raises(refresh.MalformedRecordsError, match="2 malformed .* line 2 of .*: area is 'big'"):
+        refresh.refresh(warehouse, RUN_DATE, raw.union(raw), strict=True)
+    assert writes == []
