@@ -75,11 +75,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, and a digest of what is left."""
-    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_length=400).select(
+    """What each document loses when all repeated strings of 400 bytes go, and a digest of what is left.
+
+    `n_passage_words` counts its words in repeated passages of over 50 words, also those too short to be removed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return suffix_dedup.remove_repeated_bytes(docs, min_length=400, passage_words=51).select(
         *("doc_id", "n_bytes", "n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
     )
 
 

@@ -62,16 +62,19 @@ class Candidates(NamedTuple):
     """The like for the most used anchors. Their occurrences are left out of the other two tables."""
 
 
-def find_candidates(docs: DataFrame, split: Split, window: int, crowd: int, popular_units: int = 0) -> Candidates:
+def find_candidates(
+    docs: DataFrame, split: Split, window: int, crowd: int, popular_units: int = 0, first_spread: int | None = None
+) -> Candidates:
     """Sort out the segments of all documents. At most `crowd` contested ones have the same anchor.
 
-    The popular segments have at most `popular_units` units together.
+    The popular segments have at most `popular_units` units together. An anchor may at first start at `first_spread`
+    places in its window, by default half of them. More places give fewer segments, whose anchors are shorter.
     """
     if window < 1:
         raise ValueError("A window needs at least one unit")
     pieces = docs.select(row_key().alias("row"), F.lit(0).alias("origin"), text_bytes().alias("text"))
     copies, excerpts = [], [docs.sparkSession.createDataFrame([], _EXCERPTS).limit(0)]
-    for level, spread in enumerate(_spreads(window)):
+    for level, spread in enumerate(_spreads(first_spread or window // 2)):
         segments = _with_shared_anchor(store(map_chunks(pieces, partial(_cut, split, window, spread), _SEGMENTS)))
         kinds = store_small(
             segments.groupBy("anchor", "digest").agg(
@@ -94,10 +97,20 @@ def find_candidates(docs: DataFrame, split: Split, window: int, crowd: int, popu
     return Candidates(reduce(DataFrame.unionByName, copies), contested, popular)
 
 
-def repeated_spans(candidates: Candidates, search: Callable[[pa.RecordBatch], Spans], shard_bytes: int) -> DataFrame:
-    """Run `search` on each shard of contested segments. Returns the repeated `spans` of each `row` that has any."""
+def repeated_spans(
+    candidates: Candidates,
+    search: Callable[[pa.RecordBatch], Spans],
+    shard_bytes: int,
+    sift: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+) -> DataFrame:
+    """Run `search` on each shard of contested segments. Returns the repeated `spans` of each `row` that has any.
+
+    `sift` first rids a shard of segments that can hold no repeat, and the others are packed into full shards again.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if sift:
+            batches = filter(len, map(sift, shards(batches, shard_bytes)))
         for shard in shards(batches, shard_bytes):
             spans = search(shard)
             (starts, ends), base = spans.local(), shard["start"].to_numpy()[spans.owners]
@@ -128,9 +141,8 @@ def shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.R
     yield from pending
 
 
-def _spreads(window: int) -> Iterator[int]:
+def _spreads(spread: int) -> Iterator[int]:
     """At how many places in a window its anchor may start, level by level. The fewer, the longer the anchor."""
-    spread = window // 2
     while spread > 1:
         yield spread
         spread //= _REFINEMENT

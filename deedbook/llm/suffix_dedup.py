@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.arrays import SPANS, Spans, offsets_of, owners_at, ranges, run_offsets
+from deedbook.llm.arrays import SPANS, Spans, offsets_of, owners_at, owners_of, ranges, run_offsets
 from deedbook.llm.frames import (
     ROW_KEY,
     Columns,
+    annotate,
     attach,
     in_few_files,
     map_chunks,
     row_key,
+    spare_name,
     store_small,
     stored_result,
     text_bytes,
@@ -31,6 +33,7 @@ from deedbook.llm.segments import apply_spans, find_candidates, repeated_spans
 from deedbook.llm.texts import Bytes, Words, binary_array
 
 _RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary"
+_RESULT_WITH_PASSAGES = f"{_RESULT}, n_passage_words long, passage_spans {SPANS}"
 _MAX_CONTINUATION_BYTES = 3
 
 
@@ -40,6 +43,7 @@ def remove_repeated_bytes(
     whole_characters: bool = False,
     shard_bytes: int = 256 << 10,
     crowd: int = 128,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which also starts anywhere else in the corpus.
 
@@ -48,10 +52,21 @@ def remove_repeated_bytes(
     `n_bytes`, `n_removed`, `removed_spans` (maximal half-open ranges) and `kept_bytes`. With `whole_characters`,
     a character that loses some of its bytes loses them all, so that valid UTF-8 stays valid.
 
+    A passage of many words can still be shorter than `min_length`. With `passage_words`, a second search over words
+    reports every run of that many which also starts anywhere else in the input, whatever ASCII white space separates
+    them. It removes nothing more, and adds `n_passage_words` and `passage_spans` (maximal half-open ranges of words).
+
     `shard_bytes` and `crowd` bound the size of an index and do not change the result.
     """
     spans = _find_spans(docs, min_length, shard_bytes, crowd)
-    return apply_spans(docs, spans, partial(_remove, whole_characters), _RESULT)
+    if passage_words is None:
+        return apply_spans(docs, spans, partial(_remove, whole_characters), _RESULT)
+    passages = _find_word_spans(docs, passage_words, shard_bytes, crowd).withColumnRenamed("spans", "passages")
+    name = spare_name(docs, "repeats")
+    marked = attach(docs, spans.join(passages, "row", "full"), name)
+    found = (F.col(name)[kind].cast(SPANS) for kind in ("spans", "passages"))
+    remove = partial(_remove_and_report, whole_characters)
+    return annotate(marked, remove, _RESULT_WITH_PASSAGES, text_bytes(), *found).drop(name)
 
 
 def remove_repeated_passages(
@@ -136,20 +151,49 @@ class BurrowsWheeler:
 
 
 def search_shard(min_length: int, shard: pa.RecordBatch) -> Spans:
-    """The repeats among a shard's segments. Each ends in a symbol of its own, which no match can cross."""
+    """The repeated strings of bytes among a shard's segments."""
     texts = Bytes(shard["text"])
-    symbols = np.insert(texts.codes.astype(np.int32), texts.offsets[1:], 256 + np.arange(len(shard)))
+    return _repeats(texts.codes, texts.offsets, 256, min_length)
+
+
+def sift_shard(min_length: int, shard: pa.RecordBatch) -> pa.RecordBatch:
+    """The segments that may hold a repeat. Their middle, which all their windows contain, recurs under their anchor."""
+    texts, groups = Bytes(shard["text"]), run_offsets(shard["anchor"].to_numpy())
+    bounds, owners = texts.offsets[groups], owners_of(groups)
+
+    def recurs(start: int, end: int, low: int, high: int) -> bool:
+        middle = texts.data[start:end]
+        return texts.data.find(middle, low, high) < start or texts.data.find(middle, start + 1, high) >= 0
+
+    edges = texts.offsets[1:] - min_length, texts.offsets[:-1] + min_length, bounds[owners], bounds[owners + 1]
+    return shard.filter([recurs(*each) for each in np.column_stack(edges).tolist()])
+
+
+def _search_words(min_words: int, shard: pa.RecordBatch) -> Spans:
+    words = Words(shard["text"])
+    return _repeats(words.ids, words.offsets, len(words.vocabulary), min_words)
+
+
+def _repeats(codes: np.ndarray, offsets: np.ndarray, alphabet: int, min_length: int) -> Spans:
+    """The repeats among sequences of codes below `alphabet`. Each ends in its own symbol, which no match can cross."""
+    symbols = np.insert(codes.astype(np.int32), offsets[1:], alphabet + np.arange(len(offsets) - 1))
     order = suffix_array(symbols)
     undivided = BurrowsWheeler(symbols[order - 1]).common_prefixes(min_length) == min_length
     starts = np.sort(order[undivided[:-1] | undivided[1:]])
-    starts -= owners_at(texts.offsets + np.arange(len(shard) + 1), starts)
-    return Spans(texts.offsets, starts, starts + min_length)
+    starts -= owners_at(offsets + np.arange(len(offsets)), starts)
+    return Spans(offsets, starts, starts + min_length)
 
 
 @stored_result
 def _find_spans(docs: DataFrame, min_length: int, shard_bytes: int, crowd: int) -> DataFrame:
     candidates = find_candidates(docs, Bytes, min_length, crowd)
-    return repeated_spans(candidates, partial(search_shard, min_length), shard_bytes)
+    return repeated_spans(candidates, partial(search_shard, min_length), shard_bytes, partial(sift_shard, min_length))
+
+
+@stored_result
+def _find_word_spans(docs: DataFrame, min_words: int, shard_bytes: int, crowd: int) -> DataFrame:
+    candidates = find_candidates(docs, Words, min_words, crowd, first_spread=min_words * 3 // 4)
+    return repeated_spans(candidates, partial(_search_words, min_words), shard_bytes)
 
 
 @stored_result
@@ -213,3 +257,10 @@ def _remove(whole_characters: bool, texts: pa.Array, found: pa.ListArray) -> Col
         "removed_spans": spans.to_column(),
         "kept_bytes": binary_array(source.codes[spans.outside()], offsets_of(sizes - removed)),
     }
+
+
+def _remove_and_report(whole_characters: bool, texts: pa.Array, found: pa.ListArray, passages: pa.ListArray) -> Columns:
+    # A text has no more words than bytes, so the offsets of bytes also keep ranges of words apart.
+    spans = Spans.from_column(Bytes(texts).offsets, passages)
+    report = {"n_passage_words": spans.covered(), "passage_spans": spans.to_column()}
+    return {**_remove(whole_characters, texts, found), **report}

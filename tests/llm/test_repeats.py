@@ -1,6 +1,7 @@
 """Both removers of repeated text, against counting every window."""
 
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from deedbook.llm import queries
 from deedbook.llm.segments import find_candidates
 from deedbook.llm.substring_dedup import SuffixAutomaton, remove_repeated_words
-from deedbook.llm.suffix_dedup import BurrowsWheeler, remove_repeated_bytes, search_shard, suffix_array
+from deedbook.llm.suffix_dedup import BurrowsWheeler, remove_repeated_bytes, search_shard, sift_shard, suffix_array
 from deedbook.llm.texts import Bytes, Words
 from tests.llm.corpus import (
     assert_columns_pass_through,
@@ -75,7 +76,17 @@ def dense_rows():
 
 def test_repeated_bytes_equal_a_count_of_all_windows(spark, tmp_path, rows):
     result = queries.repeated_bytes_removed(spark, write_tables(tmp_path, documents=rows))
-    assert_same_rows(result, [(*row, sha256(kept)) for *row, kept in bytes_left(rows, 400)])
+    counted = zip(bytes_left(rows, 400), words_left(rows, 51))
+    assert_same_rows(result, [(*row, sha256(kept), in_passages) for (*row, kept), (_, _, in_passages, _) in counted])
+
+
+def test_a_repeated_passage_of_51_words_is_reported_though_it_is_too_short_to_remove(spark, tmp_path):
+    long_enough, one_short = prose("passage", 51), prose("sentence", 50)
+    assert len(long_enough.encode()) < 400
+    texts = [f"a {long_enough} b", f"c {long_enough} d", f"e {one_short} f", f"g {one_short} h", None]
+    result = queries.repeated_bytes_removed(spark, write_tables(tmp_path, documents=list(enumerate(texts))))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    assert_same_rows(result.select("doc_id", "n_removed", "n_passage_words"), expected)
 
 
 def test_repeated_words_equal_a_count_of_all_windows(spark, tmp_path, rows):
@@ -89,6 +100,14 @@ def test_tiny_shards_and_crowds_remove_the_same_bytes(spark, dense_rows, tiny_ta
     assert_same_rows(result, list(bytes_left(dense_rows, 26)))
 
 
+def test_passage_spans_are_the_maximal_runs_of_repeated_words(spark, dense_rows, tiny_tasks):
+    cut = remove_repeated_bytes(frame(spark, dense_rows), shard_bytes=300, crowd=8, passage_words=8)
+    texts = [tuple(words_of(text)) for _, text in dense_rows]
+    edges = [np.flatnonzero(np.diff([0, *marks, 0])).tolist() for marks in repeat_marks(texts, 8)]
+    found = [(row.doc_id, *(edge for span in row.passage_spans for edge in span)) for row in cut.collect()]
+    assert Counter(found) == Counter((doc_id, *each) for (doc_id, _), each in zip(dense_rows, edges))
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 2000])
 def test_broadcast_and_routed_shards_remove_the_same_words(spark, dense_rows, broadcast_words, tiny_tasks):
     cut = remove_repeated_words(frame(spark, dense_rows), 8, broadcast_words, shard_bytes=300, crowd=8)
@@ -126,6 +145,17 @@ def test_a_shard_search_marks_exactly_the_repeated_windows(texts, width):
     assert (~spans.outside()).tolist() == [mark for marks in repeat_marks(texts, width) for mark in marks]
 
 
+@given(st.lists(st.text("abc", min_size=5, max_size=12).map(str.encode), min_size=1))
+def test_sifting_keeps_every_segment_with_a_repeated_window(texts):
+    kept = sift_shard(5, pa.record_batch({"number": range(len(texts)), "anchor": [0] * len(texts), "text": texts}))
+    assert set(kept["number"].to_pylist()) >= {at for at, marks in enumerate(repeat_marks(texts, 5)) if any(marks)}
+
+
+def test_sifting_drops_segments_that_share_only_their_anchor():
+    shard = pa.record_batch({"anchor": [1, 1, 1, 2], "text": [b"1abcd2", b"3abcx4", b"1abcd5", b"zzzzzz"]})
+    assert sift_shard(5, shard)["text"].to_pylist() == [b"1abcd2", b"1abcd5", b"zzzzzz"]
+
+
 @given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=20), st.integers(1, 2)), min_size=1), st.text("abcd"))
 def test_matching_statistics_are_the_longest_repeated_suffixes(segments, stream):
     def occurrences(part):
@@ -143,3 +173,9 @@ def test_matching_statistics_are_the_longest_repeated_suffixes(segments, stream)
 def test_empty_tables_and_extra_columns(spark, remove):
     assert remove(frame(spark, [])).isEmpty()
     assert_columns_pass_through(lambda docs: remove(docs, 1), frame(spark, [(1, "a b"), (2, "b c"), (3, None)]))
+
+
+def test_reporting_passages_keeps_empty_tables_and_extra_columns(spark):
+    remove = partial(remove_repeated_bytes, min_length=1, passage_words=1)
+    assert remove(frame(spark, [])).isEmpty()
+    assert_columns_pass_through(remove, frame(spark, [(1, "a b"), (2, "b c"), (3, None)]))
